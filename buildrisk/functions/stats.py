@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,8 +36,11 @@ def ordered_cumulative(df: DataFrame, keys: Sequence[str], order: str, weight: s
     """
     keys = list(keys)
     n = _slices(df, slices)
+    # Persisted so the slice totals and the rows read one and the same range
+    # shuffle: two separate shuffles would sample different range bounds.
     ranged = df.repartitionByRange(n, *[F.col(k) for k in keys], F.col(order)) \
-        .withColumn("_slice", F.spark_partition_id())
+        .withColumn("_slice", F.spark_partition_id()) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     totals = ranged.groupBy("_slice", *keys).agg(F.sum(weight).alias("_slice_w"))
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -101,3 +105,88 @@ def linear_quantile_cols(x: str | Column, probs: Sequence[float], names: Sequenc
 def sample_skewness(x: Column, n: Column) -> Column:
     """Bias-corrected sample skewness from Spark's population ``skewness``."""
     return F.when((n >= 3), F.skewness(x) * F.sqrt(n * (n - 1)) / (n - 2))
+
+
+def linear_quantiles_from_counts(vc: DataFrame, keys: Sequence[str], value: str,
+                                 probs: Sequence[float], names: Sequence[str],
+                                 slices: int | None = None) -> DataFrame:
+    """Exact linearly interpolated quantiles per key from value counts ``cnt``.
+
+    At 0-based position h = (n - 1) p the quantile is
+    ``x[floor(h)] + (h - floor(h)) (x[ceil(h)] - x[floor(h)])`` of the sorted
+    values, found from the distributed cumulative counts (no group is sorted
+    in one task).  Returns one row per key with ``n`` and one column per name.
+    """
+    keys = list(keys)
+    cum = ordered_cumulative(vc, keys, value, "cnt", slices)
+    n = vc.groupBy(*keys).agg(F.sum("cnt").alias("n"))
+    j = cum.join(n, keys) if keys else cum.crossJoin(n)
+    def at(k: Column) -> Column:
+        return (F.col("cum_before") <= k) & (k < F.col("cum_before") + F.col("cnt"))
+
+    aggs, projs = [], []
+    for p, name in zip(probs, names):
+        h = (F.col("n") - 1) * F.lit(float(p))
+        lo, hi = F.floor(h), F.ceil(h)
+        aggs += [F.max(F.when(at(lo), F.col(value))).alias(f"_{name}_lo"),
+                 F.max(F.when(at(hi), F.col(value))).alias(f"_{name}_hi"),
+                 F.first(h - lo).alias(f"_{name}_f")]
+        projs.append((F.col(f"_{name}_lo") + F.col(f"_{name}_f")
+                      * (F.col(f"_{name}_hi") - F.col(f"_{name}_lo"))).alias(name))
+    out = j.groupBy(*keys, "n").agg(*aggs)
+    return out.select(*keys, "n", *projs)
+
+
+def linear_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
+                     names: Sequence[str], slices: int | None = None) -> DataFrame:
+    """Exact linear quantiles of non-null ``value`` per key (see the counts version)."""
+    vc = value_counts(df, keys, value).withColumn(value, F.col(value).cast("double"))
+    return linear_quantiles_from_counts(vc, keys, value, probs, names, slices)
+
+
+def complement_linear_quantile(universe: DataFrame, members: DataFrame, groups: DataFrame,
+                               group: str, value: str, p: float, name: str,
+                               slices: int | None = None) -> DataFrame:
+    """Linear quantile ``p`` of ``value`` over the universe rows *not* in each group.
+
+    ``universe`` holds one row per entity with a non-null ``value``; ``members``
+    holds (group, value) for the entities of each group (a subset of the
+    universe); ``groups`` lists every group, including empty ones.  The
+    complement is never materialised: with W(v) the group's members at or below v
+    and G(v) the universe count at or below v, the complement's k-th value is
+    min(x_t, u) where u is the first member value with G(u) - W(u) > k and
+    t = k + W(just below u), x_t being the universe's t-th value.  Work is linear
+    in the universe plus the memberships; the per-group position lookup joins the
+    group list (one row per group) against the distinct universe values.
+    """
+    g = value_counts(universe.withColumn("_u", F.lit(0)), ["_u"], value)
+    g = ordered_cumulative(g, ["_u"], value, "cnt", slices).select(
+        value, F.col("cnt").alias("_gc"), F.col("cum_before").alias("_gb"))
+    total = universe.count()
+    mc = value_counts(members, [group], value)
+    mc = ordered_cumulative(mc, [group], value, "cnt", slices).select(
+        group, value, F.col("cnt").alias("_wc"), F.col("cum_before").alias("_wb"))
+    per = mc.join(g, value)
+    size = mc.groupBy(group).agg(F.sum("_wc").alias("_c"))
+    base = groups.select(group).distinct().join(size, group, "left").fillna(0, subset=["_c"])
+    m = F.lit(total) - F.col("_c")
+    h = (m - 1) * F.lit(float(p))
+    base = base.withColumn("_h", h).withColumn("_klo", F.floor(h)).withColumn("_khi", F.ceil(h))
+
+    def kth(kcol: str, out: str) -> DataFrame:
+        cond = (F.col("_gb") + F.col("_gc") - F.col("_wb") - F.col("_wc")) > F.col(kcol)
+        first = per.join(base.select(group, kcol), group).where(cond).groupBy(group).agg(
+            F.min(F.struct(F.col(value).alias("u"), F.col("_wb").alias("w"))).alias("_f"))
+        need = base.select(group, kcol, "_c").join(first, group, "left").select(
+            group, F.col("_f.u").alias("_u1"),
+            (F.col(kcol) + F.coalesce(F.col("_f.w"), F.col("_c"))).alias("_t"))
+        hit = (F.col("_gb") <= F.col("_t")) & (F.col("_t") < F.col("_gb") + F.col("_gc"))
+        # The group list is bounded by the number of groups (one row each).
+        xt = g.join(F.broadcast(need), hit).select(group, F.col(value).alias("_xt"))
+        return need.join(xt, group, "left").select(
+            group, F.least(F.col("_xt"), F.col("_u1")).alias(out))
+
+    lo, hi = kth("_klo", "_lo"), kth("_khi", "_hi")
+    res = base.join(lo, group, "left").join(hi, group, "left")
+    val = F.col("_lo") + (F.col("_h") - F.col("_klo")) * (F.col("_hi") - F.col("_lo"))
+    return res.select(group, F.when(m > 0, val).alias(name))

@@ -288,14 +288,15 @@ SWEEP_THRESHOLDS = tuple(round(0.1 * i, 1) for i in range(1, 10))
 def threshold_sweep(pred: DataFrame, thresholds: Sequence[float] = SWEEP_THRESHOLDS,
                     score: str = "p2", positive_class: int = 2) -> DataFrame:
     """Confusion counts and rates of flagging ``score >= t``; undefined rates are 0."""
-    spark = pred.sparkSession
-    ts = spark.createDataFrame([(float(t),) for t in thresholds], "threshold double")
     flag = F.col(score) >= F.col("threshold")
     pos = F.col("actual") == positive_class
-    agg = pred.crossJoin(F.broadcast(ts)).groupBy("threshold").agg(
+    grid = F.explode(F.array(*[F.lit(float(t)) for t in thresholds])).alias("threshold")
+    agg = pred.select("*", grid).groupBy("threshold").agg(
         F.count_if(flag & pos).alias("tp"), F.count_if(flag & ~pos).alias("fp"),
         F.count_if(~flag & pos).alias("fn"), F.count_if(~flag & ~pos).alias("tn"))
-    z = lambda x: F.coalesce(x, F.lit(0.0))
+    def z(x):
+        return F.coalesce(x, F.lit(0.0))
+
     tp, fp, fn, tn = (F.col(c) for c in ("tp", "fp", "fn", "tn"))
     return agg.select("threshold", "tp", "fp", "fn", "tn",
                       z(safe_div(tp, tp + fp)).alias("precision"),

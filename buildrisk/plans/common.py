@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from buildrisk.operators import labels as L
 from buildrisk.operators import payments as P
 from buildrisk.sources.tables import Tables
+from buildrisk.sources.workspace import ensure_checkpoint_dir
 
 
 def tables(spark: SparkSession, data_dir: str) -> Tables:
@@ -39,3 +40,14 @@ def write_read(df: DataFrame, path: str, partition_by: str | None = None) -> Dat
         w = w.partitionBy(partition_by)
     w.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the session's checkpoint folder and return the saved table.
+
+    Used for project-grain tables that a job reads many times (ranks, quantiles
+    and range partitioning each re-read their input): saving them once cuts the
+    lineage back to the raw payment tables and survives lost executors.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
