@@ -89,7 +89,7 @@ def _grid(centre: np.ndarray, half: np.ndarray, lo: np.ndarray, hi: np.ndarray,
     return np.stack([m.ravel() for m in mesh], axis=1)
 
 
-def _losses_fn(fam: Family, cands: dict[str, np.ndarray], group: str):
+def _losses_fn(fam: Family, cands: dict[str, np.ndarray], group: str, kind: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc: dict[str, np.ndarray] = {}
         for b in batches:
@@ -99,14 +99,18 @@ def _losses_fn(fam: Family, cands: dict[str, np.ndarray], group: str):
                 params = _to_params(fam, cands[g])
                 x = part["x"].to_numpy(float)
                 cnt = part["cnt"].to_numpy(float)
-                sy = part["sy"].to_numpy(float)
-                syy = part["syy"].to_numpy(float)
+                if kind == "sse":
+                    sy = part["sy"].to_numpy(float)
+                    syy = part["syy"].to_numpy(float)
                 for lo in range(0, len(x), 2048):
                     sl = slice(lo, lo + 2048)
                     f = fam.model(x[sl], params)
                     f = np.where(np.isfinite(f), f, np.nan)
-                    loss = (f * f * cnt[sl, None] - 2 * f * sy[sl, None]
-                            + syy[sl, None]).sum(axis=0)
+                    if kind == "sse":
+                        loss = (f * f * cnt[sl, None] - 2 * f * sy[sl, None]
+                                + syy[sl, None]).sum(axis=0)
+                    else:
+                        loss = -(f * cnt[sl, None]).sum(axis=0)
                     acc[g] = acc.get(g, 0.0) + loss
         for g, loss in acc.items():
             yield pd.DataFrame({group: g, "cand": np.arange(len(loss)), "sse": loss})
@@ -114,24 +118,30 @@ def _losses_fn(fam: Family, cands: dict[str, np.ndarray], group: str):
 
 
 def fit_family(stats: DataFrame, fam: Family, group: str = "group_name",
-               rounds: int = 9, steps: int = 13, groups: Sequence[str] | None = None
+               rounds: int = 9, steps: int = 13, groups: Sequence[str] | None = None,
+               kind: str = "sse", families: dict[str, Family] | None = None
                ) -> dict[str, tuple[np.ndarray, float, int]]:
-    """Per group: (parameters, mse, points) minimising the squared loss of ``fam``.
+    """Per group: (parameters, mean loss, points) minimising the loss of ``fam``.
 
-    ``stats`` is the output of ``collapse_points``; ``stats`` should be saved
-    (checkpointed) by the caller because every round re-reads it.
+    ``kind`` 'sse' minimises squared error over ``collapse_points`` statistics
+    (x, cnt, sy, syy); 'nll' minimises the negative log-likelihood where the
+    model returns log densities and ``stats`` holds (x, cnt).  ``families`` may
+    give a group its own box (data-dependent scales).  ``stats`` should be saved
+    by the caller because every round re-reads it.
     """
     counts = {r[0]: int(r[1]) for r in stats.groupBy(group).agg(F.sum("cnt")).collect()}
     names = list(groups) if groups is not None else sorted(counts)
-    lo = _to_internal(fam, np.array(fam.lower, float))
-    hi = _to_internal(fam, np.array(fam.upper, float))
-    centre = {g: (lo + hi) / 2 for g in names if counts.get(g)}
-    half = {g: (hi - lo) / 2 for g in centre}
+    fams = {g: (families or {}).get(g, fam) for g in names}
+    lo = {g: _to_internal(f, np.array(f.lower, float)) for g, f in fams.items()}
+    hi = {g: _to_internal(f, np.array(f.upper, float)) for g, f in fams.items()}
+    centre = {g: (lo[g] + hi[g]) / 2 for g in names if counts.get(g)}
+    half = {g: (hi[g] - lo[g]) / 2 for g in centre}
     best: dict[str, tuple[np.ndarray, float]] = {}
     schema = f"{group} string, cand long, sse double"
     for _ in range(rounds):
-        cands = {g: _grid(centre[g], half[g], lo, hi, fam.bounded, steps) for g in centre}
-        res = (stats.mapInPandas(_losses_fn(fam, cands, group), schema)
+        cands = {g: _grid(centre[g], half[g], lo[g], hi[g], fams[g].bounded, steps)
+                 for g in centre}
+        res = (stats.mapInPandas(_losses_fn(fam, cands, group, kind), schema)
                .groupBy(group, "cand").agg(F.sum("sse").alias("sse")))
         # One row per (group, candidate): a parameter-sized result.
         for r in res.collect():
@@ -147,12 +157,12 @@ def fit_family(stats: DataFrame, fam: Family, group: str = "group_name",
             u = best[g][0]
             at_edge = (np.abs(u - (centre[g] - half[g])) < 1e-12) | \
                 (np.abs(u - (centre[g] + half[g])) < 1e-12)
-            shrink = np.where(at_edge & (not fam.bounded), 1.0, 0.3)
+            shrink = np.where(at_edge & (not fams[g].bounded), 1.0, 0.3)
             centre[g] = u
             half[g] = half[g] * shrink
     out = {}
     for g, (u, sse) in best.items():
-        out[g] = (_to_params(fam, u), sse / counts[g], counts[g])
+        out[g] = (_to_params(fams[g], u), sse / counts[g], counts[g])
     return out
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buildrisk.operators import burn as B
+from buildrisk.operators import burn_models as BM
 from buildrisk.plans import common as C
 from buildrisk.plans.labels import PAYMENT_FACTS_SQL
 from buildrisk.sources.workspace import run_dir
@@ -236,3 +237,51 @@ def burn_shape_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eligible_burn_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.eligible_burn_series(_baselines(spark, data_dir))
+
+
+def _ratio_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    base = _baselines(spark, data_dir)
+    return C.materialize(BM.ratio_rows(B.interval_exposure(base), base))
+
+
+def burn_ratio_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out errors of eight payment predictors built from the monthly burn rate."""
+    return BM.burn_ratio_models(_ratio_rows(spark, data_dir))
+
+
+def burn_mixture_fit(spark: SparkSession, data_dir: str, min_points: int = 50) -> DataFrame:
+    """Mixture weights of negative, zero and positive payment ratios, and five zero-location
+    laws fitted to positive ratios and to negative magnitudes, overall and per gap regime,
+    ranked by AIC within each (regime, component)."""
+    base = _baselines(spark, data_dir)
+    exp = B.interval_exposure(base)
+    rows = exp.join(base.select("tenant", "item_id", "posting_date", "monthly_rate"),
+                    ["tenant", "item_id", "posting_date"]).where(F.col("monthly_rate") != 0)
+    r = C.materialize(rows.select(
+        B.gap_regime(exp).alias("regime"),
+        F.try_divide(F.col("this_burn"), F.col("monthly_rate")).alias("ratio")))
+    both = r.unionByName(r.withColumn("regime", F.lit("all")))
+    weights = both.groupBy("regime").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("ratio") < 0).alias("neg"),
+        F.count_if(F.col("ratio") == 0).alias("zero"),
+        F.count_if(F.col("ratio") > 0).alias("pos"))
+    values = both.select(
+        F.concat_ws("|", "regime", F.when(F.col("ratio") > 0, "positive")
+                    .otherwise("negative")).alias("group_name"),
+        F.abs("ratio").alias("x")).where(F.col("x") > 0)
+    fits = BM.ratio_distribution_fits(values, min_points)
+    schema = ("group_name string, distribution string, points bigint, params array<double>, "
+              "log_likelihood double, aic double, ks double, log_quantile_rmse double, "
+              "aic_rank int")
+    f = spark.createDataFrame(fits, schema)
+    parts = F.split("group_name", r"\|")
+    f = f.select(parts[0].alias("regime"), parts[1].alias("component"), "distribution",
+                 "points", "params", "log_likelihood", "aic", "aic_rank", "ks",
+                 "log_quantile_rmse")
+    w = weights.select("regime", F.inline(F.array(
+        F.struct(F.lit("negative").alias("component"), (F.col("neg") / F.col("n")).alias("weight")),
+        F.struct(F.lit("zero").alias("component"), (F.col("zero") / F.col("n")).alias("weight")),
+        F.struct(F.lit("positive").alias("component"), (F.col("pos") / F.col("n")).alias("weight")))))
+    return w.join(f, ["regime", "component"], "left").select(
+        "regime", "component", "weight", "distribution", "points", "params", "log_likelihood",
+        "aic", "aic_rank", "ks", "log_quantile_rmse")
