@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from buildrisk.operators import labels as L
+from buildrisk.operators.incremental import LabelRefresher
 from buildrisk.operators import payments as P
-from buildrisk.sources.tables import Tables
+from buildrisk.sources.tables import SCHEMAS, Tables
 from buildrisk.sources.workspace import ensure_checkpoint_dir
 
 
@@ -51,3 +53,28 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def item_projects(t: Tables) -> DataFrame:
+    """(tenant, item_id, project_id) of contract items of named projects."""
+    items = t.item_details.where(F.col("module_id") == P.CONTRACT_MODULE).select(
+        "tenant", "item_id", F.col("parent_instance_id").alias("contract_id")).distinct()
+    contracts = t.contract_master.select("tenant", "contract_id", "project_id").distinct()
+    named = t.project_main.where(F.col("project_name").isNotNull()) \
+        .select("tenant", "project_id").distinct()
+    return items.join(contracts, ["tenant", "contract_id"]).join(
+        named, ["tenant", "project_id"]).select("tenant", "item_id", "project_id").distinct()
+
+
+def label_refresher(spark: SparkSession, t: Tables, root: str):
+    """A restartable delay-label store under ``root`` fed by pay-detail and posting batches."""
+    def facts_fn(postings: DataFrame, details: DataFrame) -> DataFrame:
+        return P.payment_facts(t.project_main, t.contract_master, t.item_details,
+                               t.commitments, postings, details, t.pay_estimates)
+
+    return LabelRefresher(spark, root, SCHEMAS["pay_details"], SCHEMAS["work_postings"],
+                          item_projects(t), facts_fn, L.schedule_delay_labels)
+
+
+INCREMENTAL_LABEL_COLUMNS = ("tenant", "project_id", "percent_delayed", "risk_class",
+                             "exclusion_reason", "posted_amount", "detail_rows")
