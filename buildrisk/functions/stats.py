@@ -2,8 +2,8 @@
 
 A window partitioned only by a low-cardinality group (a band, a feature, a
 class) runs each group in one task.  These helpers instead collapse ties,
-range-partition the (group, value) order into slices, total each slice, and
-add per-slice offsets, so the work spreads over many tasks whatever the
+cut the (group, value) order into slices at sampled bounds, total each slice,
+and add per-slice offsets, so the work spreads over many tasks whatever the
 group sizes.
 """
 
@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_SLICES = 64
 
@@ -25,28 +25,98 @@ def _slices(df: DataFrame, slices: int | None) -> int:
     return max(1, int(conf))
 
 
+MAX_SLICES = 256
+SAMPLE_PER_SLICE = 20
+
+
+def _ge(cols: Sequence[Column], values: Sequence, types: Sequence) -> Column:
+    """Lexicographic (cols) >= (values), nulls ordered first as in Spark's sort."""
+    out = None
+    for c, v, t in reversed(list(zip(cols, values, types))):
+        lit = F.lit(v).cast(t)
+        if v is None:
+            gt, eq = c.isNotNull(), c.isNull()
+        else:
+            gt, eq = c.isNotNull() & (c > lit), c.isNotNull() & (c == lit)
+        out = (gt | eq) if out is None else (gt | (eq & out))
+    return out
+
+
+def _sort_key(row):
+    return tuple((v is not None, v if not isinstance(v, tuple) else _sort_key(v))
+                 for v in row)
+
+
+def slice_column(df: DataFrame, cols: Sequence[str], slices: int) -> Column:
+    """A deterministic slice number, non-decreasing in the (cols) order.
+
+    Bounds come from a seeded sample and are fixed into the plan as literals, so
+    every re-read of ``df`` puts each row in the same slice.
+    """
+    slices = min(slices, MAX_SLICES)
+    total = df.count()
+    if slices <= 1 or total <= SAMPLE_PER_SLICE:
+        return F.lit(0)
+    frac = min(1.0, SAMPLE_PER_SLICE * slices / total)
+    sample = sorted({tuple(r) for r in df.select(*cols).sample(False, frac, seed=17)
+                     .collect()}, key=_sort_key)
+    if len(sample) < 2:
+        return F.lit(0)
+    step = len(sample) / slices
+    bounds = sorted({sample[int(i * step)] for i in range(1, slices)
+                     if int(i * step) < len(sample)}, key=_sort_key)
+    fields, types = [], []
+    for c in cols:
+        t = df.schema[c].dataType
+        if isinstance(t, T.StructType):
+            fields += [F.col(c).getField(f.name) for f in t.fields]
+            types += [f.dataType for f in t.fields]
+        else:
+            fields.append(F.col(c))
+            types.append(t)
+
+    def flat(b):
+        out = []
+        for v, c in zip(b, cols):
+            if isinstance(df.schema[c].dataType, T.StructType):
+                out += list(v) if v is not None else [None] * len(df.schema[c].dataType.fields)
+            else:
+                out.append(v)
+        return out
+
+    flat_bounds = [flat(b) for b in bounds]
+
+    def tree(lo: int, hi: int) -> Column:
+        # Slices lo..hi; bound i separates slice i from slice i + 1.
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(_ge(fields, flat_bounds[mid], types), tree(mid + 1, hi)) \
+            .otherwise(tree(lo, mid))
+
+    return tree(0, len(flat_bounds))
+
+
 def ordered_cumulative(df: DataFrame, keys: Sequence[str], order: str, weight: str,
                        slices: int | None = None) -> DataFrame:
     """Add ``cum_before``: total ``weight`` of rows of the same key ordered strictly before.
 
     ``df`` should hold one row per (keys, order) value (ties collapsed, with
-    their count in ``weight``).  Rows are range-partitioned on (keys, order);
-    each slice totals its groups, offsets come from the earlier slices of the
-    same group, and a running sum inside each slice completes the count.
+    their count in ``weight``).  Rows are cut into slices of the (keys, order)
+    order by sampled bounds; each slice totals its groups, offsets come from the
+    earlier slices of the same group, and a running sum inside each slice
+    completes the count.  A group larger than a slice is spread over several
+    tasks, and the slice of a row never depends on how often ``df`` is re-read.
     """
     keys = list(keys)
     n = _slices(df, slices)
-    # Persisted so the slice totals and the rows read one and the same range
-    # shuffle: two separate shuffles would sample different range bounds.
-    ranged = df.repartitionByRange(n, *[F.col(k) for k in keys], F.col(order)) \
-        .withColumn("_slice", F.spark_partition_id()) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    totals = ranged.groupBy("_slice", *keys).agg(F.sum(weight).alias("_slice_w"))
+    sliced = df.withColumn("_slice", slice_column(df, [*keys, order], n))
+    totals = sliced.groupBy("_slice", *keys).agg(F.sum(weight).alias("_slice_w"))
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = totals.select("_slice", *keys, F.coalesce(F.sum("_slice_w").over(before),
                                                         F.lit(0)).alias("_offset"))
-    joined = ranged.join(offsets, ["_slice", *keys])
+    joined = sliced.join(offsets, ["_slice", *keys])
     inside = Window.partitionBy("_slice", *keys).orderBy(order).rowsBetween(
         Window.unboundedPreceding, -1)
     return joined.withColumn(

@@ -94,7 +94,7 @@ class ModelingRun:
 
     @cached_property
     def qualification(self) -> DataFrame:
-        return M.qualify_features(self.dev, self.features).cache()
+        return C.materialize(M.qualify_features(self.dev, self.features))
 
     @cached_property
     def accepted(self) -> list[str]:
@@ -128,7 +128,7 @@ class ModelingRun:
 
     @cached_property
     def holdout_predictions(self) -> DataFrame:
-        return self.predict(self.model, self.holdout).cache()
+        return C.materialize(self.predict(self.model, self.holdout))
 
     def out_of_fold(self, rows: DataFrame | None = None, k: int = 5) -> DataFrame:
         """Out-of-fold predictions over stratified folds of ``rows`` (development by default)."""

@@ -75,14 +75,21 @@ WITH f AS (
 l AS (SELECT tenant, project_id, risk_class FROM ({SCHEDULE_DELAY_LABELS_SQL}) x
       WHERE risk_class IS NOT NULL),
 j AS (SELECT coalesce(f.tenant, l.tenant) AS tenant, f.project_id AS fp, l.project_id AS lp,
-             risk_class FROM f FULL OUTER JOIN l USING (tenant, project_id))
-SELECT tenant, count(*) FILTER (WHERE fp IS NOT NULL AND lp IS NOT NULL) AS matched,
+             risk_class FROM f FULL OUTER JOIN l USING (tenant, project_id)),
+c AS (SELECT tenant, count(*) FILTER (WHERE fp IS NOT NULL AND lp IS NOT NULL) AS matched,
   count(*) FILTER (WHERE fp IS NOT NULL AND lp IS NULL) AS feature_only,
   count(*) FILTER (WHERE lp IS NOT NULL AND fp IS NULL) AS label_only,
   count(*) FILTER (WHERE fp IS NOT NULL AND lp IS NOT NULL AND risk_class = 0) AS matched_class0,
   count(*) FILTER (WHERE fp IS NOT NULL AND lp IS NOT NULL AND risk_class = 1) AS matched_class1,
   count(*) FILTER (WHERE fp IS NOT NULL AND lp IS NOT NULL AND risk_class = 2) AS matched_class2
-FROM j GROUP BY ROLLUP (tenant)
+FROM j GROUP BY ROLLUP (tenant))
+SELECT tenant, matched, feature_only, label_only,
+  CASE WHEN matched + feature_only > 0 THEN matched / (matched + feature_only) END
+    AS feature_match_rate,
+  CASE WHEN matched + label_only > 0 THEN matched / (matched + label_only) END
+    AS label_match_rate,
+  matched_class0, matched_class1, matched_class2
+FROM c
 """
 
 DUPLICATE_PROFILE_SQL = " UNION ALL ".join(
