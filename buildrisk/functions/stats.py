@@ -260,3 +260,27 @@ def complement_linear_quantile(universe: DataFrame, members: DataFrame, groups:
     res = base.join(lo, group, "left").join(hi, group, "left")
     val = F.col("_lo") + (F.col("_h") - F.col("_klo")) * (F.col("_hi") - F.col("_lo"))
     return res.select(group, F.when(m > 0, val).alias(name))
+
+
+def rollup_linear_quantiles(df: DataFrame, key: str, value: str, probs: Sequence[float],
+                            names: Sequence[str]) -> DataFrame:
+    """Linear quantiles per ``key`` plus one overall row whose ``key`` is null
+    (the shape of ``rollup(key)``), computed without a single-task group."""
+    tagged = df.select(F.coalesce(F.col(key).cast("string"), F.lit("")).alias("_k"),
+                       F.col(key).isNull().alias("_null"), F.lit(False).alias("_all"),
+                       F.col(value))
+    overall = df.select(F.lit("").alias("_k"), F.lit(False).alias("_null"),
+                        F.lit(True).alias("_all"), F.col(value))
+    q = linear_quantiles(tagged.unionByName(overall), ["_k", "_null", "_all"], value,
+                         probs, names)
+    k = F.when(F.col("_all") | F.col("_null"), F.lit(None)).otherwise(F.col("_k"))
+    return q.select(k.cast(df.schema[key].dataType).alias(key), F.col("_all").alias("_overall"),
+                    *names)
+
+
+def global_linear_quantiles(df: DataFrame, value: str, probs: Sequence[float]) -> list:
+    """Exact linear quantiles of a whole column as Python values (one row result)."""
+    names = [f"_q{i}" for i in range(len(probs))]
+    r = linear_quantiles(df.select(F.lit(0).alias("_g"), value), ["_g"], value, probs,
+                         names).first()
+    return [None if r is None else r[n] for n in names]

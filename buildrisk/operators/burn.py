@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from buildrisk.functions.columns import (calendar_days, clip, fractional_days, le_band,
                                          md5_prefix_number, safe_div)
-from buildrisk.functions.stats import lower_quantiles
+from buildrisk.functions.stats import global_linear_quantiles, linear_quantiles, lower_quantiles
 
 SERIES = ["tenant", "item_id"]
 PERIOD_DAYS = 30
@@ -104,18 +104,19 @@ def gap_regime_summary(exposure: DataFrame) -> DataFrame:
     agg = e.groupBy("regime").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("tenant", "item_id").alias("series"),
-        F.percentile("gap_days", [0.5, 0.95]).alias("_g"),
-        F.percentile(d, 0.5).alias("median_delta_pct"),
         nn.alias("_nn"),
         F.count_if((d >= -25) & (d <= 25)).alias("_w25"),
         F.count_if(d > 100).alias("_a100"),
         F.count_if(d < -100).alias("_b100"))
+    g = linear_quantiles(e, ["regime"], "gap_days", [0.5, 0.95], ["median_gap", "p95_gap"])
+    m = linear_quantiles(e, ["regime"], "delta_pct", [0.5], ["median_delta_pct"])
+    agg = agg.join(g.drop("n"), "regime", "left").join(m.drop("n"), "regime", "left")
+    # One row per regime: a result-sized window.
     total = Window.partitionBy()
     return agg.select(
         "regime", "rows",
         (F.col("rows") / F.sum("rows").over(total)).alias("share"),
-        "series", F.col("_g")[0].alias("median_gap"), F.col("_g")[1].alias("p95_gap"),
-        "median_delta_pct",
+        "series", "median_gap", "p95_gap", "median_delta_pct",
         safe_div("_w25", "_nn").alias("within_25_share"),
         safe_div("_a100", "_nn").alias("above_100_share"),
         safe_div("_b100", "_nn").alias("below_minus_100_share"))
@@ -191,10 +192,18 @@ def curve_quality_profile(curve: DataFrame) -> DataFrame:
         F.min("_min_x").alias("min_x"), F.max("_max_x").alias("max_x"),
         F.min("_min_y").alias("min_y"), F.max("_max_y").alias("max_y"),
         F.sum("_neg").alias("negative_clusters"),
-        F.count_if("_falls").alias("falling_series"),
-        F.percentile("_clusters", 0.5).alias("median_clusters"))
-    return out.where(F.col("_g") == 0).select(
-        "tenant", "train_split", "rows", "series", "min_x", "max_x", "min_y", "max_y",
+        F.count_if("_falls").alias("falling_series"))
+    per = linear_quantiles(per_series, ["train_split", "tenant"], "_clusters", [0.5],
+                           ["median_clusters"]).drop("n")
+    pooled = linear_quantiles(per_series, ["train_split"], "_clusters", [0.5],
+                              ["median_clusters"]).drop("n") \
+        .withColumn("tenant", F.lit(None).cast("string"))
+    med = per.unionByName(pooled)
+    out = out.where(F.col("_g") == 0)
+    return out.alias("o").join(
+        med.alias("m"), F.col("o.train_split").eqNullSafe(F.col("m.train_split"))
+        & F.col("o.tenant").eqNullSafe(F.col("m.tenant")), "left").select(
+        "o.tenant", "o.train_split", "rows", "series", "min_x", "max_x", "min_y", "max_y",
         "negative_clusters", "falling_series", "median_clusters")
 
 
@@ -266,8 +275,10 @@ def burn_reconciliation(baselines: DataFrame, exposure: DataFrame) -> DataFrame:
 def reconciliation_summary(recon: DataFrame) -> DataFrame:
     """One row: median and max |diff|, series within 1 and within 100."""
     d = F.abs("diff")
+    med = global_linear_quantiles(recon.select(d.alias("_d")), "_d", [0.5])[0]
     return recon.agg(F.count(F.lit(1)).alias("series"),
-                     F.percentile(d, 0.5).alias("median_abs_diff"), F.max(d).alias("max_abs_diff"),
+                     F.lit(med).cast("double").alias("median_abs_diff"),
+                     F.max(d).alias("max_abs_diff"),
                      F.count_if(d <= 1).alias("within_1"), F.count_if(d <= 100).alias("within_100"))
 
 
@@ -279,11 +290,14 @@ def burn_volatility(baselines: DataFrame) -> DataFrame:
         F.count_if(F.col("delta_month") > 0).alias("positive"),
         F.count_if(F.col("delta_month") < 0).alias("negative"),
         F.count_if(F.col("delta_month") == 0).alias("zero"),
-        F.min(p).alias("min_delta_pct"), F.percentile(p, 0.5).alias("median_delta_pct"),
+        F.min(p).alias("min_delta_pct"),
         F.max(p).alias("max_delta_pct"), F.avg(F.abs(p)).alias("mean_abs_delta_pct"),
         F.stddev_pop("this_burn").alias("_sd"), F.avg("this_burn").alias("_mean"),
         F.avg(ratio).alias("ratio_mean"), F.stddev_pop(ratio).alias("ratio_std"),
         F.max(ratio).alias("ratio_max"))
+    # Per-series medians through distributed ranks: one series may hold a tenth of all rows.
+    med = linear_quantiles(baselines, SERIES, "delta_month_pct", [0.5], ["median_delta_pct"])
+    agg = agg.join(med.drop("n"), SERIES, "left")
     return agg.select("tenant", "item_id", "positive", "negative", "zero", "min_delta_pct",
                       "median_delta_pct", "max_delta_pct", "mean_abs_delta_pct",
                       safe_div("_sd", "_mean").alias("cv"), "ratio_mean", "ratio_std",

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from buildrisk.functions.columns import add_fractional_days, band, fractional_days
+from buildrisk.functions.stats import linear_quantiles
 
 LIFECYCLE_BOUNDS = (0, 25, 50, 75, 100, 125, 150, 200, 300, 500, 1000)
 LIFECYCLE_BANDS = ("<0%",) + tuple(f"le_{b}" for b in LIFECYCLE_BOUNDS[1:]) + ("gt_1000",)
@@ -143,8 +144,15 @@ def lifecycle_band_summary(lifecycle: DataFrame, spark: SparkSession) -> DataFra
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("tenant", "change_order_id").alias("orders"),
         F.count_distinct("tenant", "project_id").alias("projects"),
-        F.sum("amount").alias("total"), F.avg("amount").alias("mean"),
-        F.percentile("amount", 0.5).alias("median"))
+        F.sum("amount").alias("total"), F.avg("amount").alias("mean"))
+    keyed = long.withColumn("_band", F.coalesce("band", F.lit("\u0000")))
+    med = linear_quantiles(keyed, ["source", "basis", "_band"], "amount", [0.5], ["median"])
+    med = med.select("source", "basis", F.when(F.col("_band") != "\u0000", F.col("_band"))
+                     .alias("band"), "median")
+    agg = agg.alias("x").join(med.alias("y"), (F.col("x.source") == F.col("y.source"))
+                              & (F.col("x.basis") == F.col("y.basis"))
+                              & F.col("x.band").eqNullSafe(F.col("y.band")), "left") \
+        .select("x.*", "y.median")
     grid = spark.createDataFrame(
         [(s, b, n) for s in ("time", "budget") for b in ("created", "approved")
          for n in LIFECYCLE_BANDS + (None,)], "source string, basis string, band string")
@@ -185,8 +193,16 @@ def change_order_coverage(budget_lines: DataFrame) -> DataFrame:
         F.avg(F.col("change_order_approved_on").isNotNull().cast("double"))
         .alias("approved_on_share"),
         F.sum(prim).alias("primary_total"),
-        F.sum(F.col("amount_delta_if_full_replacement").cast("double")).alias("full_total"),
-        F.percentile(prim, [0.01, 0.5, 0.99]).alias("_q"))
+        F.sum(F.col("amount_delta_if_full_replacement").cast("double")).alias("full_total"))
+    keyed = d.select("tenant", F.coalesce(F.col("change_order_item_lifecycle_type"),
+                                          F.lit("\u0000")).alias("_lt"), prim.alias("_p"))
+    q = linear_quantiles(keyed, ["tenant", "_lt"], "_p", [0.01, 0.5, 0.99],
+                         ["_q0", "_q1", "_q2"])
+    q = q.select("tenant", F.when(F.col("_lt") != "\u0000", F.col("_lt")).alias("_lt"),
+                 F.array("_q0", "_q1", "_q2").alias("_q"))
+    agg = agg.alias("x").join(q.alias("y"), (F.col("x.tenant") == F.col("y.tenant"))
+                              & F.col("x.lifecycle_type").eqNullSafe(F.col("y._lt")), "left") \
+        .select("x.*", "y._q")
     return agg.select("tenant", "lifecycle_type", "lines", "approved_share",
                       "valid_envelope_share", "created_share", "approved_on_share",
                       "primary_total", "full_total", F.col("_q")[0].alias("primary_p01"),

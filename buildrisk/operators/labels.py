@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buildrisk.functions.columns import calendar_days, risk_class
+from buildrisk.functions.stats import global_linear_quantiles
 
 EXCLUSION_REASONS = (
     "missing_planned_start", "missing_planned_end", "nonpositive_planned_duration",
@@ -118,9 +119,11 @@ def label_profile(labels: DataFrame) -> DataFrame:
                        F.lit(None).cast("double").alias("stat")))
     x = F.col("percent_delayed")
     names = ["min", "max"] + [f"q{int(round(q * 100)):02d}" for q in LINEAR_QUANTILES]
+    qs = global_linear_quantiles(labels.where(x.isNotNull()), "percent_delayed",
+                                 list(LINEAR_QUANTILES))
     stats = labels.where(x.isNotNull()).agg(
-        F.min(x).alias("min"), F.max(x).alias("max"),
-        F.percentile(x, list(LINEAR_QUANTILES)).alias("_q"))
+        F.min(x).alias("min"), F.max(x).alias("max")).withColumn(
+        "_q", F.array(*[F.lit(v).cast("double") for v in qs]))
     stats = stats.select(
         F.inline(F.arrays_zip(
             F.array(*[F.lit(n) for n in names]).alias("value"),

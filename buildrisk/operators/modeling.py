@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buildrisk.functions.columns import finite, sha256_fraction
-from buildrisk.functions.stats import ordered_cumulative
+from buildrisk.functions.stats import linear_quantiles, ordered_cumulative
 
 KEY = ["tenant", "project_id"]
 CLASSES = (0, 1, 2)
@@ -206,8 +206,8 @@ def qualify_features(dev: DataFrame, features: Sequence[str], min_non_null: int
 
 def training_medians(dev: DataFrame, features: Sequence[str]) -> DataFrame:
     """(feature, median) over non-null development values (linear, so 1,2,3,10 -> 2.5)."""
-    return (long_features(dev, features).groupBy("feature")
-            .agg(F.percentile("value", 0.5).alias("median")))
+    q = linear_quantiles(long_features(dev, features), ["feature"], "value", [0.5], ["median"])
+    return q.select("feature", "median")
 
 
 def impute(df: DataFrame, medians: dict[str, float]) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buildrisk.functions.columns import fractional_days, safe_div
+from buildrisk.functions.stats import (global_linear_quantiles, linear_quantiles,
+                                       rollup_linear_quantiles)
 
 NUMERIC_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double")
 
@@ -109,11 +111,12 @@ def range_profile(tables: dict[str, DataFrame]) -> DataFrame:
     x = F.col("x")
     num = nl.groupBy(*keys).agg(
         F.count(x).alias("present"), F.count_if(x.isNull()).alias("missing"),
-        F.min(x).alias("min"), F.percentile(x, list(RANGE_QUANTILES)).alias("_q"),
-        F.max(x).alias("max"), F.sum(x).alias("sum"), F.avg(x).alias("mean"))
-    num = num.select(*keys, "present", "missing", "min",
-                     *[F.col("_q")[i].alias(n) for i, n in enumerate(
-                         ["q05", "q25", "q50", "q75", "q95"])], "max", "sum", "mean",
+        F.min(x).alias("min"), F.max(x).alias("max"), F.sum(x).alias("sum"),
+        F.avg(x).alias("mean"))
+    qnames = ["q05", "q25", "q50", "q75", "q95"]
+    q = linear_quantiles(nl, keys, "x", list(RANGE_QUANTILES), qnames).drop("n")
+    num = num.join(q, keys, "left").select(*keys, "present", "missing", "min",
+                     *qnames, "max", "sum", "mean",
                      *[F.lit(None).cast("string").alias(c) for c in
                        ["date_min", "date_q1", "date_q2", "date_q3", "date_max"]])
     tl = ts_parts[0]
@@ -223,11 +226,18 @@ def payment_consistency_checks(details: DataFrame, contracts: DataFrame,
 
     def date_rule(df: DataFrame, rule: str, start: str, end: str) -> DataFrame:
         d = fractional_days(end, start)
-        return df.where(F.col(start).isNotNull() & F.col(end).isNotNull()).agg(
-            F.count(F.lit(1)).alias("checked"), F.count_if(F.col(end) >= F.col(start))
-            .alias("passed"), F.min(d).alias("min_diff"),
-            F.percentile(d, 0.5).alias("median_diff"), F.max(d).alias("max_diff"),
-            F.avg(d).alias("mean_diff")).select(F.lit(rule).alias("rule"), "*")
+        rows = df.where(F.col(start).isNotNull() & F.col(end).isNotNull()) \
+            .select(F.lit(rule).alias("rule"), d.alias("_d"), F.col(start).alias("_s"),
+                    F.col(end).alias("_e"))
+        agg = rows.groupBy("rule").agg(
+            F.count(F.lit(1)).alias("checked"), F.count_if(F.col("_e") >= F.col("_s"))
+            .alias("passed"), F.min("_d").alias("min_diff"), F.max("_d").alias("max_diff"),
+            F.avg("_d").alias("mean_diff"))
+        med = linear_quantiles(rows, ["rule"], "_d", [0.5], ["median_diff"]).drop("n")
+        base = df.sparkSession.createDataFrame([(rule,)], "rule string")
+        return base.join(agg, "rule", "left").join(med, "rule", "left").fillna(
+            0, subset=["checked", "passed"]).select(
+            "rule", "checked", "passed", "min_diff", "median_diff", "max_diff", "mean_diff")
     out = (amount.unionByName(date_rule(contracts, "contract_dates_ordered", "start_dt",
                                         "closure_dt"))
            .unionByName(date_rule(estimates, "estimate_dates_ordered", "from_date", "to_date"))
@@ -248,8 +258,11 @@ def grain_profile(facts: DataFrame) -> DataFrame:
         F.count_distinct("tenant", "pe_id").alias("estimates"),
         F.sum("amount").alias("billed_total"))
     per_item = facts.groupBy("tenant", "item_id").agg(F.count_distinct("pe_id").alias("_pe"))
-    pe = per_item.rollup("tenant").agg(F.percentile("_pe", 0.5).alias("median_pe_per_item"),
-                                       F.max("_pe").alias("max_pe_per_item"))
+    mx = per_item.rollup("tenant").agg(F.max("_pe").alias("max_pe_per_item"))
+    med = rollup_linear_quantiles(per_item, "tenant", "_pe", [0.5], ["median_pe_per_item"])
+    pe = mx.alias("a").join(med.alias("b"), F.col("a.tenant").eqNullSafe(F.col("b.tenant"))
+                            & (F.col("a.tenant").isNull() == F.col("b._overall"))) \
+        .select("a.tenant", "median_pe_per_item", "max_pe_per_item")
     j = main.alias("m").join(pe.alias("p"), F.col("m.tenant").eqNullSafe(F.col("p.tenant")))
     return j.select("m.tenant", "projects", "contracts", "items", "postings", "estimates",
                     (F.col("items") / F.col("contracts")).alias("items_per_contract"),
@@ -324,11 +337,18 @@ def target_distribution(values: DataFrame) -> DataFrame:
     agg = values.rollup("target", "tenant").agg(
         F.grouping("target").alias("_g"), F.count(v).alias("n"), F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("stddev"), F.skewness(v).alias("skew"),
-        F.kurtosis(v).alias("kurtosis"), F.percentile(v, list(TARGET_QUANTILES)).alias("_q"),
+        F.kurtosis(v).alias("kurtosis"),
         F.count_if(v > 100).alias("above_100"), F.count_if(v < -50).alias("below_minus_50"))
-    return agg.where(F.col("_g") == 0).select(
-        "target", "tenant", "n", "mean", "stddev", "skew", "kurtosis",
-        *[F.col("_q")[i].alias(n) for i, n in enumerate(["q01", "q25", "q50", "q75", "q99"])],
+    qn = ["q01", "q25", "q50", "q75", "q99"]
+    per = linear_quantiles(values, ["target", "tenant"], "value", list(TARGET_QUANTILES), qn) \
+        .drop("n")
+    allq = linear_quantiles(values, ["target"], "value", list(TARGET_QUANTILES), qn).drop("n") \
+        .withColumn("tenant", F.lit(None).cast("string"))
+    q = per.unionByName(allq)
+    a = agg.where(F.col("_g") == 0)
+    return a.alias("a").join(q.alias("q"), (F.col("a.target") == F.col("q.target"))
+                             & F.col("a.tenant").eqNullSafe(F.col("q.tenant"))).select(
+        "a.target", "a.tenant", "n", "mean", "stddev", "skew", "kurtosis", *qn,
         "above_100", "below_minus_50")
 
 
@@ -339,10 +359,14 @@ def trimmed_histogram(values: DataFrame, col: str, bins: int = 20, lo_q: float =
     Left-closed bins, the last closed; every bin 0..bins-1 is returned.
     """
     x = F.col(col)
-    bounds = values.where(x.isNotNull()).agg(F.percentile(x, [lo_q, hi_q]).alias("_b")) \
-        .select(F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
+    lo, hi = global_linear_quantiles(values.where(x.isNotNull()), col, [lo_q, hi_q])
+    spark = values.sparkSession
+    if lo is None:
+        return spark.createDataFrame([], "bin int, lo double, hi double, count bigint")
+    bounds = spark.createDataFrame([(float(lo), float(hi))], "_lo double, _hi double")
     width = (F.col("_hi") - F.col("_lo")) / bins
-    binned = (values.where(x.isNotNull()).crossJoin(F.broadcast(bounds))
+    binned = (values.where(x.isNotNull())
+              .withColumn("_lo", F.lit(float(lo))).withColumn("_hi", F.lit(float(hi)))
               .where((x >= F.col("_lo")) & (x <= F.col("_hi")))
               .withColumn("bin", F.when(width > 0, F.least(F.floor((x - F.col("_lo")) / width),
                                                             F.lit(bins - 1))).otherwise(0)
@@ -366,10 +390,22 @@ def tenant_risk_summary(delay: DataFrame, overrun: DataFrame) -> DataFrame:
     both = d.isNotNull() & o.isNotNull()
     agg = j.rollup("tenant").agg(
         F.count(F.lit(1)).alias("projects"), F.count(d).alias("labelled"),
-        F.count_if(d > 0).alias("_late"), F.percentile(d, 0.5).alias("median_delay"),
+        F.count_if(d > 0).alias("_late"),
         F.count(o).alias("overrun_labelled"), F.count_if(o > 0).alias("_over"),
-        F.percentile(o, 0.5).alias("median_overrun"), F.count_if(both).alias("_both"),
+        F.count_if(both).alias("_both"),
         F.count_if(both & (d > 0) & (o > 0)).alias("_both_pos"))
+    md = rollup_linear_quantiles(j.where(d.isNotNull()), "tenant", "percent_delayed", [0.5],
+                                 ["median_delay"])
+    mo = rollup_linear_quantiles(j.where(o.isNotNull()), "tenant", "percent_overrun", [0.5],
+                                 ["median_overrun"])
+
+    def attach(left, right, col):
+        return left.alias("l").join(
+            right.alias("r"), F.col("l.tenant").eqNullSafe(F.col("r.tenant"))
+            & (F.col("l.tenant").isNull() == F.col("r._overall")), "left") \
+            .select("l.*", f"r.{col}")
+
+    agg = attach(attach(agg, md, "median_delay"), mo, "median_overrun")
     return agg.select("tenant", "projects", "labelled",
                       safe_div("_late", "labelled").alias("delayed_share"), "median_delay",
                       "overrun_labelled", safe_div("_over", "overrun_labelled")
