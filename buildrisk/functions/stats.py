@@ -98,30 +98,35 @@ def slice_column(df: DataFrame, cols: Sequence[str], slices: int) -> Column:
 
 
 def ordered_cumulative(df: DataFrame, keys: Sequence[str], order: str, weight: str,
-                       slices: int | None = None) -> DataFrame:
-    """Add ``cum_before``: total ``weight`` of rows of the same key ordered strictly before.
+                       slices: int | None = None, how: str = "sum") -> DataFrame:
+    """Add ``cum_before``: total (``how='sum'``) or maximum (``how='max'``) of ``weight``
+    over rows of the same key ordered strictly before.
 
     ``df`` should hold one row per (keys, order) value (ties collapsed, with
     their count in ``weight``).  Rows are cut into slices of the (keys, order)
     order by sampled bounds; each slice totals its groups, offsets come from the
-    earlier slices of the same group, and a running sum inside each slice
-    completes the count.  A group larger than a slice is spread over several
+    earlier slices of the same group, and a running total inside each slice
+    completes the value.  A group larger than a slice is spread over several
     tasks, and the slice of a row never depends on how often ``df`` is re-read.
+    Sums start at 0; a maximum with nothing before is null.
     """
     keys = list(keys)
+    agg = F.sum if how == "sum" else F.max
     n = _slices(df, slices)
     sliced = df.withColumn("_slice", slice_column(df, [*keys, order], n))
-    totals = sliced.groupBy("_slice", *keys).agg(F.sum(weight).alias("_slice_w"))
+    totals = sliced.groupBy("_slice", *keys).agg(agg(weight).alias("_slice_w"))
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = totals.select("_slice", *keys, F.coalesce(F.sum("_slice_w").over(before),
-                                                        F.lit(0)).alias("_offset"))
+    offsets = totals.select("_slice", *keys, agg("_slice_w").over(before).alias("_offset"))
     joined = sliced.join(offsets, ["_slice", *keys])
     inside = Window.partitionBy("_slice", *keys).orderBy(order).rowsBetween(
         Window.unboundedPreceding, -1)
-    return joined.withColumn(
-        "cum_before", F.col("_offset") + F.coalesce(F.sum(weight).over(inside), F.lit(0))
-    ).drop("_slice", "_offset")
+    if how == "sum":
+        cum = F.coalesce(F.col("_offset"), F.lit(0)) + F.coalesce(agg(weight).over(inside),
+                                                                  F.lit(0))
+    else:
+        cum = F.greatest(F.col("_offset"), agg(weight).over(inside))
+    return joined.withColumn("cum_before", cum).drop("_slice", "_offset")
 
 
 def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -188,9 +193,13 @@ def linear_quantiles_from_counts(vc: DataFrame, keys: Sequence[str], value: str,
     in one task).  Returns one row per key with ``n`` and one column per name.
     """
     keys = list(keys)
+    if not keys:
+        vc = vc.withColumn("_all", F.lit(0))
+        return linear_quantiles_from_counts(vc, ["_all"], value, probs, names, slices) \
+            .drop("_all")
     cum = ordered_cumulative(vc, keys, value, "cnt", slices)
     n = vc.groupBy(*keys).agg(F.sum("cnt").alias("n"))
-    j = cum.join(n, keys) if keys else cum.crossJoin(n)
+    j = cum.join(n, keys)
     def at(k: Column) -> Column:
         return (F.col("cum_before") <= k) & (k < F.col("cum_before") + F.col("cnt"))
 

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from buildrisk.functions.columns import (calendar_days, clip, fractional_days, le_band,
                                          md5_prefix_number, safe_div)
-from buildrisk.functions.stats import global_linear_quantiles, linear_quantiles, lower_quantiles
+from buildrisk.functions.stats import (global_linear_quantiles, linear_quantiles,
+                                       lower_quantiles, ordered_cumulative)
 
 SERIES = ["tenant", "item_id"]
 PERIOD_DAYS = 30
@@ -42,13 +43,18 @@ def burn_rows(facts: DataFrame) -> DataFrame:
             .agg(F.sum("amount").cast("double").alias("this_burn")))
 
 
+def series_totals(burn: DataFrame) -> DataFrame:
+    """Per series: first and last posting, pay groups and total (partial aggregation, so a
+    series holding a tenth of all rows is summed across many tasks)."""
+    return burn.groupBy(*SERIES).agg(
+        F.min("posting_date").alias("first_posting"),
+        F.max("posting_date").alias("last_posting"),
+        F.count(F.lit(1)).alias("pay_groups"), F.sum("this_burn").alias("_total"))
+
+
 def burn_baselines(burn: DataFrame) -> DataFrame:
     """Each burn row against the series' monthly and per-pay-group rates."""
-    whole = Window.partitionBy(*SERIES)
-    b = (burn.withColumn("first_posting", F.min("posting_date").over(whole))
-         .withColumn("last_posting", F.max("posting_date").over(whole))
-         .withColumn("pay_groups", F.count(F.lit(1)).over(whole))
-         .withColumn("_total", F.sum("this_burn").over(whole)))
+    b = burn.join(series_totals(burn), SERIES)
     span = calendar_days("last_posting", "first_posting").cast("int")
     b = (b.withColumn("span_days", span)
          .withColumn("modeled_days", (F.col("span_days") + PERIOD_DAYS).cast("int")))
@@ -67,11 +73,9 @@ def burn_baselines(burn: DataFrame) -> DataFrame:
 def interval_exposure(baselines: DataFrame) -> DataFrame:
     """Per burn row: position in the series, gap since the previous payment, and the
     burn the monthly rate predicts over that gap."""
-    w = _series_window()
-    whole = Window.partitionBy(*SERIES)
-    e = (baselines.withColumn("seq", F.row_number().over(w))
-         .withColumn("_n", F.count(F.lit(1)).over(whole))
-         .withColumn("_prev", F.lag("posting_date").over(w)))
+    e = series_positions(baselines.select(*SERIES, "posting_date").distinct()) \
+        .join(baselines, [*SERIES, "posting_date"]) \
+        .withColumn("_n", F.col("pay_groups"))
     span = fractional_days("last_posting", "first_posting")
     e = (e.withColumn("seq_fraction", F.when(F.col("_n") > 1, (F.col("seq") - 1)
                                              / (F.col("_n") - 1)).otherwise(0.0))
@@ -122,15 +126,34 @@ def gap_regime_summary(exposure: DataFrame) -> DataFrame:
         safe_div("_b100", "_nn").alias("below_minus_100_share"))
 
 
+def series_positions(times: DataFrame) -> DataFrame:
+    """Per distinct (series, posting_date): 1-based ``seq`` and the previous posting
+    time ``_prev``, from sliced cumulative counts so a hot series is spread over tasks."""
+    t = times.withColumn("_one", F.lit(1)).withColumn("_t", epoch_micros("posting_date"))
+    seq = ordered_cumulative(t, SERIES, "posting_date", "_one") \
+        .select(*SERIES, "posting_date", "_t", (F.col("cum_before") + 1).alias("seq"))
+    prev = ordered_cumulative(t, SERIES, "posting_date", "_t", how="max") \
+        .select(*SERIES, "posting_date", F.col("cum_before").alias("_prev_t"))
+    back = F.timestamp_add("MICROSECOND", F.col("_prev_t"),
+                           F.lit(datetime(1970, 1, 1)).cast("timestamp_ntz"))
+    return seq.join(prev, [*SERIES, "posting_date"]).select(
+        *SERIES, "posting_date", "seq", back.alias("_prev"))
+
+
 def posting_clusters(burn: DataFrame, gap_days: float = CLUSTER_GAP_DAYS) -> DataFrame:
     """Sessionise each series: a row more than ``gap_days`` after the previous one
-    starts a new cluster (a gap of exactly ``gap_days`` joins)."""
-    w = _series_window()
-    starts = burn.withColumn("_prev", F.lag("posting_date").over(w)).withColumn(
+    starts a new cluster (a gap of exactly ``gap_days`` joins).  The previous time and
+    the running count of cluster starts come from sliced cumulative aggregates, so one
+    series holding a tenth of all rows never sits in a single task."""
+    pos = series_positions(burn.select(*SERIES, "posting_date"))
+    starts = burn.join(pos, [*SERIES, "posting_date"]).withColumn(
         "_new", F.when(F.col("_prev").isNull()
                        | (fractional_days("posting_date", "_prev") > gap_days), 1).otherwise(0))
-    seq = starts.withColumn("cluster_seq", F.sum("_new").over(
-        w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+    run = ordered_cumulative(starts.select(*SERIES, "posting_date", "_new"), SERIES,
+                             "posting_date", "_new") \
+        .select(*SERIES, "posting_date", (F.col("cum_before") + F.col("_new"))
+                .cast("int").alias("cluster_seq"))
+    seq = starts.join(run, [*SERIES, "posting_date"])
     return (seq.groupBy("tenant", "item_id", "cluster_seq")
             .agg(F.min("posting_date").alias("cluster_start"),
                  F.max("posting_date").alias("cluster_end"),

@@ -126,11 +126,11 @@ def early_budget_change_features(budget_lines: DataFrame, planned_value: DataFra
 
 def early_change_report(time_orders: DataFrame, time_features: DataFrame) -> DataFrame:
     """Projects with any change order and projects with early ones (one row)."""
-    anyp = time_orders.select("tenant", "project_id").distinct().agg(
-        F.count(F.lit(1)).alias("projects_with_change_orders"))
+    anyp = time_orders.select("tenant", "project_id").distinct().count()
     early = time_features.agg(F.count_if(F.col("rows") > 0).alias("projects_with_early"),
                               F.count(F.lit(1)).alias("projects_with_envelope"))
-    return anyp.crossJoin(early)
+    return early.select(F.lit(anyp).cast("long").alias("projects_with_change_orders"),
+                        "projects_with_early", "projects_with_envelope")
 
 
 def lifecycle_band_summary(lifecycle: DataFrame, spark: SparkSession) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from buildrisk.functions.columns import safe_div
-from buildrisk.functions.stats import average_ranks, ordered_cumulative
+from buildrisk.functions.stats import average_ranks, linear_quantiles, ordered_cumulative
 
 CLASSES = (0, 1, 2)
 
@@ -212,17 +212,16 @@ def bootstrap_intervals(pred: DataFrame, replicates: int = 1000, seed: int = 42,
     conf = _weighted_confusion(weighted, ["replicate"])
     boot = summary_metrics(conf, ["replicate"])
     point = summary_metrics(confusion_counts(pred))
-    rows = []
-    for m in metrics:
-        q = boot.where(F.col(m).isNotNull()).agg(
-            F.percentile(m, [0.025, 0.975]).alias("_q"))
-        rows.append(point.crossJoin(q).select(F.lit(m).alias("metric"),
-                                              F.col(m).alias("point"),
-                                              F.col("_q")[0].alias("lo"),
-                                              F.col("_q")[1].alias("hi")))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
+    # One value per replicate and metric: a replicate-sized table.
+    long = boot.select(F.inline(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("v"))
+        for m in metrics]))).where(F.col("v").isNotNull())
+    q = long.groupBy("metric").agg(F.percentile("v", [0.025, 0.975]).alias("_q"))
+    pts = point.select(F.inline(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("point"))
+        for m in metrics])))
+    out = pts.join(q, "metric", "left").select("metric", "point", F.col("_q")[0].alias("lo"),
+                                               F.col("_q")[1].alias("hi"))
     return out
 
 
@@ -266,8 +265,8 @@ def precision_recall_curve(scored: DataFrame, score: str = "p2", label: Column |
         .withColumnRenamed("cum_before", "_pos_before")
     cum = ordered_cumulative(cum, ["_g"], "_desc", "_n") \
         .withColumnRenamed("cum_before", "_n_before")
-    total_pos = scored.agg(F.sum(lab.cast("int")).alias("_P"))
-    pts = cum.crossJoin(total_pos).select(
+    total_pos = scored.agg(F.sum(lab.cast("int")).alias("_P")).first()._P
+    pts = cum.withColumn("_P", F.lit(total_pos)).select(
         "threshold",
         ((F.col("_pos_before") + F.col("_pos")) / (F.col("_n_before") + F.col("_n")))
         .alias("precision"),
@@ -312,10 +311,14 @@ def regression_metrics(pred: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     e = F.col("predicted") - F.col("actual")
     aggs = [F.count(F.lit(1)).alias("n"), F.avg(F.abs(e)).alias("mae"),
             F.avg(e * e).alias("mse"), F.var_pop("actual").alias("_var"),
-            F.avg(e).alias("bias"), F.percentile(F.abs(e), 0.5).alias("median_ae"),
-            F.percentile("actual", 0.5).alias("median_actual"),
-            F.percentile("predicted", 0.5).alias("median_predicted")]
-    agg = pred.groupBy(*by).agg(*aggs) if by else pred.agg(*aggs)
+            F.avg(e).alias("bias")]
+    p = pred.withColumn("_ae", F.abs(e)).withColumn("_all", F.lit(0))
+    keys = by or ["_all"]
+    agg = p.groupBy(*keys).agg(*aggs)
+    for col, name in (("_ae", "median_ae"), ("actual", "median_actual"),
+                      ("predicted", "median_predicted")):
+        q = linear_quantiles(p.where(F.col(col).isNotNull()), keys, col, [0.5], [name])
+        agg = agg.join(q.drop("n"), keys, "left")
     r2 = F.when((F.col("n") >= 2) & (F.col("_var") > 0), 1 - F.col("mse") / F.col("_var"))
     return agg.select(*by, "n", "mae", "mse", F.sqrt("mse").alias("rmse"), r2.alias("r2"),
                       "bias", "median_ae", "median_actual", "median_predicted")
@@ -348,13 +351,15 @@ def prediction_profile(pred: DataFrame) -> DataFrame:
     p = with_confidence(pred)
     agg = p.groupBy("actual").agg(
         F.count(F.lit(1)).alias("rows"),
-        *[F.count_if(F.col("predicted") == c).alias(f"predicted_{c}") for c in CLASSES],
-        F.percentile("confidence", [0.1, 0.5, 0.9]).alias("_c"),
-        F.percentile("margin", [0.1, 0.5, 0.9]).alias("_m"))
-    return agg.select("actual", "rows", "predicted_0", "predicted_1", "predicted_2",
-                      *[F.col("_c")[i].alias(f"conf_q{q}") for i, q in enumerate((10, 50, 90))],
-                      *[F.col("_m")[i].alias(f"margin_q{q}") for i, q in
-                        enumerate((10, 50, 90))])
+        *[F.count_if(F.col("predicted") == c).alias(f"predicted_{c}") for c in CLASSES])
+    probs = [0.1, 0.5, 0.9]
+    conf = linear_quantiles(p, ["actual"], "confidence", probs,
+                            [f"conf_q{q}" for q in (10, 50, 90)]).drop("n")
+    marg = linear_quantiles(p, ["actual"], "margin", probs,
+                            [f"margin_q{q}" for q in (10, 50, 90)]).drop("n")
+    return agg.join(conf, "actual", "left").join(marg, "actual", "left").select(
+        "actual", "rows", "predicted_0", "predicted_1", "predicted_2",
+        *[f"conf_q{q}" for q in (10, 50, 90)], *[f"margin_q{q}" for q in (10, 50, 90)])
 
 
 def calibration_slope(pred: DataFrame, min_rows: int = 20, iterations: int = 25) -> DataFrame:

@@ -110,8 +110,9 @@ def temporal_split(rows: DataFrame, fraction: float = 0.2) -> DataFrame:
     split = ranked.withColumn("split", F.when(F.col("cum_before") >= cut, "test")
                               .otherwise("train"))
     boundary = split.where(F.col("split") == "test").agg(
-        F.min("planned_start").alias("boundary"))
-    return split.crossJoin(boundary).select(*KEY, "split", "boundary")
+        F.min("planned_start").alias("boundary")).first().boundary
+    return split.select(*KEY, "split",
+                        F.lit(boundary).cast("timestamp_ntz").alias("boundary"))
 
 
 def tenant_holdout_splits(rows: DataFrame, label_col: str = "risk_class", min_rows: int = 20,

@@ -166,7 +166,9 @@ FROM o GROUP BY band
 
 
 def _burn(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.burn_rows(C.facts(C.tables(spark, data_dir)))
+    """Burn rows (payment facts summed per item and posting time), saved once per job:
+    every later step ranks or re-reads them, and they are far smaller than the facts."""
+    return C.materialize(B.burn_rows(C.facts(C.tables(spark, data_dir))))
 
 
 def _baselines(spark, data_dir) -> DataFrame:

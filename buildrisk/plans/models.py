@@ -14,6 +14,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buildrisk.functions.stats import global_linear_quantiles
 from buildrisk.operators import change_orders as CO
 from buildrisk.operators import evaluation as EV
 from buildrisk.operators import features as FE
@@ -186,14 +187,16 @@ def naive_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Majority-class and training-median baselines scored on the holdout."""
     run = ModelingRun(spark, data_dir)
     maj = M.majority_class(run.dev, "risk_class")
-    med = run.dev.agg(F.percentile("percent_delayed", 0.5).alias("m")).first().m
+    med = global_linear_quantiles(run.dev.where(F.col("percent_delayed").isNotNull()),
+                                  "percent_delayed", [0.5])[0]
     pred = run.holdout.select(F.col("risk_class").alias("actual"),
                               F.lit(maj).alias("predicted"))
     summ = EV.summary_metrics(EV.confusion_counts(pred))
-    mae = run.holdout.agg(F.avg(F.abs(F.col("percent_delayed") - F.lit(med))).alias("mae"))
-    return summ.crossJoin(mae).select(F.lit(maj).alias("majority_class"), "accuracy",
-                                      "macro_f1", F.lit(med).cast("double").alias("median_value"),
-                                      "mae")
+    mae = run.holdout.agg(F.avg(F.abs(F.col("percent_delayed") - F.lit(med))).alias("mae")) \
+        .first().mae
+    return summ.select(F.lit(maj).alias("majority_class"), "accuracy", "macro_f1",
+                       F.lit(med).cast("double").alias("median_value"),
+                       F.lit(mae).cast("double").alias("mae"))
 
 
 # ---- training ---------------------------------------------------------------------------
