@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from buildrisk.llm import html_text, language_id, piece_encoding, quality, secret_scan
+from buildrisk.llm import html_text, language_id, piece_encoding, quality, secret_scan, substring_dedup
+from buildrisk.llm.saved import saved
 from buildrisk.llm.token_counts import CountedText, token_counter
 from buildrisk.llm.tokenizers import tokenizer_file
 
@@ -31,6 +32,11 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("n_chars", F.char_length("text").cast("long"))
 
 
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 13 words that earlier ones have."""
+    return substring_dedup.remove_repeats(read(spark, data_dir, "documents"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of those that name theirs."""
     docs = read(spark, data_dir, "documents")
@@ -68,7 +74,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score for every document, learned from four fifths of the labelled ones."""
-    docs = quality.features(read(spark, data_dir, "documents"), ["doc_id"])
+    docs = saved(quality.features(read(spark, data_dir, "documents"), ["doc_id"]), "text_features")
     held_out = F.coalesce(_remainder("doc_id", 5) == 0, F.lit(False))
     labels = read(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     model = quality.train(docs.where(~held_out).join(labels, "doc_id"))
