@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from buildrisk.llm import html_text, language_id, piece_encoding, quality, secret_scan, substring_dedup
+from buildrisk.llm import html_text, language_id, near_dedup, piece_encoding, quality, secret_scan, substring_dedup
 from buildrisk.llm.saved import saved
 from buildrisk.llm.token_counts import CountedText, token_counter
 from buildrisk.llm.tokenizers import tokenizer_file
@@ -37,6 +37,11 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return substring_dedup.remove_repeats(read(spark, data_dir, "documents"))
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of nearly equal documents that each document belongs to."""
+    return near_dedup.near_duplicates(read(spark, data_dir, "documents"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of those that name theirs."""
     docs = read(spark, data_dir, "documents")
