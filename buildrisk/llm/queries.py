@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from buildrisk.llm import html_text, language_id, near_dedup, piece_encoding, quality, secret_scan, substring_dedup
+from buildrisk.llm import decontamination, html_text, language_id, near_dedup, piece_encoding, quality, secret_scan, substring_dedup
 from buildrisk.llm.saved import saved
 from buildrisk.llm.token_counts import CountedText, token_counter
 from buildrisk.llm.tokenizers import tokenizer_file
@@ -42,6 +42,12 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_dedup.near_duplicates(read(spark, data_dir, "documents"))
 
 
+def benchmark_items_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item that stands in a document, and how much of it."""
+    return decontamination.contained_items(read(spark, data_dir, "documents"),
+                                           read(spark, data_dir, "benchmark"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of those that name theirs."""
     docs = read(spark, data_dir, "documents")
