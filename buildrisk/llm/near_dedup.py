@@ -126,7 +126,7 @@ def similarity(one: pd.Series, two: pd.Series) -> pd.Series:
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id",
                     text: str = "text") -> DataFrame:
-    """The id of every document and of its group, which is the least id in it."""
+    """The id of every document, of its group, which is the least id in it, and a hash of the text."""
     rows = docs.select(F.col(key).cast("long").alias("id"), F.xxhash64(text).alias("node"),
                        F.col(text).alias("text"))
     signed = saved(rows.mapInArrow(band_keys, "id long, node long, bands array<long>"), "signatures")
@@ -166,9 +166,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id"
         if more.isEmpty():
             break
         links = links.union(more)
-    placed = signed.select("id", F.when(F.col("bands").isNotNull() & F.col("id").isNotNull(), F.col("node"))
-                           .alias("node")).join(roots, "node", "left") \
-        .select("id", F.coalesce("root", "node").alias("root"))
+    member = F.col("bands").isNotNull() & F.col("id").isNotNull()
+    placed = signed.select("id", F.col("node").alias("text_hash"), F.when(member, F.col("node")).alias("node")) \
+        .join(roots, "node", "left").select("id", "text_hash", F.coalesce("root", "node").alias("root"))
     groups = placed.where("root is not null").groupBy("root").agg(F.min("id").alias("group_id"))
     return placed.join(groups, "root", "left").select(
-        F.col("id").alias(key), F.coalesce("group_id", "id").alias("group_id"))
+        F.col("id").alias(key), F.coalesce("group_id", "id").alias("group_id"), "text_hash")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from buildrisk.llm import decontamination, html_text, language_id, near_dedup, piece_encoding, quality, secret_scan, substring_dedup
+from buildrisk.llm import decontamination, html_text, language_id, near_dedup, piece_encoding, quality, secret_scan, substring_dedup, vector_search
 from buildrisk.llm.saved import saved
 from buildrisk.llm.token_counts import CountedText, token_counter
 from buildrisk.llm.tokenizers import tokenizer_file
@@ -39,7 +39,7 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of nearly equal documents that each document belongs to."""
-    return near_dedup.near_duplicates(read(spark, data_dir, "documents"))
+    return near_dedup.near_duplicates(read(spark, data_dir, "documents")).select("doc_id", "group_id")
 
 
 def benchmark_items_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +48,11 @@ def benchmark_items_in_documents(spark: SparkSession, data_dir: str) -> DataFram
                                            read(spark, data_dir, "benchmark"))
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth embedding."""
+    return vector_search.nearest(read(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of those that name theirs."""
     docs = read(spark, data_dir, "documents")
