@@ -7,8 +7,9 @@ arrival would be later than all registers.  Two signatures agree in a register w
 probability Jaccard similarity.
 
 Texts that agree in a band of registers are compared exactly.  In each bucket all texts are first
-compared with one of them, so thousands of copies cost one comparison each; while that
-leaves a bucket with several groups, other texts take the turn until nothing new is linked.
+compared with one of them, so thousands of copies cost one comparison each.  Where that leaves
+several groups in a bucket, other texts take the turn, until a turn links less than one in a
+thousand of the pairs it compares.
 
 Defined results: a text without words is in no group but its own, like a document without id;
 texts of fewer than five words are one shingle; equal texts are one group; an empty table gives
@@ -31,7 +32,8 @@ from buildrisk.llm.saved import saved
 from buildrisk.llm.word_arrays import Words, mix
 
 SHINGLE = 5
-BANDS, ROWS = 32, 4  # texts of similarity 0.8 share no band once in 20 million pairs
+BANDS, ROWS = 42, 6  # of texts with similarity 0.8, three pairs in a million share no band
+_HUBS = 4  # texts that all others of a bucket are compared with in one turn
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -140,7 +142,6 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id"
 
     def linked(pairs: DataFrame) -> DataFrame:
         """Those of the pairs (a, b) whose texts are similar enough."""
-        pairs = saved(pairs, "candidates")
         wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
                        .join(nodes, "node"), "candidate_nodes")
         found = rows.join(wanted, ["id", "node"]).select("node", "text")
@@ -149,23 +150,31 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id"
         return saved(pairs.join(two, "b").join(one, "a")
                      .where(similarity("text_a", "text_b") >= threshold).select("a", "b"), "links")
 
-    links = linked(members.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b"))
-                   .distinct())
+    links = linked(saved(members.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b"))
+                         .distinct(), "candidates"))
     turn = 0
     while True:
         roots = components(links)
-        turn += 1
         placed = members.join(roots, "node", "left") \
             .select("band", "key", "node", F.coalesce("root", "node").alias("root"))
-        place = F.struct(F.xxhash64("node", "band", F.lit(turn)), "node", "root")
-        hubs = placed.groupBy("band", "key").agg(F.min(place).alias("hub"), F.min("root").alias("low"),
-                                                 F.max("root").alias("high")).where("low <> high")
-        pairs = placed.join(hubs, ["band", "key"]).where("root <> hub.root") \
-            .select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct()
+        places = [F.min(F.struct(F.xxhash64("node", "band", F.lit(turn * _HUBS + k)), "node", "root"))
+                  for k in range(_HUBS)]
+        hubs = placed.groupBy("band", "key").agg(
+            F.array_distinct(F.transform(F.array(*places), lambda x: F.struct(x["node"], x["root"]))).alias("hubs"),
+            F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+        pairs = saved(placed.join(hubs, ["band", "key"]).select("node", "root", F.explode("hubs").alias("hub"))
+                      .where("root <> hub.root").select(F.least("node", "hub.node").alias("a"),
+                                                        F.greatest("node", "hub.node").alias("b")).distinct(),
+                      "candidates")
         more = linked(pairs)
-        if more.isEmpty():
+        new, compared = more.count(), pairs.count()
+        if new:
+            links = links.union(more)
+        if new * 1000 <= compared:
             break
-        links = links.union(more)
+        turn += 1
+    if new:
+        roots = components(links)
     member = F.col("bands").isNotNull() & F.col("id").isNotNull()
     placed = signed.select("id", F.col("node").alias("text_hash"), F.when(member, F.col("node")).alias("node")) \
         .join(roots, "node", "left").select("id", "text_hash", F.coalesce("root", "node").alias("root"))
