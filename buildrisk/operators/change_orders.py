@@ -67,7 +67,7 @@ def _early_rows(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     envelope = valid_envelope() & (dur > 0)
     projects = d.where(envelope).select("tenant", "project_id").distinct()
     cutoff = add_fractional_days("project_planned_start_date", dur * EARLY_FRACTION)
-    early = (d.where(envelope & (F.col("is_approved") == 1)
+    early = (d.where((F.col("is_approved") == 1)
                      & (F.col("change_order_approved_on") <= cutoff))
              .withColumn("_pct", lifecycle_pct(d, "change_order_approved_on")))
     return projects, early

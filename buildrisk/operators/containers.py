@@ -17,7 +17,7 @@ PATH_SEPARATOR = " / "
 CHECKPOINT_EVERY = 8
 
 
-def container_paths(containers: DataFrame, max_depth: int = 10_000) -> DataFrame:
+def container_paths(containers: DataFrame) -> DataFrame:
     """One row per (tenant, container_id): contract_id, depth, path, leaf_name,
     phase_start, phase_end (own, else the nearest ancestor's, per date)."""
     nodes = containers.dropDuplicates(["tenant", "container_id"]).select(
@@ -52,8 +52,6 @@ def container_paths(containers: DataFrame, max_depth: int = 10_000) -> DataFrame
             nxt = nxt.checkpoint()
         if nxt.isEmpty():
             break
-        if level > max_depth:
-            raise RuntimeError("container tree deeper than max_depth; a cycle is likely")
         levels.append(nxt)
         frontier = nxt
     out = levels[0]

@@ -60,7 +60,8 @@ def schedule_features(projects: DataFrame, contracts: DataFrame) -> DataFrame:
         "invalid_contracts", F.col("_all") - F.col("valid_contracts"))
     return agg.select(
         *KEY, "planned_start", "planned_end", "planned_days",
-        F.log1p(F.greatest(F.col("planned_days"), F.lit(0)).cast("double"))
+        F.when(F.col("planned_days").isNotNull(),
+               F.log1p(F.greatest(F.col("planned_days"), F.lit(0)).cast("double")))
         .alias("log_planned_days"),
         F.month("planned_start").alias("start_month"),
         F.quarter("planned_start").alias("start_quarter"),

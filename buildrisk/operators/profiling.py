@@ -37,7 +37,7 @@ def is_missing(df: DataFrame, c: str) -> Column:
 def _as_text(df: DataFrame, c: str) -> Column:
     dtype = dict(df.dtypes)[c]
     if dtype.startswith("timestamp"):
-        return F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss")
+        return F.col(c).cast("string")  # with the fraction of a second, where there is one
     return F.col(c).cast("string")
 
 

@@ -83,7 +83,7 @@ v AS (SELECT * FROM d WHERE project_planned_start_date IS NOT NULL
         AND project_planned_end_date > project_planned_start_date
         AND project_planned_duration_days > 0),
 p AS (SELECT DISTINCT tenant, project_id FROM v),
-e AS (SELECT *, {_pct_band_sql('change_order_approved_on')} AS pct FROM v
+e AS (SELECT *, {_pct_band_sql('change_order_approved_on')} AS pct FROM d
       WHERE is_approved = 1 AND epoch_us(change_order_approved_on)
         <= epoch_us(project_planned_start_date)
            + round(project_planned_duration_days * 0.5 * 86400000000.0)),

@@ -40,8 +40,9 @@ a AS (
 SELECT tenant, project_id, planned_start, planned_end,
   CAST(date_diff('day', CAST(planned_start AS DATE), CAST(planned_end AS DATE)) AS INTEGER)
     AS planned_days,
-  ln(1 + greatest(date_diff('day', CAST(planned_start AS DATE), CAST(planned_end AS DATE)), 0))
-    AS log_planned_days,
+  CASE WHEN planned_start IS NOT NULL AND planned_end IS NOT NULL THEN
+    ln(1 + greatest(date_diff('day', CAST(planned_start AS DATE), CAST(planned_end AS DATE)), 0))
+    END AS log_planned_days,
   month(planned_start) AS start_month, quarter(planned_start) AS start_quarter,
   month(planned_end) AS end_month, quarter(planned_end) AS end_quarter,
   valid_contracts, n - valid_contracts AS invalid_contracts,

@@ -36,13 +36,12 @@ def streaming_daily_burn(spark: SparkSession, data_dir: str) -> DataFrame:
                                 run_dir(spark, "daily_burn_stream"))
 
 
-def streaming_posting_clusters(spark: SparkSession, data_dir: str,
-                               files: int = 8) -> DataFrame:
+def streaming_posting_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Burn rows (payment facts summed per item and posting time) published as files and
     sessionised as a stream, one file per micro-batch."""
     root = run_dir(spark, "posting_cluster_stream")
     burn = B.burn_rows(C.facts(C.tables(spark, data_dir)))
-    burn.repartition(files).write.mode("errorifexists").parquet(f"{root}/burn_rows")
+    burn.write.mode("errorifexists").parquet(f"{root}/burn_rows")
     stream = SJ.read_stream(spark, f"{root}/burn_rows", burn.schema, files_per_trigger=1)
     return SJ.stream_posting_clusters(spark, stream, root)
 
