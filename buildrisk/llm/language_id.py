@@ -29,8 +29,8 @@ _START = "▁"  # stands before the first letter of a word, as in the vocabulary
 _LONGEST_PIECE = 6
 _LONGEST_WORD = 40  # longer runs of letters are scored in parts of this length
 _FLOOR = 1e-7
-_PART = 2_000_000  # characters scored at a time, and half as many as can be hashed
-_REMEMBERED = 1_000_000
+_PART = 500_000  # characters scored at a time, and half as many as can be hashed
+_REMEMBERED = 500_000
 
 
 @lru_cache(maxsize=1)

@@ -79,7 +79,7 @@ def band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(id, node, text) to (id, node, bands): a key for each band, null without words."""
     for batch in batches:
         sizes = np.cumsum(np.array(pa.compute.binary_length(batch["text"]).fill_null(0)))
-        cuts = np.searchsorted(sizes, np.arange(0, sizes[-1] if len(sizes) else 0, 4_000_000))
+        cuts = np.searchsorted(sizes, np.arange(0, sizes[-1] if len(sizes) else 0, 2_000_000))
         cuts = [*np.unique(np.append(0, cuts)), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):
             part = batch.slice(start, end - start)

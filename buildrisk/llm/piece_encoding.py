@@ -18,13 +18,15 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2
 
 _SPACE = "▁"
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 250_000
+_ROWS = 200  # texts encoded at a time
 
 # Blanks and the word after them; the mark itself may stand in a text, too.
 _word = re.compile(f"[ {_SPACE}]*[^ {_SPACE}]+|[ {_SPACE}]+")
@@ -126,20 +128,29 @@ def _encoder(model_file: str) -> Encoder:
     return Encoder(model_file)
 
 
-def encode_udf(model_file: str):
-    """A function of a text column: struct<ids array<int>, ends array<int>, decoded string>.
+def encode(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
+    """``docs`` with piece_ids, piece_ends and decoded, which replace columns of these names.
 
-    Piece ``i`` stands for the bytes from ``ends[i - 1]`` (0 for the first) to ``ends[i]`` of the
-    text in UTF-8; ``decoded`` is what the library makes of the ids.  Begin and end marks are
-    not added.
+    Piece ``i`` stands for the bytes from ``piece_ends[i - 1]`` (0 for the first) to
+    ``piece_ends[i]`` of the text in UTF-8; ``decoded`` is what the library makes of the ids.
+    Begin and end marks are not added.
     """
-    @F.pandas_udf("ids array<int>, ends array<int>, decoded string")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(model_file)
-        for series in texts:
-            rows = []
-            for ids, ends in encoder.encode([t or "" for t in series]):
-                rows.append((ids, ends, encoder.model.decode(ids.tolist()) if len(ids) else ""))
-            yield pd.DataFrame(rows, columns=["ids", "ends", "decoded"])
+    new = T.StructType().add("piece_ids", T.ArrayType(T.IntegerType())) \
+        .add("piece_ends", T.ArrayType(T.IntegerType())).add("decoded", T.StringType())
+    kept = [f for f in docs.schema if f.name not in new.names]
 
-    return encode
+    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(model_file)
+        for batch in batches:
+            for start in range(0, batch.num_rows, _ROWS):  # pieces need far more room than texts
+                part = batch.slice(start, _ROWS)
+                found = list(encoder.encode([t or "" for t in part[text].to_pylist()]))
+                columns = [part[f.name] for f in kept]
+                for k in range(2):
+                    offsets = np.cumsum([0, *(len(f[k]) for f in found)], dtype=np.int32)
+                    columns.append(pa.ListArray.from_arrays(offsets, np.concatenate([f[k] for f in found])))
+                columns.append(pa.array([encoder.model.decode(ids.tolist()) if len(ids) else ""
+                                         for ids, _ in found], pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in kept] + new.names)
+
+    return docs.mapInArrow(encode_batches, T.StructType(kept + new.fields))

@@ -78,7 +78,7 @@ def features(docs: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = np.cumsum(np.array(pa.compute.binary_length(batch["__text"]).fill_null(0)))
-            cuts = np.searchsorted(sizes, np.arange(0, sizes[-1] if len(sizes) else 0, 4_000_000))
+            cuts = np.searchsorted(sizes, np.arange(0, sizes[-1] if len(sizes) else 0, 2_000_000))
             cuts = [*np.unique(np.append(0, cuts)), batch.num_rows]
             for start, end in zip(cuts, cuts[1:]):
                 part = batch.slice(start, end - start)

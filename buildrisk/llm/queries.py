@@ -66,11 +66,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digests of the pieces of every document, and of the text they decode to."""
-    encode = piece_encoding.encode_udf(tokenizer_file("piece_bpe_32k.model"))
-    return read(spark, data_dir, "documents").select("doc_id", encode("text").alias("found")).select(
-        "doc_id", F.size("found.ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("found.ids", ","), 256).alias("ids_sha256"),
-        F.sha2("found.decoded", 256).alias("decoded_sha256"))
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return piece_encoding.encode(docs, tokenizer_file("piece_bpe_32k.model")).select(
+        "doc_id", F.size("piece_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("piece_ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-PART = 1 << 22  # units hashed at a time, which bounds memory however long a text is
+PART = 1 << 20  # units hashed at a time, which bounds memory however long a text is
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 WHITE_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -82,7 +82,7 @@ class Words:
 
     ``text`` has the row of each word, ``hashes`` its hash, ``starts`` and ``ends`` its bytes in
     ``data``; ``firsts`` has the number of words before each row and, last, of all.  A run
-    without white space over 4 MB counts as several words.
+    without white space over 1 MB counts as several words.
     """
 
     def __init__(self, column: pa.Array | pa.ChunkedArray):

@@ -54,9 +54,7 @@ def masked_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add the piece ids of every text, and where in the text each piece ends."""
-    encode = piece_encoding.encode_udf(tokenizer_file("piece_bpe_32k.model"))
-    return docs.withColumn("__found", encode("text")).select(
-        *docs.columns, F.col("__found.ids").alias("piece_ids"), F.col("__found.ends").alias("piece_ends"))
+    return piece_encoding.encode(docs, tokenizer_file("piece_bpe_32k.model")).drop("decoded")
 
 
 STAGES = [
