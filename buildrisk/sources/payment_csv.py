@@ -13,6 +13,7 @@ date only.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,19 +72,38 @@ def coerce(c: Column, spark_type: str) -> Column:
     return to_number(c, spark_type)
 
 
+def files_by_header(spark: SparkSession, paths: str | Sequence[str]) -> list[list[str]]:
+    """The files under ``paths``, those with the same header line together.
+
+    Files without a line are left out.
+    """
+    first = (spark.read.text(paths if isinstance(paths, str) else list(paths))
+             .select("value", F.col("_metadata.file_path").alias("file"),
+                     F.col("_metadata.file_block_start").alias("start"),
+                     F.monotonically_increasing_id().alias("line"))
+             .where((F.col("start") == 0) & (F.trim("value") != ""))
+             .groupBy("file").agg(F.min_by("value", "line").alias("header")))
+    groups = first.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
+    return [[unquote(f) for f in row.files] for row in groups.orderBy("header").collect()]
+
+
 def read_typed_csv(spark: SparkSession, paths: str | Sequence[str],
-                   columns: Sequence[tuple[str, str]] = PAYMENT_COLUMNS) -> DataFrame:
+                   columns: Sequence[tuple[str, str]] = PAYMENT_COLUMNS,
+                   multiline: bool = True) -> DataFrame:
     """Read header CSV files as text, map headers to ``columns`` and coerce types.
 
-    Wanted columns absent from the header come back as nulls.
+    Files may differ in the order, spelling and number of their columns.  Wanted
+    columns absent from a file come back as nulls.  Set ``multiline`` to false where
+    no quoted field holds a line break, so that large files are read in parts.
     """
-    raw = (spark.read.option("header", True).option("multiLine", True)
-           .option("escape", '"').option("encoding", "UTF-8")
-           .option("inferSchema", False).csv(list(paths) if not isinstance(paths, str)
-                                              else paths))
-    out = []
-    for name, typ in columns:
-        h = match_header(name, raw.columns)
-        src = F.col(f"`{h}`") if h is not None else F.lit(None).cast("string")
-        out.append(coerce(src, typ).alias(name))
-    return raw.select(*out)
+    out = spark.createDataFrame([], ", ".join(f"{name} {typ}" for name, typ in columns))
+    for files in files_by_header(spark, paths):
+        raw = (spark.read.option("header", True).option("multiLine", multiline)
+               .option("escape", '"').option("encoding", "UTF-8").csv(files))
+        found = []
+        for name, typ in columns:
+            h = match_header(name, raw.columns)
+            src = F.col(f"`{h}`") if h is not None else F.lit(None).cast("string")
+            found.append(coerce(src, typ).alias(name))
+        out = out.unionByName(raw.select(*found))
+    return out
