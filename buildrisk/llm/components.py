@@ -22,19 +22,23 @@ def _star(edges: DataFrame, small: bool) -> DataFrame:
     return out.where("a <> b").distinct()
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node has either one link to a lower one or only links to higher ones."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("down"), F.lit(0).alias("up")).union(
+        edges.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("down").alias("down"), F.max("up").alias("up")) \
+        .where("down + up > 1").isEmpty()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(node, root) for every node of the edges (a, b); the root is the component's least node.
 
     Each round makes stars of the neighbourhoods, so a component of any shape takes a number of
     rounds that grows with the logarithm of its size.
     """
-    now = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")) \
-        .distinct()
-    before = None
-    while True:
+    now = saved(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                .distinct(), "components")
+    while not _all_stars(now):
         now = saved(_star(_star(now, small=False), small=True), "components")
-        state = now.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return now.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
-                now.select("b", "b").distinct())
-        before = state
+    return now.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
+        now.select("b", "b").distinct())

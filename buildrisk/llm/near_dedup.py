@@ -8,8 +8,7 @@ probability Jaccard similarity.
 
 Texts that agree in a band of registers are compared exactly.  In each bucket all texts are first
 compared with one of them, so thousands of copies cost one comparison each.  Where that leaves
-several groups in a bucket, other texts take the turn, until a turn links less than one in a
-thousand of the pairs it compares.
+several groups in a bucket, other texts take the turn, until a turn links nothing.
 
 Defined results: a text without words is in no group but its own, like a document without id;
 texts of fewer than five words are one shingle; equal texts are one group; an empty table gives
@@ -126,6 +125,14 @@ def similarity(one: pd.Series, two: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=float)
 
 
+def regrouped(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots`` (node, root) after links (a, b) between roots, or nodes that it doesn't have yet."""
+    moved = saved(components(links), "moved_roots")
+    now = moved.select(F.col("node").alias("root"), F.col("root").alias("now"))
+    return saved(roots.join(now, "root", "left").select("node", F.coalesce("now", "root").alias("root"))
+                 .union(moved.join(roots, "node", "left_anti").select("node", "root")), "group_roots")
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """The id of every document, of its group, which is the least id in it, and a hash of the text."""
@@ -141,20 +148,20 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id"
     nodes = usable.groupBy("node").agg(F.min("id").alias("id"))
 
     def linked(pairs: DataFrame) -> DataFrame:
-        """Those of the pairs (a, b) whose texts are similar enough."""
+        """Those of the pairs (a, b, and more) whose texts are similar enough."""
         wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
                        .join(nodes, "node"), "candidate_nodes")
         found = rows.join(wanted, ["id", "node"]).select("node", "text")
         one = found.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
         two = found.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
         return saved(pairs.join(two, "b").join(one, "a")
-                     .where(similarity("text_a", "text_b") >= threshold).select("a", "b"), "links")
+                     .where(similarity("text_a", "text_b") >= threshold).select(*pairs.columns), "links")
 
     links = linked(saved(members.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b"))
                          .distinct(), "candidates"))
+    roots = saved(components(links), "group_roots")
     turn = 0
     while True:
-        roots = components(links)
         placed = members.join(roots, "node", "left") \
             .select("band", "key", "node", F.coalesce("root", "node").alias("root"))
         places = [F.min(F.struct(F.xxhash64("node", "band", F.lit(turn * _HUBS + k)), "node", "root"))
@@ -162,19 +169,15 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id"
         hubs = placed.groupBy("band", "key").agg(
             F.array_distinct(F.transform(F.array(*places), lambda x: F.struct(x["node"], x["root"]))).alias("hubs"),
             F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-        pairs = saved(placed.join(hubs, ["band", "key"]).select("node", "root", F.explode("hubs").alias("hub"))
-                      .where("root <> hub.root").select(F.least("node", "hub.node").alias("a"),
-                                                        F.greatest("node", "hub.node").alias("b")).distinct(),
-                      "candidates")
-        more = linked(pairs)
-        new, compared = more.count(), pairs.count()
-        if new:
-            links = links.union(more)
-        if new * 1000 <= compared:
+        pairs = placed.join(hubs, ["band", "key"]).select("node", "root", F.explode("hubs").alias("hub")) \
+            .where("root <> hub.root").select(
+                F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b"),
+                F.least("root", "hub.root").alias("root_a"), F.greatest("root", "hub.root").alias("root_b"))
+        links = linked(saved(pairs.distinct(), "candidates"))
+        if links.isEmpty():
             break
+        roots = regrouped(roots, links.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
         turn += 1
-    if new:
-        roots = components(links)
     member = F.col("bands").isNotNull() & F.col("id").isNotNull()
     placed = signed.select("id", F.col("node").alias("text_hash"), F.when(member, F.col("node")).alias("node")) \
         .join(roots, "node", "left").select("id", "text_hash", F.coalesce("root", "node").alias("root"))

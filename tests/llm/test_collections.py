@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from buildrisk.llm import decontamination, near_dedup, substring_dedup, vector_search
+from buildrisk.llm import components, decontamination, near_dedup, substring_dedup, vector_search
 
 DOCS = "doc_id long, text string"
 
@@ -62,6 +62,19 @@ def test_near_duplicates(spark):
     assert near_dedup.near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_components_of_any_shape(spark):
+    chain = [(k, k + 1) for k in range(1, 40)]
+    star = [(100, k) for k in range(101, 130)] + [(101, 102), (101, 102), (105, 105)]
+    later = [(1, 100), (7000, 7001)]  # between roots, and between nodes without a group
+    edges = spark.createDataFrame(chain + star, "a long, b long")
+    roots = components.components(edges)
+    assert {tuple(r) for r in roots.collect()} == {(k, 1) for k in range(1, 41)} | {(k, 100) for k in range(100, 130)}
+    moved = near_dedup.regrouped(roots, spark.createDataFrame(later, "a long, b long")).collect()
+    assert len(moved) == 72 and {r.root for r in moved if r.node < 7000} == {1}
+    assert {r.root for r in moved if r.node >= 7000} == {7000}
+    assert components.components(edges.limit(0)).isEmpty()
+
+
 def test_contained_items(spark):
     items = [(1, " ".join(words(1, 60)[5:40]).upper()), (2, " ".join(words(2, 60)[:20] + words(77, 20))),
              (3, "too short"), (4, None), (None, " ".join(words(5, 60)))]
