@@ -102,9 +102,9 @@ class ModelingRun:
         return [r.feature for r in self.qualification.where("accepted").collect()]
 
     def medians_for(self, train: DataFrame) -> dict[str, float]:
-        if not self.accepted:
-            return {}
-        return {r.feature: r.median for r in M.training_medians(train, self.accepted).collect()}
+        """Medians of the accepted features that can be missing; keyword counts never are."""
+        dense = [f for f in self.accepted if not f.startswith(M.KEYWORD_PREFIX)]
+        return {r.feature: r.median for r in M.training_medians(train, dense).collect()} if dense else {}
 
     @cached_property
     def medians(self) -> dict[str, float]:
