@@ -6,9 +6,11 @@ signature; a register keeps the shingle that came first.  A shingle stops as soo
 arrival would be later than all registers.  Two signatures agree in a register with the texts'
 probability Jaccard similarity.
 
-Texts that agree in a band of registers are compared exactly.  In each bucket all texts are first
+Texts that agree in a band of registers are in one bucket.  In each bucket all texts are first
 compared with one of them, so thousands of copies cost one comparison each.  Where that leaves
-several groups in a bucket, other texts take the turn, until a turn links nothing.
+several groups in a bucket, all pairs of texts of different groups are tried: first by the number
+of registers in which their signatures agree, then, where that is high enough for similar texts,
+exactly.
 
 Defined results: a text without words is in no group but its own, like a document without id;
 texts of fewer than five words are one shingle; equal texts are one group; an empty table gives
@@ -18,6 +20,7 @@ an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -32,7 +35,8 @@ from buildrisk.llm.word_arrays import Words, mix
 
 SHINGLE = 5
 BANDS, ROWS = 42, 6  # of texts with similarity 0.8, three pairs in a million share no band
-_HUBS = 4  # texts that all others of a bucket are compared with in one turn
+_BLOCK = 1_000  # texts of a bucket that are tried with as many others in one go
+_TASK_ROWS = 2_000
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -75,7 +79,10 @@ def signatures(owner: np.ndarray, hashes: np.ndarray, weights: np.ndarray, texts
 
 
 def band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, node, text) to (id, node, bands): a key for each band, null without words."""
+    """(id, node, text) to (id, node, bands, sketch), the last two null without words.
+
+    ``bands`` has a key for each band, and ``sketch`` a byte of each register.
+    """
     for batch in batches:
         sizes = np.cumsum(np.array(pa.compute.binary_length(batch["text"]).fill_null(0)))
         cuts = np.searchsorted(sizes, np.arange(0, sizes[-1] if len(sizes) else 0, 2_000_000))
@@ -89,9 +96,66 @@ def band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 keys = mix(keys + found[:, :, k])
             has = np.isin(np.arange(part.num_rows), owner)
             rows = [k if h else None for k, h in zip(keys.view(np.int64), has)]
+            short = [x.tobytes() if h else None for x, h in zip(found.astype(np.uint8), has)]
             yield pa.RecordBatch.from_arrays(
-                [part["id"], part["node"], pa.array(rows, pa.list_(pa.int64()))],
-                names=["id", "node", "bands"])
+                [part["id"], part["node"], pa.array(rows, pa.list_(pa.int64())), pa.array(short, pa.binary())],
+                names=["id", "node", "bands", "sketch"])
+
+
+def least_agreement(threshold: float, registers: int = BANDS * ROWS) -> int:
+    """Number of registers in which fewer than one in a million pairs so similar fail to agree."""
+    count, below = 0, (1 - threshold) ** registers
+    while below < 1e-6:
+        count += 1
+        below += comb(registers, count) * threshold ** count * (1 - threshold) ** (registers - count)
+    return count
+
+
+def _unpacked(sketches: pa.Array | pd.Series) -> np.ndarray:
+    """A row of bytes for each sketch, filled up to whole 64-bit words."""
+    rows = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(sketches), -1)
+    return np.pad(rows, ((0, 0), (0, -rows.shape[1] % 8)))
+
+
+def _agreement(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """In how many registers each row of ``one`` agrees with ``two``, at most 255."""
+    filling = -(BANDS * ROWS) % 8
+    sums = (one == two).view(np.uint64).sum(axis=1)  # eight sums side by side
+    return sums.view(np.uint8).reshape(-1, 8).sum(axis=1, dtype=np.int64) - filling
+
+
+@F.pandas_udf(T.LongType())
+def agreement(one: pd.Series, two: pd.Series) -> pd.Series:
+    """In how many registers the sketches of each row agree."""
+    return pd.Series(_agreement(_unpacked(one), _unpacked(two)) if len(one) else [], dtype="int64")
+
+
+def alike(table: pa.Table, least: int, first: bool) -> pa.Table:
+    """Pairs of texts of one place, but of different roots, that agree in ``least`` registers.
+
+    A place holds one block of a bucket, or two that are tried with each other.  With ``first``,
+    each text is paired only with the first one that it is like.
+    """
+    table = table.sort_by([("place", "ascending"), ("block", "ascending"), ("node", "ascending")])
+    place, block, node, root = (table[c].to_numpy() for c in ("place", "block", "node", "root"))
+    sketches = _unpacked(table["sketch"].to_pylist())
+    starts = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
+    found = [np.zeros((2, 0), np.int64)]
+    for start, end in zip(starts, np.append(starts[1:], len(place))):
+        second = start + np.searchsorted(block[start:end], block[start], "right")
+        free = np.ones(end - start, bool)
+        for row in range(start, second):
+            low = second if second < end else row + 1
+            hit = (root[low:end] != root[row]) & free[low - start:]
+            hit[hit] = _agreement(sketches[low:end][hit], sketches[row]) >= least
+            if first:
+                free[low - start:] &= ~hit
+            others = low + np.flatnonzero(hit)
+            found.append(np.stack([np.full(len(others), row), others]))
+    a, b = np.concatenate(found, axis=1)
+    swap = node[a] > node[b]
+    a, b = np.where(swap, b, a), np.where(swap, a, b)
+    return pa.table({"a": node[a], "b": node[b], "root_a": root[a], "root_b": root[b]})
 
 
 def probability_jaccard(a: np.ndarray, b: np.ndarray) -> float:
@@ -138,14 +202,17 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id"
     """The id of every document, of its group, which is the least id in it, and a hash of the text."""
     rows = docs.select(F.col(key).cast("long").alias("id"), F.xxhash64(text).alias("node"),
                        F.col(text).alias("text"))
-    signed = saved(rows.mapInArrow(band_keys, "id long, node long, bands array<long>"), "signatures")
+    signed = saved(rows.mapInArrow(band_keys, "id long, node long, bands array<long>, sketch binary"), "signatures")
     usable = signed.where("id is not null and bands is not null")
-    texts = usable.groupBy("node").agg(F.min_by("bands", "id").alias("bands"), F.min("id").alias("id"))
+    texts = usable.groupBy("node").agg(F.min_by("bands", "id").alias("bands"))
     banded = texts.select("node", F.posexplode("bands").alias("band", "key"))
     shared = banded.groupBy("band", "key").agg(F.min("node").alias("hub"), F.count("node").alias("n")) \
         .where("n > 1").drop("n")
     members = saved(banded.join(shared, ["band", "key"]), "band_members")
     nodes = usable.groupBy("node").agg(F.min("id").alias("id"))
+    sketches = saved(usable.join(members.select("node").distinct(), "node", "left_semi")
+                     .groupBy("node").agg(F.min("sketch").alias("sketch")), "sketches")
+    least = least_agreement(threshold)
 
     def linked(pairs: DataFrame) -> DataFrame:
         """Those of the pairs (a, b, and more) whose texts are similar enough."""
@@ -157,27 +224,35 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id"
         return saved(pairs.join(two, "b").join(one, "a")
                      .where(similarity("text_a", "text_b") >= threshold).select(*pairs.columns), "links")
 
-    links = linked(saved(members.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b"))
-                         .distinct(), "candidates"))
-    roots = saved(components(links), "group_roots")
-    turn = 0
-    while True:
+    def left(roots: DataFrame, first: bool) -> DataFrame:
+        """Pairs that may be similar among the texts of a bucket that have different roots."""
         placed = members.join(roots, "node", "left") \
             .select("band", "key", "node", F.coalesce("root", "node").alias("root"))
-        places = [F.min(F.struct(F.xxhash64("node", "band", F.lit(turn * _HUBS + k)), "node", "root"))
-                  for k in range(_HUBS)]
-        hubs = placed.groupBy("band", "key").agg(
-            F.array_distinct(F.transform(F.array(*places), lambda x: F.struct(x["node"], x["root"]))).alias("hubs"),
+        mixed = placed.groupBy("band", "key").agg(
+            F.count("node").alias("n"), F.bit_xor(F.xxhash64("node")).alias("texts"),
             F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-        pairs = placed.join(hubs, ["band", "key"]).select("node", "root", F.explode("hubs").alias("hub")) \
-            .where("root <> hub.root").select(
-                F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b"),
-                F.least("root", "hub.root").alias("root_a"), F.greatest("root", "hub.root").alias("root_b"))
-        links = linked(saved(pairs.distinct(), "candidates"))
-        if links.isEmpty():
-            break
-        roots = regrouped(roots, links.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
-        turn += 1
+        once = mixed.groupBy("texts", "n").agg(F.min(F.struct("band", "key")).alias("bucket")) \
+            .select("bucket.*", F.ceil(F.col("n") / _BLOCK).alias("blocks"))
+        block = F.pmod(F.xxhash64("node"), F.col("blocks"))
+        tried = saved(placed.join(once, ["band", "key"]).withColumn("block", block)
+                      .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+                      .select(F.xxhash64("band", "key", F.least("block", "other"), F.greatest("block", "other"))
+                              .alias("place"), "block", "node", "root"), "tried_texts")
+        tasks = tried.count() // _TASK_ROWS + 1
+        return saved(tried.join(sketches, "node").groupBy(F.pmod("place", F.lit(tasks))).applyInArrow(
+            lambda table: alike(table, least, first), "a long, b long, root_a long, root_b long").distinct(),
+            "candidates")
+
+    pairs = members.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
+    one = sketches.select(F.col("node").alias("a"), F.col("sketch").alias("one"))
+    two = sketches.select(F.col("node").alias("b"), F.col("sketch").alias("two"))
+    links = linked(saved(pairs.join(two, "b").join(one, "a").where(agreement("one", "two") >= least)
+                         .select("a", "b"), "candidates"))
+    roots = saved(components(links), "group_roots")
+    for first in (True, False):  # large groups grow together before every pair that is left is tried
+        links = linked(left(roots, first))
+        if not links.isEmpty():
+            roots = regrouped(roots, links.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
     member = F.col("bands").isNotNull() & F.col("id").isNotNull()
     placed = signed.select("id", F.col("node").alias("text_hash"), F.when(member, F.col("node")).alias("node")) \
         .join(roots, "node", "left").select("id", "text_hash", F.coalesce("root", "node").alias("root"))
