@@ -62,6 +62,14 @@ def test_near_duplicates(spark):
     assert near_dedup.near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_near_duplicates_among_many_texts_of_one_template(spark):
+    """Pairs with a similarity of 0.81 among texts that all share 0.78; many meet only in large buckets."""
+    template = words(1, 355)
+    rows = [(k, " ".join(template + words(1000 + k // 2, 7) + words(5000 + k, 42))) for k in range(800)]
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r.doc_id: r.group_id for r in got} == {k: k - k % 2 for k in range(800)}
+
+
 def test_components_of_any_shape(spark):
     chain = [(k, k + 1) for k in range(1, 40)]
     star = [(100, k) for k in range(101, 130)] + [(101, 102), (101, 102), (105, 105)]
