@@ -21,6 +21,7 @@ import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from buildrisk.llm.word_arrays import hash_spans, mix, spans
 
@@ -250,6 +251,12 @@ def _batches(texts: pd.Series) -> Iterator[tuple[list[int], list[str]]]:
         yield rows, parts
 
 
+@F.pandas_udf(T.BooleanType())
+def has_letter(texts: pd.Series) -> pd.Series:
+    """Whether a text has a letter, and so a language."""
+    return pd.Series([any(map(str.isalpha, text or "")) for text in texts], texts.index, bool)
+
+
 def identify_udf(docs: DataFrame, model: LanguageModel | None):
     """A function of a text column that gives struct<lang string, score double>.
 

@@ -20,8 +20,13 @@ from buildrisk.llm.tokenizers import tokenizer_file
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without a language, and name the language of those that don't."""
+    """Drop texts without a letter, and name the language of the others where it is missing.
+
+    Where no document names its language, there is nothing to learn from, and it stays missing.
+    """
     model = language_id.train(docs, language_id.read_vocabulary(tokenizer_file("piece_bpe_32k.model")))
+    if model is None:
+        return docs.where(language_id.has_letter("text"))
     found = docs.withColumn("__found", language_id.identify_udf(docs, model)("text")["lang"])
     return found.where(F.col("__found") != language_id.UNKNOWN) \
         .withColumn("lang", F.coalesce("lang", "__found")).select(*docs.columns)

@@ -126,3 +126,10 @@ def test_pipeline_keeps_clean_documents_once(spark, tmp_path):
     assert set(got) == {*range(30), *range(200, 210), None, 55, 57, 60} - {7}
     assert got[60].text == "my [SECRET] is here" and got[60].n_chars == 19 and got[60].lang == "en"
     assert len(got[0].piece_ids) == len(got[0].piece_ends) > 0
+
+
+def test_documents_stay_where_none_names_its_language(spark):
+    rows = [(1, "A clean text.", None), (2, "12 !?", None), (3, None, None), (4, "日本語", None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = corpus_pipeline.known_language(spark, docs, "").collect()
+    assert sorted(map(tuple, got)) == [rows[0], rows[3]]
