@@ -6,7 +6,6 @@ it is the same in every task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -42,13 +41,18 @@ def spans(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def hash_spans(units: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of ``units``, which holds at most PART of them."""
+def _sum_spans(units: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For each span the sum of its spread units times the powers of _BASE."""
     up, down = _powers()
     sums = np.zeros(len(units) + 1, np.uint64)
     spread = _SPREAD_BYTES[units] if units.dtype == np.uint8 else mix(units + np.uint64(1))
     np.cumsum(spread * up[:len(units)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    return (sums[ends] - sums[starts]) * down[starts]
+
+
+def hash_spans(units: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of ``units``, which holds at most PART of them."""
+    return mix(_sum_spans(units, starts, ends))
 
 
 def utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,46 +67,43 @@ def utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return data[at[0]:at[-1]], at - at[0]
 
 
-def _parts(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Cuts of at most PART bytes that fall on white space or between texts where there is any."""
-    start = 0
-    while start < len(data):
-        end = min(start + PART, len(data))
-        if end < len(data):
-            text = offsets[np.searchsorted(offsets, end, "right") - 1]
-            tail = np.flatnonzero(WHITE_SPACE[data[max(start, end - 10_000):end]])
-            space = max(start, end - 10_000) + tail[-1] + 1 if len(tail) else 0
-            end = max(text, space) if max(text, space) > start else end
-        yield start, end
-        start = end
-
-
 class Words:
     """White-space separated words of a column of texts.
 
     ``text`` has the row of each word, ``hashes`` its hash, ``starts`` and ``ends`` its bytes in
-    ``data``; ``firsts`` has the number of words before each row and, last, of all.  A run
-    without white space over 1 MB counts as several words.
+    ``data``; ``firsts`` has the number of words before each row and, last, of all.
     """
 
     def __init__(self, column: pa.Array | pa.ChunkedArray):
         self.data, self.offsets = utf8(column)
         found = []
-        for start, end in _parts(self.data, self.offsets):
-            units = self.data[start:end]
+        for start in range(0, len(self.data), PART):
+            units = self.data[start:start + PART]
             inside = ~WHITE_SPACE[units]
             starts, ends = spans(inside)
             cuts = self.offsets[np.searchsorted(self.offsets, start, "right"):
-                                np.searchsorted(self.offsets, end)] - start
+                                np.searchsorted(self.offsets, start + len(units))] - start
             cuts = np.unique(cuts[(cuts > 0) & (cuts < len(units))])
             cuts = cuts[inside[cuts] & inside[cuts - 1]]  # texts that meet without white space
             starts, ends = np.sort(np.append(starts, cuts)), np.sort(np.append(ends, cuts))
-            found.append((starts + start, ends + start, hash_spans(units, starts, ends)))
+            found.append((starts + start, ends + start, _sum_spans(units, starts, ends)))
         empty = [np.zeros(0, np.int64)] * 2 + [np.zeros(0, np.uint64)]
-        self.starts, self.ends, self.hashes = map(np.concatenate, zip(*found)) if found else empty
+        self.starts, self.ends, sums = map(np.concatenate, zip(*found)) if found else empty
+        self.hashes = mix(self._joined(sums))
         self.firsts = np.searchsorted(self.starts, self.offsets)
         self.text = np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.firsts))
 
+    def _joined(self, sums: np.ndarray) -> np.ndarray:
+        """Make one word of those that go on in the next part, and return the sums of all words."""
+        later = 1 + np.flatnonzero((self.starts[1:] == self.ends[:-1]) & (self.starts[1:] % PART == 0))
+        later = later[~np.isin(self.starts[later], self.offsets)]
+        for k in later[::-1]:
+            power = pow(int(_BASE), int(self.ends[k - 1] - self.starts[k - 1]), 1 << 64)
+            sums[k - 1] = (int(sums[k - 1]) + power * int(sums[k])) % (1 << 64)
+            self.ends[k - 1] = self.ends[k]
+        self.starts, self.ends = np.delete(self.starts, later), np.delete(self.ends, later)
+        return np.delete(sums, later)
+
     def windows(self, size: int, seed: int = 1) -> tuple[np.ndarray, np.ndarray]:
         """First word and hash of every run of ``size`` words that lies in one text."""
         count = max(0, len(self.hashes) - size + 1)

@@ -36,6 +36,14 @@ def test_words_are_those_of_a_regular_expression(monkeypatch, part):
     word_arrays._powers.cache_clear()
 
 
+def test_long_words_stay_whole():
+    long = ["aé" * 15_000, "x" * (5 << 19)]
+    words = word_arrays.Words(pa.array(["word " * 207_000 + long[0] + " end", "ab", long[1], *long]))
+    assert words.firsts.tolist() == [0, 207_002, 207_003, 207_004, 207_005, 207_006]
+    assert words.hashes[207_000] == words.hashes[-2] and words.hashes[-3] == words.hashes[-1]
+    assert bytes(words.data[words.starts[207_000]:words.ends[207_000]]).decode() == long[0]
+
+
 def test_pieces_equal_the_library_and_cover_the_text():
     encoder = piece_encoding.Encoder(PIECES)
     texts = ODD + [random_text(k) for k in range(50)]
