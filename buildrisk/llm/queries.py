@@ -33,8 +33,9 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of every document without the passages of 13 words that earlier ones have."""
-    return substring_dedup.remove_repeats(read(spark, data_dir, "documents"))
+    """A digest of what is left of every document without the passages of 13 words that earlier ones have."""
+    return substring_dedup.remove_repeats(read(spark, data_dir, "documents")) \
+        .select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

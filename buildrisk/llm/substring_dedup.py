@@ -17,7 +17,6 @@ table gives an empty result.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -102,7 +101,7 @@ def _rows(rows: list[tuple]) -> pa.Table:
 
 def remove_repeats(docs: DataFrame, window: int = 13, key: str = "doc_id",
                    text: str = "text") -> DataFrame:
-    """Per document: id, n_words, n_removed, and the kept words joined by blanks as a digest.
+    """Per document: id, n_words, n_removed, and as text the kept words joined by blanks.
 
     A word goes if one of the windows of ``window`` words around it also starts in a document
     with a smaller id.
@@ -197,15 +196,14 @@ def remove_repeats(docs: DataFrame, window: int = 13, key: str = "doc_id",
         np.add.at(covered, late + window, -1)
         gone = np.cumsum(covered)[:-1] > 0
         data = memoryview(words.data)
-        removed, digests = [], []
+        removed, kept = [], []
         for start, end in zip(words.firsts, words.firsts[1:]):
             keep = start + np.flatnonzero(~gone[start:end])
             removed.append(end - start - len(keep))
-            digests.append(hashlib.sha256(b" ".join(
-                [data[a:b] for a, b in zip(words.starts[keep].tolist(), words.ends[keep].tolist())])
-            ).hexdigest())
+            kept.append(b" ".join(
+                [data[a:b] for a, b in zip(words.starts[keep].tolist(), words.ends[keep].tolist())]))
         return pa.table({"id": texts["id"], "n_words": np.diff(words.firsts),
-                         "n_removed": np.array(removed, np.int64), "kept_sha256": digests})
+                         "n_removed": np.array(removed, np.int64), "text": pa.array(kept, pa.binary()).view(pa.string())})
 
     def per_chunk(right: DataFrame):
         return dealt.groupBy("chunk").cogroup(right.groupBy("chunk"))
@@ -215,4 +213,5 @@ def remove_repeats(docs: DataFrame, window: int = 13, key: str = "doc_id",
     windows = per_chunk(hits).applyInArrow(send_windows, _PARTS_DDL)
     found = windows.groupBy("owner").applyInArrow(smallest_documents, _PARTS_DDL)
     return per_chunk(found).applyInArrow(
-        cut, "id long, n_words long, n_removed long, kept_sha256 string").withColumnRenamed("id", key)
+        cut, "id long, n_words long, n_removed long, text string") \
+        .withColumnsRenamed({"id": key, "text": text})

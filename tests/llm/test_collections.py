@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from buildrisk.llm import components, decontamination, near_dedup, substring_dedup, vector_search
+from buildrisk.llm import components, decontamination, near_dedup, queries, substring_dedup, vector_search
 
 DOCS = "doc_id long, text string"
 
@@ -30,7 +30,7 @@ def documents() -> list[tuple[int | None, str | None]]:
 
 
 @pytest.mark.parametrize("chunk", [8_000_000, 1_000])
-def test_repeats_equal_brute_force(spark, monkeypatch, chunk):
+def test_repeats_equal_brute_force(spark, monkeypatch, tmp_path, chunk):
     monkeypatch.setattr(substring_dedup, "_CHUNK_CHARS", chunk)
     monkeypatch.setattr(substring_dedup, "_OWNER_CHARS", 4 * chunk)
     rows = documents()
@@ -47,9 +47,13 @@ def test_repeats_equal_brute_force(spark, monkeypatch, chunk):
             if k is not None and first[tuple(text[at:at + 13])] < k:
                 gone.update(range(at, at + 13))
         kept = " ".join(w for at, w in enumerate(text) if at not in gone)
-        expected.append((k, len(text), len(gone), hashlib.sha256(kept.encode()).hexdigest()))
-    got = substring_dedup.remove_repeats(spark.createDataFrame(rows, DOCS)).collect()
-    assert Counter(map(tuple, got)) == Counter(expected)
+        expected.append((k, len(text), len(gone), kept))
+    docs = spark.createDataFrame(rows, DOCS)
+    assert Counter(map(tuple, substring_dedup.remove_repeats(docs).collect())) == Counter(expected)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    digests = queries.documents_without_repeats(spark, str(tmp_path)).collect()
+    assert Counter(map(tuple, digests)) == Counter(
+        (*row, hashlib.sha256(kept.encode()).hexdigest()) for *row, kept in expected)
 
 
 def test_near_duplicates(spark):
