@@ -213,21 +213,24 @@ def fit(texts: pd.DataFrame, vocabulary: list[str], rounds: int = 2) -> Language
 
 def train(labelled: DataFrame, vocabulary: list[str], sample_rows: int = 300,
           text: str = "text", lang: str = "lang") -> LanguageModel | None:
-    """Fit a model on about ``sample_rows`` whole texts of each language in ``labelled``.
+    """Fit a model on up to ``sample_rows`` different whole texts of each language in ``labelled``.
 
-    The sample is chosen by a hash of the text, so it is the same at every run.  Rows without a
-    text or a language teach nothing; without any other row there is no model (None).
+    Those with the smallest hashes are taken, so the sample is the same at every run, and copies
+    of a text count once.  Rows without a text or a language teach nothing; without any other row
+    there is no model (None).
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")) \
-        .where("lang is not null")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(text).alias("hash")) \
+        .where("lang is not null and text is not null")
+    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count_distinct("hash").alias("n")).collect()}
     if not sizes:
         return None
-    share = F.create_map(*[F.lit(x) for k, n in sizes.items()
-                           for x in (k, min(1.0, sample_rows / n))])
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000
-    sample = rows.where(chosen & F.col("text").isNotNull()).toPandas()
-    return fit(sample, vocabulary) if len(sample) else None
+    # Hashes are spread evenly: below this limit lie enough of them but for one case in millions.
+    enough = sample_rows + 5 * int(sample_rows ** 0.5) + 10
+    limits = F.create_map(*[F.lit(x) for k, n in sizes.items()
+                            for x in (k, min((1 << 64) * enough // n, (1 << 64) - 1) - (1 << 63))])
+    sample = rows.where(F.col("hash") <= limits[F.col("lang")]).groupBy("lang", "hash") \
+        .agg(F.min("text").alias("text")).toPandas()
+    return fit(sample.sort_values(["lang", "hash"]).groupby("lang").head(sample_rows), vocabulary)
 
 
 def _batches(texts: pd.Series) -> Iterator[tuple[list[int], list[str]]]:

@@ -147,11 +147,11 @@ class AdditiveModel:
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
-def fit(values: np.ndarray, good: np.ndarray, rounds: int = 60, pairs: int = 5,
+def fit(values: np.ndarray, good: np.ndarray, counts: np.ndarray, rounds: int = 60, pairs: int = 5,
         rate: float = 0.2) -> AdditiveModel:
-    """Learn the tables from rows of features and labels of 0 or 1."""
+    """Learn the tables from rows of features, their mean labels and how often they occur."""
     edges = [np.unique(np.quantile(v, np.linspace(0, 1, _BINS + 1)[1:-1])) for v in values.T]
-    share = np.clip(good.mean(), 1e-3, 1 - 1e-3)
+    share = np.clip(np.average(good, weights=counts), 1e-3, 1 - 1e-3)
     model = AdditiveModel(edges, float(np.log(share / (1 - share))),
                           np.zeros((values.shape[1], _BINS)))
     bins = model.bins(values)
@@ -160,7 +160,7 @@ def fit(values: np.ndarray, good: np.ndarray, rounds: int = 60, pairs: int = 5,
 
     def left() -> tuple[np.ndarray, np.ndarray]:
         p = 1 / (1 + np.exp(-total))
-        return good - p, p * (1 - p)
+        return counts * (good - p), counts * p * (1 - p)
 
     for _ in range(rounds):
         for k in range(values.shape[1]):
@@ -188,14 +188,16 @@ def fit(values: np.ndarray, good: np.ndarray, rounds: int = 60, pairs: int = 5,
 
 
 def train(labelled: DataFrame, sample_rows: int = 20_000) -> AdditiveModel | None:
-    """Fit on at most about ``sample_rows`` rows (features, label), chosen by a hash."""
-    rows = labelled.where("label is not null").select("features", F.col("label").cast("double"))
-    count = rows.count()
-    if not count:
+    """Fit on up to ``sample_rows`` different rows of features, those with the smallest hashes.
+
+    Each counts as often as it occurs, with the mean of its labels.
+    """
+    sample = labelled.where("label is not null").groupBy("features") \
+        .agg(F.avg(F.col("label").cast("double")).alias("good"), F.count("label").alias("count")) \
+        .orderBy(F.xxhash64("features"), "features").limit(sample_rows).toPandas()
+    if not len(sample):
         return None
-    share = min(1.0, sample_rows / count)
-    sample = rows.where(F.pmod(F.xxhash64("features"), F.lit(1_000_000)) < share * 1_000_000).toPandas()
-    return fit(np.stack(sample["features"]), sample["label"].to_numpy()) if len(sample) else None
+    return fit(np.stack(sample["features"]), sample["good"].to_numpy(), sample["count"].to_numpy())
 
 
 def score_udf(docs: DataFrame, model: AdditiveModel | None):

@@ -4,6 +4,7 @@ import itertools
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
@@ -135,6 +136,21 @@ def test_language_of_held_out_texts(spark):
     assert language_id.train(labelled.where("false"), ["a"]) is None
 
 
+def test_languages_and_labels_of_many_copies_are_learned(spark, monkeypatch):
+    # Sentences made up for the test.
+    texts = [("der Hund und die Katze sind im Haus", "de"), ("le chat et le chien sont dans la maison", "fr")]
+    copies = spark.createDataFrame(texts, "text string, lang string").crossJoin(spark.range(50_000)).drop("id")
+    different = spark.range(2_000).selectExpr("concat('the cat and the dog ', id) as text", "'en' as lang")
+    sizes = []
+    monkeypatch.setattr(language_id, "fit", lambda sample, _: sizes.append(sample.groupby("lang").size().to_dict()))
+    language_id.train(copies.union(different), [])
+    assert sizes == [{"de": 1, "en": 300, "fr": 1}]
+    rows = spark.range(60_000).selectExpr(
+        "array_repeat(double(id % 3), 15) as features", "int(id % 3 = 0 or id % 30 = 1) as label")
+    scores = quality.train(rows, sample_rows=3).scores(np.arange(3.0).repeat(15).reshape(3, 15))
+    assert scores == pytest.approx([1, 0.1, 0], abs=0.05)
+
+
 def test_quality_separates_held_out_texts(spark):
     good = [(k, " ".join(random_text(k * 50 + j, "etaoin", 4) for j in range(40)), 1) for k in range(80)]
     bad = [(100 + k, "BUY NOW!! " * (5 + k % 9), 0) for k in range(80)]
