@@ -3,7 +3,8 @@
 A graph of nearest neighbours over a sample of the vectors is cut into equal parts with few
 edges between them.  A small network learns which part a vector belongs to.  It places every
 vector of the table in its likeliest part, and sends each query to the likeliest parts until
-they hold a neighbour with the wanted probability; there all vectors are ranked exactly.
+they hold a neighbour with the wanted probability, and enough candidates; there all vectors are
+ranked exactly.
 
 Defined results: vectors that are null, zero, of another length than most, or hold a null or
 non-finite component take no part, like rows without id; ties go to the smaller id; a query has
@@ -155,24 +156,35 @@ def nearest(table: DataFrame, is_query: Column, count: int = 20, sample_rows: in
         router = train_router(known, near, balanced_parts(near, levels))
     shared = table.sparkSession.sparkContext.broadcast(router)  # bounded by its layers
 
+    @F.pandas_udf(T.IntegerType())
+    def likeliest(vectors: pd.Series) -> pd.Series:
+        if shared.value is None or not len(vectors):
+            return pd.Series(0, vectors.index)
+        return pd.Series(shared.value.probabilities(np.stack(vectors)).argmax(axis=1), vectors.index)
+
+    placed = saved(rows.withColumn("part", likeliest("vector")), "vector_parts")
+    found = placed.groupBy("part").agg(F.count("id").alias("n"), F.count_distinct("id").alias("ids")).collect()
+    sizes = {r["part"]: r["n"] for r in found}
+    held = np.zeros(1 << levels, np.int64)
+    for r in found:
+        held[r["part"]] = r["ids"]
+
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
     def parts(vectors: pd.Series) -> pd.Series:
-        """Parts in order of probability, as many as it takes to reach the coverage."""
+        """Parts in order of probability, until they reach the coverage and hold enough others."""
         if shared.value is None or not len(vectors):
             return pd.Series([[0]] * len(vectors), vectors.index)
         chance = shared.value.probabilities(np.stack(vectors))
-        order = np.argsort(-chance, axis=1)
+        order = np.argsort(-chance, axis=1, kind="stable")
         so_far = np.cumsum(np.take_along_axis(chance, order, 1), axis=1)
-        enough = (so_far < coverage).sum(axis=1) + 1
+        enough = ((so_far < coverage) | (np.cumsum(held[order], axis=1) <= count)).sum(axis=1) + 1
         return pd.Series([o[:n] for o, n in zip(order, enough)], vectors.index)
 
-    placed = saved(rows.withColumn("parts", parts("vector")), "vector_parts")
-    sizes = {r["part"]: r["count"] for r in placed.groupBy(F.col("parts")[0].alias("part")).count().collect()}
     blocks = F.create_map(*[F.lit(int(x)) for k, n in sizes.items() for x in (k, n // _BLOCK + 1)]) \
         if sizes else F.create_map(F.lit(0), F.lit(1))
-    index = placed.select("id", "vector", F.col("parts")[0].alias("part")) \
+    index = placed.select("id", "vector", "part") \
         .withColumn("block", F.pmod(F.xxhash64("id"), blocks[F.col("part")]))
-    queries = placed.where("asks").select("id", "vector", F.explode("parts").alias("part")) \
+    queries = placed.where("asks").select("id", "vector", F.explode(parts("vector")).alias("part")) \
         .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce(
             blocks[F.col("part")], F.lit(1)).cast("long") - 1)))
     found = queries.groupBy("part", "block").cogroup(index.groupBy("part", "block")).applyInArrow(

@@ -118,6 +118,13 @@ def test_nearest_vectors(spark):
     assert [r.vec_id for r in ties] == [0, 1, 3, 4]
 
 
+def test_small_parts_leave_no_query_short(spark):
+    vectors = np.random.default_rng(6).standard_normal((400, 16))
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = vector_search.nearest(table, F.col("vec_id") % 10 == 0, count=60, coverage=0.01)
+    assert {r["count"] for r in got.groupBy("query_id").count().collect()} == {60}
+
+
 def test_pipeline_keeps_clean_documents_once(spark, tmp_path):
     rows = [(k, t, "en" if t else None, "s", len(t or ""), "x") for k, t in documents()]
     rows.append((60, "my password=abcdefgh12 is here", None, "s", 30, "x"))  # made up for the test
