@@ -27,7 +27,6 @@ from buildrisk.llm.word_arrays import hash_spans, mix, spans
 
 UNKNOWN = "und"
 _START = "▁"  # stands before the first letter of a word, as in the vocabulary
-_LONGEST_PIECE = 6
 _LONGEST_WORD = 40  # longer runs of letters are scored in parts of this length
 _FLOOR = 1e-7
 _PART = 500_000  # characters scored at a time, and half as many as can be hashed
@@ -57,7 +56,7 @@ class Pieces:
     """Finds the rows of pieces by hash, in a few tables without collisions."""
 
     def __init__(self, pieces: list[str]):
-        self.size = len(pieces)
+        self.size, self.longest = len(pieces), max(map(len, pieces), default=1)
         keys = np.array([_extend(np.zeros(1, np.uint64), p)[0] for p in pieces], np.uint64)
         rows, self.tables = np.arange(len(pieces), dtype=np.int32), []
         while len(keys):
@@ -98,8 +97,7 @@ def read_vocabulary(model_file: str) -> list[str]:
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     pieces = {model.id_to_piece(i).lower() for i in range(model.get_piece_size())
               if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
-    return sorted(p for p in pieces if len(p) <= _LONGEST_PIECE
-                  and (p == _START or p.removeprefix(_START).isalpha()))
+    return sorted(p for p in pieces if p == _START or p.removeprefix(_START).isalpha())
 
 
 @dataclass
@@ -117,9 +115,9 @@ class LanguageModel:
         """Piece rows [word, end, length - 1] for words of one length, as code points."""
         words = np.pad(words.astype(np.uint64), ((0, 0), (1, 0)), constant_values=ord(_START))
         count, length = words.shape
-        out = np.full((count, length, _LONGEST_PIECE), self.pieces.size + 1, np.int32)
+        out = np.full((count, length, min(length, self.pieces.longest)), self.pieces.size + 1, np.int32)
         keys = np.zeros_like(words)
-        for size in range(1, min(length, _LONGEST_PIECE) + 1):
+        for size in range(1, min(length, self.pieces.longest) + 1):
             keys = _extend(keys[:, :length - size + 1], words[:, size - 1:])
             out[:, size - 1:, size - 1] = self.pieces.rows(keys, self.pieces.size + (size > 1))
         return out
@@ -130,7 +128,7 @@ class LanguageModel:
         total = np.zeros((length + 1, count, len(self.languages)))
         total[0] = 1
         for end in range(1, length + 1):
-            for size in range(1, min(end, _LONGEST_PIECE) + 1):
+            for size in range(1, min(end, self.pieces.longest) + 1):
                 total[end] += total[end - size] * self.probabilities[rows[:, end - 1, size - 1]]
         return total
 
@@ -140,7 +138,7 @@ class LanguageModel:
         after = np.zeros((length + 1, *last.shape))
         after[length] = last
         for end in range(length, 0, -1):
-            for size in range(1, min(end, _LONGEST_PIECE) + 1):
+            for size in range(1, min(end, self.pieces.longest) + 1):
                 piece = rows[:, end - 1, size - 1]
                 step = self.probabilities[piece] * after[end]
                 after[end - size] += step

@@ -122,6 +122,23 @@ def test_main_text_of_pages():
     assert html_text.main_text(None) == html_text.main_text("<nav>x</nav><p") == ""
 
 
+def test_word_probability_sums_all_segmentations():
+    vocabulary = language_id.read_vocabulary(PIECES)
+    chances = np.random.default_rng(7).random((len(vocabulary) + 2, 1))
+    chances[-1] = 0
+    model = language_id.LanguageModel(["en"], language_id.Pieces(vocabulary), chances)
+    known = dict(zip(vocabulary, chances[:, 0]))
+
+    def total(word: str) -> float:
+        return sum(known.get(word[:n], chances[-2, 0] if n == 1 else 0) * total(word[n:])
+                   for n in range(1, len(word) + 1)) if word else 1
+
+    for word in ["a", "government", "international", "日本"]:
+        letters = np.array([[ord(c) for c in word]])
+        assert model.forward(model.cuts(letters))[-1, 0, 0] == pytest.approx(total("▁" + word))
+    assert {"▁government", "▁international"} <= known.keys()
+
+
 def test_language_of_held_out_texts(spark):
     # Sentences made up for the test.
     rows = [("the cat and the dog are in the house with this man", "en"), ("der Hund und die Katze sind im Haus", "de"),
