@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from buildrisk.llm import decontamination, html_text, language_id, near_dedup, piece_encoding, quality, secret_scan, substring_dedup, vector_search
+from buildrisk.llm import collocations, decontamination, html_text, language_id, near_dedup, packing, piece_encoding, \
+    quality, secret_scan, substring_dedup, token_alignment, vector_search
 from buildrisk.llm.saved import saved
 from buildrisk.llm.token_counts import CountedText, token_counter
 from buildrisk.llm.tokenizers import tokenizer_file
@@ -123,3 +124,25 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return read(spark, data_dir, "documents").select("doc_id", count("text").alias("found")) \
         .select("doc_id", "found.*")
+
+
+def documents_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document."""
+    aligned = token_alignment.align(read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                    tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = saved(aligned.withColumn("groups_sha256", digest).withColumn(
+        "n_groups", F.col("n_links")).drop("groups"), "token_alignments")  # each group ends with one link
+    return token_alignment.with_counts(aligned, token_alignment.pair_counts(aligned)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.collocations(read(spark, data_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document, or piece of a long one, in training sequences of 2048 tokens."""
+    return packing.packed(read(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json")) \
+        .withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")

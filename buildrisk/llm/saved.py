@@ -8,13 +8,10 @@ from buildrisk.sources.workspace import run_dir
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to a new folder that all executors share, and read from there.
-
-    The folder lies under spark.checkpoint.dir or, where that is not set, in the warehouse.
+    """``df`` written to a new folder under spark.checkpoint.dir, which all executors share, and
+    read from there.  Where no such folder is set, this raises.
     """
     spark = df.sparkSession
-    if not spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir():
-        spark.conf.set("spark.checkpoint.dir", spark.conf.get("spark.sql.warehouse.dir"))
     path = run_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
