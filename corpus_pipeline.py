@@ -27,7 +27,8 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     model = language_id.train(docs, language_id.read_vocabulary(tokenizer_file("piece_bpe_32k.model")))
     if model is None:
         return docs.where(language_id.has_letter("text"))
-    found = docs.withColumn("__found", language_id.identify_udf(docs, model)("text")["lang"])
+    language = language_id.identify_udf(docs, model).asNondeterministic()  # else a filter runs it again
+    found = docs.withColumn("__found", language("text")["lang"])
     return found.where(F.col("__found") != language_id.UNKNOWN) \
         .withColumn("lang", F.coalesce("lang", "__found")).select(*docs.columns)
 
@@ -35,10 +36,11 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of every group of nearly equal ones."""
     groups = saved(near_dedup.near_duplicates(docs), "document_groups")
-    later = groups.where("doc_id <> group_id").select("doc_id", "text_hash").distinct()
-    repeated = groups.where("doc_id = group_id").groupBy("doc_id", "text_hash").count().where("count > 1")
-    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
-    keys = ["doc_id", "text_hash"]
+    groups = groups.withColumnRenamed("text_hash", "__text")
+    keys = ["doc_id", "__text"]
+    later = groups.where("doc_id <> group_id").select(*keys).distinct()
+    repeated = groups.where("doc_id = group_id").groupBy(*keys).count().where("count > 1")
+    hashed = docs.withColumn("__text", F.xxhash64("text"))
     once = hashed.join(later.union(repeated.select(*keys)), keys, "left_anti")
     return once.union(hashed.join(repeated.select(*keys), keys, "left_semi").dropDuplicates(keys)
                       .select(*once.columns)).select(*docs.columns)
