@@ -31,7 +31,7 @@ from buildrisk.llm.saved import saved
 from buildrisk.llm.word_arrays import mix, spans
 from buildrisk.llm.word_tokens import ended_texts
 
-_PART = 8_000_000  # bytes of text counted at a time
+_PART = 5_000_000  # bytes of text counted at a time
 _SHARES = 10_000  # a slice of a stripe holds about one in so many of all words
 _MERGED = 1_000_000  # counters merged in one group
 _SLOTS = 1 << 26  # bits of the filter for pairs

@@ -17,8 +17,10 @@ table gives an empty result.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, compress
 
 import numpy as np
 import pandas as pd
@@ -30,9 +32,16 @@ from tokenizers import Tokenizer
 
 from buildrisk.llm.saved import saved
 from buildrisk.llm.word_arrays import WHITE_SPACE, spans
-from buildrisk.llm.word_tokens import WordTokens, ended_texts, small_parts
+from buildrisk.llm.word_tokens import BYTE_LETTERS, WordTokens, ended_texts, small_parts, take_runs, tokenizer_words
 
 END = 0  # id after each document
+_latin = re.compile("[A-Za-zªµºÀ-ÖØ-öø-ÿ]+")
+_NONE, _LETTER, _DIGIT, _MARK, _ANY = range(5)
+_KINDS = np.full(256, _MARK, np.int8)
+_KINDS[WHITE_SPACE] = _NONE
+_KINDS[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = _LETTER
+_KINDS[ord("0"):ord("9") + 1] = _DIGIT
+_KINDS[[ord("'"), *range(28, 32), *range(128, 256)]] = _ANY
 _ROUNDS = 200
 
 
@@ -120,10 +129,50 @@ def plan(histogram: np.ndarray, patterns: bool = True) -> np.ndarray:
     return np.array(sorted(places), np.int64).reshape(-1, 5)
 
 
+def _lower_case_words(tokenizer: Tokenizer):
+    """Encodes words with a byte-level tokenizer that ignores case.
+
+    Words of Latin letters go to its model at once, which is quicker.
+    """
+    tokenize, encode_all = tokenizer.model.tokenize, tokenizer_words(tokenizer)
+    letters = {byte: letter for letter, byte in BYTE_LETTERS.items()}
+
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        latin = np.fromiter((_latin.fullmatch(w) is not None for w in words), bool, len(words))
+        found = [tokenize(w.lower().encode().decode("latin-1").translate(letters)) for w in compress(words, latin)]
+        others, counts = encode_all(list(compress(words, ~latin)))
+        ids = np.append(np.fromiter((t.id for t in chain.from_iterable(found)), np.int32), others)
+        counts = np.append(np.fromiter(map(len, found), np.int64, len(found)), counts)
+        place = np.empty(len(words), np.int64)
+        place[np.argsort(~latin, kind="stable")] = np.arange(len(words))
+        return take_runs(ids, (np.cumsum(counts) - counts)[place], counts[place]), counts[place]
+
+    return encode
+
+
 @lru_cache(maxsize=2)
-def _word_tokens(tokenizer_file: str) -> WordTokens:
+def _word_tokens(tokenizer_file: str) -> tuple[WordTokens, re.Pattern]:
+    """The tokenizer, and where its special tokens stand in a text."""
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    return WordTokens(lambda words: [e.ids for e in tokenizer.encode_batch(words, add_special_tokens=False)])
+    ignores_case = [t.id for t in tokenizer.model.tokenize("words")] == tokenizer.encode("WORDS", add_special_tokens=False).ids
+    special = sorted((t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+    return WordTokens((_lower_case_words if ignores_case else tokenizer_words)(tokenizer)), \
+        re.compile(b"|".join(map(re.escape, special)) or b"(?!)")
+
+
+def _word_spans(data: np.ndarray, special: re.Pattern) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of runs of letters, single digits and runs of other marks.
+
+    The tokenizer cuts there in any case.  An apostrophe may begin an ending such as 's, and what
+    letters outside ASCII are is for the tokenizer to say, so these are never cut from others.
+    """
+    kind = _KINDS[data]
+    starts, ends = spans(kind != _NONE)
+    inner = np.flatnonzero((kind[1:] != kind[:-1]) | (kind[1:] == _DIGIT)) + 1
+    inner = inner[(np.minimum(kind[inner], kind[inner - 1]) > _NONE) & (np.maximum(kind[inner], kind[inner - 1]) < _ANY)]
+    for found in special.finditer(data):
+        inner = inner[(inner <= found.start()) | (inner >= found.end())]
+    return np.sort(np.append(starts, inner)), np.sort(np.append(ends, inner))
 
 
 def _numbers(lengths: np.ndarray, seen: np.ndarray) -> np.ndarray:
@@ -143,10 +192,10 @@ def encoded_pieces(docs: DataFrame, tokenizer_file: str, size: int, key: str, te
     length that the same ``task`` wrote before.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, seen = _word_tokens(tokenizer_file), np.zeros(size + 1, np.int64)
+        (tokens, special), seen = _word_tokens(tokenizer_file), np.zeros(size + 1, np.int64)
         for part in small_parts(batches, "text"):
             data, offsets = ended_texts(part["text"])
-            starts, ends = spans(~WHITE_SPACE[data])
+            starts, ends = _word_spans(data, special)
             ids, counts = tokens.ids(data, starts, ends)
             row = np.searchsorted(offsets, starts, "right") - 1
             lengths = np.bincount(row, counts, part.num_rows).astype(np.int64)

@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -28,22 +29,13 @@ from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
 from buildrisk.llm.word_arrays import WHITE_SPACE
-from buildrisk.llm.word_tokens import WordTokens, ended_texts, small_parts, take_runs
+from buildrisk.llm.word_tokens import BYTE_LETTERS, Known, Runs, WordTokens, ended_texts, small_parts, take_runs, tokenizer_words
 
-_CACHED_WINDOWS = 300_000
-_CACHED_IDS = 10_000_000  # in the windows kept
 _BLANK = ord(" ")
 # White space, and the first bytes of letters outside ASCII that may be white space.
 _MAYBE_SPACE = WHITE_SPACE | np.isin(np.arange(256), [0x1C, 0x1D, 0x1E, 0x1F, 0xC2, 0xE1, 0xE2, 0xE3])
 
 
-def _byte_of_letter() -> dict[str, int]:
-    """Byte-level vocabularies write printable bytes as themselves, the others as letters from U+0100 on."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
-
-
 class Vocabulary:
     """The bytes of every token id."""
 
@@ -70,14 +62,12 @@ def byte_tokenizer(path: str) -> tuple[WordTokens, Vocabulary]:
     """A byte-level tokenizer whose tokens never reach over a blank before a letter."""
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    letters = _byte_of_letter()
     with open(path, encoding="utf-8") as file:
         ids = json.load(file)["model"]["vocab"]
     tokens = [b""] * (max(ids.values()) + 1)
     for token, k in ids.items():
-        tokens[k] = bytes(letters[c] for c in token) if all(c in letters for c in token) else b""
-    return WordTokens(lambda words: [e.ids for e in tokenizer.encode_batch(words, add_special_tokens=False)]), \
-        Vocabulary(tokens)
+        tokens[k] = bytes(BYTE_LETTERS[ord(c)] for c in token) if all(ord(c) in BYTE_LETTERS for c in token) else b""
+    return WordTokens(tokenizer_words(tokenizer)), Vocabulary(tokens)
 
 
 def piece_tokenizer(path: str) -> tuple[WordTokens, Vocabulary]:
@@ -91,57 +81,78 @@ def piece_tokenizer(path: str) -> tuple[WordTokens, Vocabulary]:
     model = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
     tokens = [bytes([int(p.piece[3:5], 16)]) if p.type == p.BYTE else p.piece.replace("▁", " ").encode()
               if p.type in (p.NORMAL, p.USER_DEFINED) else b"" for p in proto.pieces]
-    return WordTokens(lambda words: model.encode(words, num_threads=1)), Vocabulary(tokens)
+
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = model.encode(words, num_threads=1)
+        return np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64, len(ids))
+
+    return WordTokens(encode), Vocabulary(tokens)
+
+
+def groups_of(a: Vocabulary, b: Vocabulary, ids_a: np.ndarray, ids_b: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Tokens of both kinds of the same bytes, in groups that end where both end.
+
+    Gives which tokens of either kind are the last of their group, and for all tokens, in order of
+    group and then kind, the decimal id with the sign that follows it, as bytes and as sizes.
+    """
+    ends_a, ends_b = np.cumsum(a.sizes[ids_a]), np.cumsum(b.sizes[ids_b])
+    ends = np.zeros(ends_a[-1] + 1 if len(ends_a) else 1, np.int8)
+    ends[ends_a] += 1
+    ends[ends_b] += 1
+    last_a, last_b = ends[ends_a] == 2, ends[ends_b] == 2
+    to_a, to_b = np.flatnonzero(last_a) + 1, np.flatnonzero(last_b) + 1  # tokens up to the end of each group
+    place_a = np.arange(len(ids_a)) + np.append(0, to_b)[np.cumsum(last_a) - last_a]
+    place_b = np.arange(len(ids_b)) + to_a[np.cumsum(last_b) - last_b]
+    ids, signs = np.empty(len(ids_a) + len(ids_b), np.int64), np.empty(len(ids_a) + len(ids_b), np.uint8)
+    ids[place_a], ids[place_b] = ids_a, ids_b
+    signs[place_a], signs[place_b] = np.where(last_a, ord("|"), ord(",")), np.where(last_b, ord(";"), ord(","))
+    names = _decimals(max(len(a.sizes), len(b.sizes)))
+    text, sizes = names.take(ids), names.sizes[ids]
+    text[np.cumsum(sizes) - 1] = signs
+    return last_a, last_b, text, sizes
+
+
+@lru_cache(maxsize=1)
+def _decimals(count: int) -> Runs:
+    """Numbers below ``count`` as text with room for one more sign."""
+    names = [b"%d " % k for k in range(count)]
+    runs = Runs(np.uint8)
+    runs.add(np.frombuffer(b"".join(names), np.uint8), np.fromiter(map(len, names), np.int64, count))
+    return runs
+
+
+def _sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Sum of each run of ``values``."""
+    return np.diff(np.append(0, np.cumsum(values))[np.append(0, np.cumsum(counts))])
 
 
 class Windows:
-    """Alignments of windows, each made once."""
+    """Alignments of windows, each made once: the text of the groups, and the links as a << 32 | b."""
 
     def __init__(self, a: Vocabulary, b: Vocabulary):
         self.a, self.b = a, b
-        self.clear()
-
-    def clear(self) -> None:
-        self.known: dict[bytes, int] = {}
-        self.groups: list[str] = []
-        self.links: list[list[int]] = []
-        self.held = 0
-
-    def align(self, a: list[int], b: list[int]) -> tuple[str, list[int]]:
-        """The groups of a window, and the linked ids as a << 32 | b."""
-        groups, links, i, j = [], [], 0, 0
-        while i < len(a):
-            first, other = i, j
-            end_a, end_b = self.a.sizes[a[i]], self.b.sizes[b[j]]
-            while end_a != end_b:
-                if end_a < end_b:
-                    i += 1
-                    end_a += self.a.sizes[a[i]]
-                else:
-                    j += 1
-                    end_b += self.b.sizes[b[j]]
-            links.append(a[i] << 32 | b[j])
-            i, j = i + 1, j + 1
-            groups.append(",".join(map(str, a[first:i])) + "|" + ",".join(map(str, b[other:j])))
-        return ";".join(groups), links
+        self.known, self.groups, self.links = Known(), Runs(np.uint8), Runs(np.int64)
 
     def find(self, windows: pa.Array) -> np.ndarray:
-        """Place of each window in ``groups`` and ``links``; a window is the number of its ids of
-        the first tokenizer, then all ids, as 32-bit numbers.
+        """Place of each window in ``groups`` and ``links``.
+
+        A window is the number of its ids of the first tokenizer, then all ids, as 32-bit numbers.
         """
         coded = windows.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        if len(self.known) + len(distinct) > _CACHED_WINDOWS or self.held > _CACHED_IDS:
-            self.clear()
-        for window in distinct:
-            if window not in self.known:
-                count, *ids = np.frombuffer(window, np.int32).tolist()
-                groups, links = self.align(ids[:count], ids[count:])
-                self.known[window] = len(self.groups)
-                self.groups.append(groups)
-                self.links.append(links)
-                self.held += len(ids)
-        return np.array([self.known[w] for w in distinct], np.int64)[coded.indices.to_numpy()]
+        if self.known.full(coded.dictionary):
+            self.groups, self.links = Runs(np.uint8), Runs(np.int64)
+        number, new = self.known.find(coded.dictionary.to_pylist())
+        if new:
+            ids = np.frombuffer(b"".join(new), np.int32)
+            sizes = np.fromiter(map(len, new), np.int64, len(new)) // 4
+            starts = np.cumsum(sizes) - sizes
+            n_a = ids[starts].astype(np.int64)
+            n_b = sizes - 1 - n_a
+            ids_a, ids_b = take_runs(ids, starts + 1, n_a), take_runs(ids, starts + 1 + n_a, n_b)
+            last_a, last_b, text, sizes = groups_of(self.a, self.b, ids_a, ids_b)
+            self.groups.add(text, _sums(sizes, n_a + n_b))
+            self.links.add(ids_a[last_a].astype(np.int64) << 32 | ids_b[last_b], _sums(last_a, n_a))
+        return number[coded.indices.to_numpy()]
 
 
 @lru_cache(maxsize=1)
@@ -169,8 +180,8 @@ def _window_ids(a: np.ndarray, b: np.ndarray, first_a: np.ndarray, first_b: np.n
     return pa.Array.from_buffers(pa.large_binary(), len(first_a), [None, pa.py_buffer(at * 4), pa.py_buffer(out)])
 
 
-def _aligned(texts: pa.Array, byte_file: str, piece_file: str) -> tuple[list, ...]:
-    """Of each text the number of tokens of both kinds, the groups and the links."""
+def _aligned(texts: pa.Array, byte_file: str, piece_file: str) -> tuple:
+    """Of each text the number of tokens of both kinds and the groups; all links, and how many each text has."""
     (bytes_, a), (pieces, b), windows = _tokenizers(byte_file, piece_file)
     data, offsets = ended_texts(texts)
     data = np.concatenate([[_BLANK], data[:-1]]).astype(np.uint8) if len(data) else data
@@ -191,11 +202,12 @@ def _aligned(texts: pa.Array, byte_file: str, piece_file: str) -> tuple[list, ..
     anchors[texts_at[:-1][good]] = 2
     anchors = np.flatnonzero(anchors == 2)
     found = windows.find(_window_ids(ids_a, ids_b, np.searchsorted(starts_a, anchors), np.searchsorted(starts_b, anchors)))
-    cuts = np.searchsorted(anchors, texts_at).tolist()
-    found = found.tolist()
-    groups = [";".join(map(windows.groups.__getitem__, found[s:e])) for s, e in zip(cuts, cuts[1:])]
-    links = [np.array([x for w in found[s:e] for x in windows.links[w]], np.int64) for s, e in zip(cuts, cuts[1:])]
-    return n_a, n_b, groups, links
+    count = np.diff(np.searchsorted(anchors, texts_at))  # windows of each text
+    groups, sizes = windows.groups.take(found), _sums(windows.groups.sizes[found], count)
+    groups = np.delete(groups, np.cumsum(sizes)[good] - 1)  # the last sign of each text
+    at = np.append(0, np.cumsum(sizes - good))
+    groups = pa.Array.from_buffers(pa.large_string(), len(good), [None, pa.py_buffer(at), pa.py_buffer(groups)])
+    return n_a, n_b, groups, windows.links.take(found), _sums(windows.links.sizes[found], count)
 
 
 def align(docs: DataFrame, byte_file: str, piece_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -206,13 +218,14 @@ def align(docs: DataFrame, byte_file: str, piece_file: str, key: str = "doc_id",
     """
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in small_parts(rows, "text"):
-            n_a, n_b, groups, links = _aligned(part["text"], byte_file, piece_file)
-            counted = [np.unique(x, return_counts=True) for x in links]
+            n_a, n_b, groups, links, n_links = _aligned(part["text"], byte_file, piece_file)
+            counted = [np.unique(x, return_counts=True) for x in np.split(links, np.cumsum(n_links)[:-1])]
+            at = pa.array(np.cumsum([0, *(len(p) for p, _ in counted)]), pa.int32())
+            pairs, times = map(np.concatenate, zip(*counted))
             yield pa.RecordBatch.from_arrays(
-                [part["key"], pa.array(n_a), pa.array(n_b), pa.array(groups, pa.string()),
-                 pa.array(list(map(len, links)), pa.int64()),
-                 pa.array([p for p, _ in counted], pa.list_(pa.int64())),
-                 pa.array([n.astype(np.int32) for _, n in counted], pa.list_(pa.int32()))],
+                [part["key"], pa.array(n_a), pa.array(n_b), groups.cast(pa.string()), pa.array(n_links),
+                 pa.ListArray.from_arrays(at, pa.array(pairs)),
+                 pa.ListArray.from_arrays(at, pa.array(times, pa.int32()))],
                 names=["key", "n_a", "n_b", "groups", "n_links", "pairs", "times"])
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))

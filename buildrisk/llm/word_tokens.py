@@ -11,11 +11,18 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from tokenizers import Tokenizer
 
 from buildrisk.llm.word_arrays import utf8
 
-_PART = 4_000_000  # bytes of text handled at a time
-_CACHED_BYTES = 64_000_000  # of words and their ids
+_PART = 3_000_000  # bytes of text handled at a time
+_CACHED_BYTES = 12_000_000  # of different words; their ids and places take about ten times as much
+_WORDS = 10_000  # encoded at a time
+
+# Byte-level vocabularies write printable bytes as themselves, the others as letters from U+0100 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_LETTERS = {b: b for b in _PRINTABLE} | {
+    256 + k: b for k, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 
 def small_parts(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
@@ -40,13 +47,63 @@ def take_runs(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.n
     return values[np.repeat(starts - before, sizes) + np.arange(sizes.sum())]
 
 
+class Runs:
+    """Many short arrays, kept in one."""
+
+    def __init__(self, dtype: type):
+        self.values, self.starts, self.sizes = np.zeros(0, dtype), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def add(self, values: np.ndarray, sizes: np.ndarray) -> None:
+        self.starts = np.append(self.starts, len(self.values) + np.cumsum(sizes) - sizes)
+        self.sizes = np.append(self.sizes, sizes)
+        self.values = np.append(self.values, values)
+
+    def take(self, at: np.ndarray) -> np.ndarray:
+        return take_runs(self.values, self.starts[at], self.sizes[at])
+
+
+class Known:
+    """Gives a number to each key it meets, and forgets all once they take too much room."""
+
+    def __init__(self):
+        self.numbers: dict = {}
+        self.held = 0
+
+    def full(self, keys: pa.Array) -> bool:
+        """Whether ``keys`` are too many to keep besides the others, which are then forgotten."""
+        self.held += keys.nbytes
+        if self.held > _CACHED_BYTES:
+            self.numbers, self.held = {}, keys.nbytes
+            return True
+        return False
+
+    def find(self, keys: list) -> tuple[np.ndarray, list]:
+        """Number of each of the different ``keys``, and those that are new, in order."""
+        new = [k for k in keys if k not in self.numbers]
+        self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
+        return np.fromiter(map(self.numbers.__getitem__, keys), np.int64, len(keys)), new
+
+
+def tokenizer_words(tokenizer: Tokenizer) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
+    """Encodes words with a tokenizer of the tokenizers library."""
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        for start in range(0, len(words), _WORDS):
+            some = words[start:start + _WORDS]
+            found = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(found.ids, np.int32))
+            counts.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(some)))
+        return np.concatenate(ids), np.concatenate(counts)
+
+    return encode
+
+
 class WordTokens:
-    """Encodes words with ``encode``, which takes a list of strings and gives a list of id lists."""
+    """Encodes words with ``encode``, which gives the ids of all words and how many each has."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         self.encode = encode
-        self.known: dict[str, bytes] = {}
-        self.held = 0
+        self.words, self.tokens = Known(), Runs(np.int32)
 
     def ids(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the words between ``starts`` and ``ends`` of UTF-8 ``data``, and how many each has.
@@ -57,20 +114,9 @@ class WordTokens:
         at = np.append(0, np.cumsum(sizes))
         words = pa.Array.from_buffers(pa.large_string(), len(starts), [
             None, pa.py_buffer(at), pa.py_buffer(take_runs(data, starts, sizes))]).dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        new = [w for w in distinct if w not in self.known]
-        found = dict(zip(new, (np.array(ids, np.int32).tobytes() for ids in self.encode(new)))) if new else {}
-        ids = [self.known[w] if w in self.known else found[w] for w in distinct]
-        self._keep(found)
-        counts = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        flat = np.frombuffer(b"".join(ids), np.int32)
-        word = words.indices.to_numpy()
-        return take_runs(flat, (np.cumsum(counts) - counts)[word], counts[word]), counts[word]
-
-    def _keep(self, found: dict[str, bytes]) -> None:
-        size = sum(len(w) + len(ids) + 150 for w, ids in found.items())
-        if self.held + size > _CACHED_BYTES:
-            self.known, self.held = {}, 0
-        if size <= _CACHED_BYTES:
-            self.known.update(found)
-            self.held += size
+        if self.words.full(words.dictionary):
+            self.tokens = Runs(np.int32)
+        number, new = self.words.find(words.dictionary.to_pylist())
+        self.tokens.add(*self.encode(new))
+        number = number[words.indices.to_numpy()]
+        return self.tokens.take(number), self.tokens.sizes[number]

@@ -11,9 +11,11 @@ from tokenizers import Tokenizer
 
 from buildrisk.llm import collocations, packing, queries, token_alignment
 from buildrisk.llm.tokenizers import tokenizer_file
+from buildrisk.llm.word_tokens import BYTE_LETTERS
 
 ODD = [None, "", " ", "  two  blanks ", "one", "a\n\n b \r\n\tc", "▁x ▁", "<s> <|endoftext|> </s>", "日本語 テスト　です",
-       "x  y   z \u0085", "É ﬁ ½ 🙂🙂 İ", "it's WE'LL 's", "x" * 3000, "Long text, it goes on. " * 900]
+       "x  y   z \u0085", "É ﬁ ½ 🙂🙂 İ", "it's WE'LL 's 'S.'t ''s", "H\u0331 h\u0331 E\u0301e\u0301x ΟΣ ß1ª2", "12a3.4'5 a-'b'-c”,“ x\x1cy",
+       "<|ENDOFTEXT|>a<|endoftext|>b <|startoftext|", "x" * 3000, "Long text, it goes on. " * 900]
 
 
 @pytest.fixture
@@ -69,12 +71,12 @@ def test_scores_are_exact_beyond_64_bits(spark):
     assert row.select(collocations._score("a", "l", "r")).first()[0] == expected
 
 
-def groups_by_hand(text, byte_tokenizer, pieces, letters):
+def groups_by_hand(text, byte_tokenizer, pieces):
     """Lists of tokens between common ends, from the definition."""
     names = {k: t for t, k in byte_tokenizer.get_vocab().items()}
     a = byte_tokenizer.encode(" " + text, add_special_tokens=False).ids
     b = pieces.encode(text)
-    bytes_a = [bytes(letters[c] for c in names[k]) for k in a]
+    bytes_a = [bytes(BYTE_LETTERS[ord(c)] for c in names[k]) for k in a]
     bytes_b = [bytes([int(pieces.id_to_piece(k)[3:5], 16)]) if pieces.is_byte(k)
                else pieces.id_to_piece(k).replace("▁", " ").encode() for k in b]
     if {b"".join(bytes_a), b"".join(bytes_b)} != {(" " + text).encode()}:
@@ -91,9 +93,9 @@ def test_aligned_tokens_equal_their_definition(spark, odd_documents):
     files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
     byte_tokenizer = Tokenizer.from_file(files[0])
     byte_tokenizer.encode_special_tokens = True
-    pieces, letters = sentencepiece.SentencePieceProcessor(model_file=files[1]), token_alignment._byte_of_letter()
+    pieces = sentencepiece.SentencePieceProcessor(model_file=files[1])
     docs = spark.read.parquet(f"{odd_documents}/documents.parquet").select("doc_id", "text").collect()
-    found = [groups_by_hand(r.text, byte_tokenizer, pieces, letters) if r.text else ([], [], []) for r in docs]
+    found = [groups_by_hand(r.text, byte_tokenizer, pieces) if r.text else ([], [], []) for r in docs]
     counts = Counter((a[-1], b[-1]) for _, _, groups in found for a, b in groups)
     most = Counter()
     for (_, b), n in counts.items():
