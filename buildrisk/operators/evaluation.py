@@ -411,3 +411,34 @@ def calibration_slope(pred: DataFrame, min_rows: int = 20, iterations: int = 25)
             for c in CLASSES]
     return spark.createDataFrame(rows, "class int, rows bigint, slope double, intercept double, "
                                        "converged boolean")
+
+
+def pairwise_auc(pred: DataFrame) -> DataFrame:
+    """(measure, rows, auc): how well the probabilities tell each two classes apart.
+
+    ``0_1`` and so on use only rows of these two classes and take the mean of the AUC of both
+    probabilities; ``ovo_macro`` is the mean of the pairs.  ``ovr_weighted`` sets each class against
+    all others and weights it by its rows.  Without rows of a class that it needs, an AUC is null.
+    """
+    pairs = [(a, b) for a in CLASSES for b in CLASSES if a < b]
+    cases = [(f"{a}_{b}", c, F.col("actual").isin(a, b)) for a, b in pairs for c in (a, b)] + \
+        [("ovr_weighted", c, F.lit(True)) for c in CLASSES]
+    long = pred.select(F.inline(F.array(*[F.struct(
+        F.lit(name).alias("measure"), F.lit(c).alias("cls"), F.col(f"p{c}").alias("score"),
+        (F.col("actual") == c).cast("int").alias("positive"), used.alias("used")) for name, c, used in cases]))).where("used")
+    auc = binary_auc(long, ["measure", "cls"], "score", "positive")
+    cell = {(r.measure, r.cls): r for r in auc.collect()}  # nine rows
+    total = pred.count()
+
+    def of(name: str, c: int):
+        return cell[name, c].auc if (name, c) in cell else None
+
+    def mean(values: list, weights: list) -> float | None:
+        return None if None in values else sum(v * w for v, w in zip(values, weights)) / sum(weights)
+
+    rows = [(f"{a}_{b}", cell[f"{a}_{b}", a].points if (f"{a}_{b}", a) in cell else 0,
+             mean([of(f"{a}_{b}", a), of(f"{a}_{b}", b)], [1, 1])) for a, b in pairs]
+    rows.append(("ovo_macro", total, mean([r[2] for r in rows], [1] * len(rows))))
+    rows.append(("ovr_weighted", total, mean([of("ovr_weighted", c) for c in CLASSES], [
+        cell["ovr_weighted", c].positives if total else 1 for c in CLASSES])))
+    return pred.sparkSession.createDataFrame(rows, "measure string, rows bigint, auc double")

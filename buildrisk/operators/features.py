@@ -199,3 +199,12 @@ def dense_setup_features(tables: dict[str, DataFrame]) -> DataFrame:
         out = out.join(tables[name], KEY, "left")
     feats = numeric_feature_columns(out)
     return out.select(*KEY, "planned_start", *[F.col(c).cast("double").alias(c) for c in feats])
+
+
+def unlinked_as_zero(dense: DataFrame) -> DataFrame:
+    """Dense features with a linked budget of 0, and its share of the planned value, where no item has a link."""
+    none = F.col("any_link") == 0
+    share = F.when(F.col("signed_value") != 0, F.lit(0.0))
+    return dense.withColumns({
+        "linked_budget_value": F.when(none, F.lit(0.0)).otherwise(F.col("linked_budget_value")),
+        "budget_to_planned": F.when(none, share).otherwise(F.col("budget_to_planned"))})

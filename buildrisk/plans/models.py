@@ -62,10 +62,13 @@ class ModelingRun:
         return sorted(r.word for r in self._vocab.where(F.col("family") == "project")
                       .select("word").collect())
 
+    @property
+    def dense(self) -> DataFrame:
+        return FE.dense_setup_features(self.feature_tables)
+
     @cached_property
     def matrix(self) -> tuple[DataFrame, list[str]]:
-        dense = FE.dense_setup_features(self.feature_tables)
-        return M.feature_matrix(dense, self.keyword_counts, self.words)
+        return M.feature_matrix(self.dense, self.keyword_counts, self.words)
 
     @property
     def features(self) -> list[str]:
@@ -349,3 +352,8 @@ def prediction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
            .select(F.lit("unlabelled_tenant").alias("kind"), "tenant",
                    F.lit(None).cast("long").alias("project_id")))
     return missing.unionByName(surplus).unionByName(unl)
+
+
+def pairwise_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which delay classes the model confuses on the holdout."""
+    return EV.pairwise_auc(ModelingRun(spark, data_dir).holdout_predictions)
