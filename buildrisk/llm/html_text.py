@@ -41,6 +41,8 @@ _BOILERPLATE_NAMES = re.compile(
     r"side-?bar|widget|related|recommend\w*|share|sharing|social|comments?|disqus|replies|respond|cookies?|"
     r"consent|notice|alert|popup|modal|newsletter|subscribe|login|search|pagination|pager|copyright|legal)"
     r"([-_ ]|$)", re.I)
+_PART_OF_NAME = -3.0
+_LEAVES_DRAWING = {"p", "div", "ul", "ol", "table", "h1", "h2", "h3", "h4", "h5", "h6"}  # end an open drawing
 _NEXT, _SIBLING = 0.3, 0.7  # smoothness between neighbours, and between blocks of one element
 
 
@@ -61,13 +63,29 @@ class Block:
                 + 0.5 * (self.text[-1] in ".!?:;\"'”»…") + 1.0 * self.heading)
 
 
+def _name_cost(names: str, tag: str, before: float) -> float:
+    """What the names of an element that sound like boilerplate add to its surroundings.
+
+    Inside an article a name counts in full only if it is one word and no other name speaks for
+    content: ``share`` does, but neither ``notice-period`` nor ``text share``.
+    """
+    if before <= 0:
+        return -12.0
+    if tag == "header":
+        return -1.0
+    own = names.split()
+    whole = any(_BOILERPLATE_NAMES.fullmatch(n) for n in own)
+    return -12.0 if whole and not any(_CONTENT_NAMES.fullmatch(n) for n in own) else _PART_OF_NAME
+
+
 class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, float, int]] = [("", 0.0, 0)]  # tag, surroundings, number
         self.blocks: list[Block] = []
         self.parts: list[str] = []
-        self.linked = self.links = self.hidden = self.numbers = 0
+        self.linked = self.links = self.numbers = 0
+        self.hidden: list[tuple[str, int]] = []  # open elements without text, and how many lie around each
         self.depths: dict[str, int] = {}
 
     def _end_block(self) -> None:
@@ -84,16 +102,16 @@ class _Blocks(HTMLParser):
             if tag in ("br", "hr", "img", "input"):
                 self.parts.append(" ")
             return
-        if tag in _HIDDEN:
-            self.hidden += 1
-        elif tag == "a":
+        if tag == "a":
             self.links += 1
+        elif tag in _LEAVES_DRAWING:
+            self.hidden = [h for h in self.hidden if h[0] != "svg"]
         if tag in _INLINE:
             return
         if tag == "body":
-            self.hidden = 0  # whatever the head has left open
+            self.hidden = []  # whatever the head has left open
         self._end_block()
-        if tag != "p" and self.open[-1][0] == "p":
+        if tag != "p" and tag not in _HIDDEN and self.open[-1][0] == "p":
             self._close("p")
         for other in _CLOSES.get(tag, ()):
             if self.open[-1][0] == other:
@@ -105,9 +123,11 @@ class _Blocks(HTMLParser):
             own = -1.0  # the headline of an article
         if tag not in ("body", "html", "article", "main") and names:
             if _BOILERPLATE_NAMES.search(names):
-                own = min(own, -12.0 if before <= 0 or tag != "header" else -1.0)
+                own = min(own, _name_cost(names, tag, before))
             elif _CONTENT_NAMES.search(names):
                 own = max(own, 3.0) if own >= 0 else own
+        if tag in _HIDDEN:
+            self.hidden.append((tag, len(self.open)))
         self.numbers += 1
         inside = before + own if own < 0 or before < -2 else max(before, own)
         self.open.append((tag, inside, self.numbers))
@@ -119,11 +139,14 @@ class _Blocks(HTMLParser):
                 name = self.open.pop()[0]
                 self.depths[name] -= 1
                 if name == tag:
-                    return
+                    break
+            while self.hidden and self.hidden[-1][1] > len(self.open):  # their own end tags are missing
+                self.hidden.pop()
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _HIDDEN:
-            self.hidden = max(0, self.hidden - 1)
+            own = [k for k, h in enumerate(self.hidden) if h[0] == tag]
+            del self.hidden[own[-1] if own else len(self.hidden):]
         elif tag == "a":
             self.links = max(0, self.links - 1)
         if tag not in _INLINE and tag not in _VOID:

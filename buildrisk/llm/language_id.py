@@ -232,12 +232,12 @@ def train(labelled: DataFrame, vocabulary: list[str], sample_rows: int = 300,
 
 
 def _batches(texts: pd.Series) -> Iterator[tuple[list[int], list[str]]]:
-    """Rows and whole texts, or parts of very long ones, of about _PART characters together."""
+    """Rows and whole lower-cased texts, or parts of very long ones, of about _PART characters together."""
     rows: list[int] = []
     parts: list[str] = []
     size = 0
     for row, text in enumerate(texts):
-        start = 0
+        start, text = 0, text and text.lower()  # some letters become two
         while text and start < len(text):
             end = start + _PART
             end = (text.rfind(" ", start, end) + 1 or end) if end < len(text) else len(text)

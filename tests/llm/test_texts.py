@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 import sentencepiece
@@ -180,3 +181,16 @@ def test_quality_separates_held_out_texts(spark):
     assert len(got) == 162 and all(0 <= r.score <= 1 for r in got)
 
 
+def test_pages_with_missing_end_tags_and_telling_names():
+    prose = "The river rose again on Monday, and the town had to wait for help until late in the evening."
+    for page in (f"<p>{prose}<button>go</p><p>{prose}</p>", f"<p>{prose}</p><svg><path><p>{prose}</p>",
+                 f"<div class='notice-period'><p>{prose}</p></div><p class='text share'>{prose}</p><div class=share>Share this</div>"):
+        assert html_text.main_text(f"<body><nav>Home</nav><article>{page}</article>") == f"{prose}\n{prose}"
+    assert html_text.main_text(f"<article><button>x<div>Click here</div></button><p>{prose}</p></article>") == prose
+
+
+def test_letters_that_grow_in_lower_case():
+    """Made-up texts of half a million characters, the second of capitals that become two characters."""
+    texts = pd.Series(["a" * 499_998, "İ" * 500_000])
+    for _, parts in language_id._batches(texts):
+        assert sum(len(p.lower()) + 1 for p in parts) <= 1 << 20
