@@ -232,18 +232,28 @@ FOREST_DEFAULTS = dict(numTrees=100, maxDepth=8, minInstancesPerNode=1,
                        seed=HOLDOUT_SEED, maxBins=64)
 
 
+def forest_classifier(params: dict | None = None) -> RandomForestClassifier:
+    """An untrained forest for rows with _features, _label and _weight."""
+    return RandomForestClassifier(featuresCol="_features", labelCol="_label", weightCol="_weight",
+                                  probabilityCol="_prob", rawPredictionCol="_raw", predictionCol="_pred",
+                                  **dict(FOREST_DEFAULTS, **(params or {})))
+
+
+def forest_rows(rows: DataFrame, train: DataFrame, features: Sequence[str], label_col: str) -> DataFrame:
+    """``rows`` (features already imputed) with _features, _label and the weight their class has in ``train``."""
+    assembler = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="keep")
+    return assembler.transform(rows).withColumn("_weight", class_weights(train, label_col)) \
+        .withColumn("_label", F.col(label_col).cast("double"))
+
+
 def fit_forest_classifier(dev: DataFrame, features: Sequence[str], label_col: str,
                           params: dict | None = None) -> PipelineModel:
     """Class-weighted random forest on development rows (features already imputed)."""
-    p = dict(FOREST_DEFAULTS, **(params or {}))
     train = dev.withColumn("_weight", class_weights(dev, label_col)) \
         .withColumn("_label", F.col(label_col).cast("double"))
     assembler = VectorAssembler(inputCols=list(features), outputCol="_features",
                                 handleInvalid="keep")
-    forest = RandomForestClassifier(featuresCol="_features", labelCol="_label",
-                                    weightCol="_weight", probabilityCol="_prob",
-                                    rawPredictionCol="_raw", predictionCol="_pred", **p)
-    return Pipeline(stages=[assembler, forest]).fit(train)
+    return Pipeline(stages=[assembler, forest_classifier(params)]).fit(train)
 
 
 def argmax_class(p0: Column, p1: Column, p2: Column) -> Column:
