@@ -178,8 +178,10 @@ def qualify_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def median_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training medians of accepted features and how many missing values they fill."""
+    """Training medians of accepted features and how many missing values they fill (no feature: no rows)."""
     run = ModelingRun(spark, data_dir)
+    if not run.accepted:
+        return spark.createDataFrame([], "feature string, median double, filled bigint")
     med = M.training_medians(run.dev, run.accepted)
     filled = (M.long_features(run.rows, run.accepted).groupBy("feature")
               .agg(F.count_if(F.col("value").isNull()).alias("filled")))
