@@ -8,9 +8,10 @@ probability Jaccard similarity.
 
 Texts that agree in a band of registers are in one bucket.  In each bucket all texts are first
 compared with one of them, so thousands of copies cost one comparison each.  Where that leaves
-several groups in a bucket, all pairs of texts of different groups are tried: first by the number
-of registers in which their signatures agree, then, where that is high enough for similar texts,
-exactly.
+several groups in a bucket, each text is compared with the one of another group that its signature
+agrees with most, which joins nearly all texts that belong together.  Then all pairs of texts that
+still have different groups are tried: first by the number of registers in which longer signatures
+agree, then, where that is high enough for similar texts, exactly.
 
 Defined results: a text without words is in no group but its own, like a document without id;
 texts of fewer than five words are one shingle; equal texts are one group; an empty table gives
@@ -35,6 +36,7 @@ from buildrisk.llm.word_arrays import Words, mix
 
 SHINGLE = 5
 BANDS, ROWS = 42, 6  # of texts with similarity 0.8, three pairs in a million share no band
+FINE = 4 * BANDS * ROWS  # registers that decide which pairs of large groups are compared exactly
 _BLOCK = 1_000  # texts of a bucket that are tried with as many others in one go
 _TASK_ROWS = 2_000
 
@@ -102,6 +104,16 @@ def band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["id", "node", "bands", "sketch"])
 
 
+def fine_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(node, text) to (node, sketch) with a byte of each of ``FINE`` registers."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, 500):
+            part = batch.slice(start, 500)
+            found = signatures(*shingles(part["text"]), part.num_rows, FINE).astype(np.uint8)
+            yield pa.RecordBatch.from_arrays([part["node"], pa.array([x.tobytes() for x in found], pa.binary())],
+                                             names=["node", "sketch"])
+
+
 def least_agreement(threshold: float, registers: int = BANDS * ROWS) -> int:
     """Number of registers in which fewer than one in a million pairs so similar fail to agree."""
     count, below = 0, (1 - threshold) ** registers
@@ -117,45 +129,50 @@ def _unpacked(sketches: pa.Array | pd.Series) -> np.ndarray:
     return np.pad(rows, ((0, 0), (0, -rows.shape[1] % 8)))
 
 
-def _agreement(one: np.ndarray, two: np.ndarray) -> np.ndarray:
-    """In how many registers each row of ``one`` agrees with ``two``, at most 255."""
-    filling = -(BANDS * ROWS) % 8
+def _agreement(one: np.ndarray, two: np.ndarray, registers: int) -> np.ndarray:
+    """In how many of the registers, at most 2,040, each row of ``one`` agrees with ``two``."""
     sums = (one == two).view(np.uint64).sum(axis=1)  # eight sums side by side
-    return sums.view(np.uint8).reshape(-1, 8).sum(axis=1, dtype=np.int64) - filling
+    return sums.view(np.uint8).reshape(-1, 8).sum(axis=1, dtype=np.int64) - -registers % 8
 
 
 @F.pandas_udf(T.LongType())
 def agreement(one: pd.Series, two: pd.Series) -> pd.Series:
     """In how many registers the sketches of each row agree."""
-    return pd.Series(_agreement(_unpacked(one), _unpacked(two)) if len(one) else [], dtype="int64")
+    return pd.Series(_agreement(_unpacked(one), _unpacked(two), BANDS * ROWS) if len(one) else [], dtype="int64")
 
 
-def alike(table: pa.Table, least: int, first: bool) -> pa.Table:
+def alike(table: pa.Table, registers: int, least: int, nearest: bool) -> pa.Table:
     """Pairs of texts of one place, but of different roots, that agree in ``least`` registers.
 
-    A place holds one block of a bucket, or two that are tried with each other.  With ``first``,
-    each text is paired only with the first one that it is like.
+    A place holds one block of a bucket, or two that are tried with each other.  With ``nearest``,
+    each text is paired only with the one that it agrees with most.
     """
     table = table.sort_by([("place", "ascending"), ("block", "ascending"), ("node", "ascending")])
     place, block, node, root = (table[c].to_numpy() for c in ("place", "block", "node", "root"))
     sketches = _unpacked(table["sketch"].to_pylist())
     starts = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
-    found = [np.zeros((2, 0), np.int64)]
+    found = [np.zeros((3, 0), np.int64)]
+    most, other = np.full(len(node), least - 1), np.zeros(len(node), np.int64)
     for start, end in zip(starts, np.append(starts[1:], len(place))):
         second = start + np.searchsorted(block[start:end], block[start], "right")
-        free = np.ones(end - start, bool)
         for row in range(start, second):
             low = second if second < end else row + 1
-            hit = (root[low:end] != root[row]) & free[low - start:]
-            hit[hit] = _agreement(sketches[low:end][hit], sketches[row]) >= least
-            if first:
-                free[low - start:] &= ~hit
-            others = low + np.flatnonzero(hit)
-            found.append(np.stack([np.full(len(others), row), others]))
-    a, b = np.concatenate(found, axis=1)
-    swap = node[a] > node[b]
-    a, b = np.where(swap, b, a), np.where(swap, a, b)
-    return pa.table({"a": node[a], "b": node[b], "root_a": root[a], "root_b": root[b]})
+            others = low + np.flatnonzero(root[low:end] != root[row])
+            agreed = _agreement(sketches[others], sketches[row], registers)
+            if not nearest:
+                others, agreed = others[agreed >= least], agreed[agreed >= least]
+                found.append(np.stack([np.full(len(others), row), others, agreed]))
+            elif len(others):
+                better = agreed > most[others]
+                most[others[better]], other[others[better]] = agreed[better], row
+                best = agreed.argmax()
+                if agreed[best] > most[row]:
+                    most[row], other[row] = agreed[best], others[best]
+    if nearest:
+        rows = np.flatnonzero(most >= least)
+        found.append(np.stack([rows, other[rows], most[rows]]))
+    a, b, agreed = np.concatenate(found, axis=1)
+    return pa.table({"a": node[a], "b": node[b], "root_a": root[a], "root_b": root[b], "agreed": agreed})
 
 
 def probability_jaccard(a: np.ndarray, b: np.ndarray) -> float:
@@ -205,7 +222,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id"
     signed = saved(rows.mapInArrow(band_keys, "id long, node long, bands array<long>, sketch binary"), "signatures")
     usable = signed.where("id is not null and bands is not null")
     texts = usable.groupBy("node").agg(F.min_by("bands", "id").alias("bands"))
-    banded = texts.select("node", F.posexplode("bands").alias("band", "key"))
+    # Shuffled once for both the sizes of the buckets and their members.
+    banded = texts.select("node", F.posexplode("bands").alias("band", "key")).repartition("band", "key")
     shared = banded.groupBy("band", "key").agg(F.min("node").alias("hub"), F.count("node").alias("n")) \
         .where("n > 1").drop("n")
     members = saved(banded.join(shared, ["band", "key"]), "band_members")
@@ -224,8 +242,11 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id"
         return saved(pairs.join(two, "b").join(one, "a")
                      .where(similarity("text_a", "text_b") >= threshold).select(*pairs.columns), "links")
 
-    def left(roots: DataFrame, first: bool) -> DataFrame:
-        """Pairs that may be similar among the texts of a bucket that have different roots."""
+    def left(roots: DataFrame, nearest: bool) -> DataFrame:
+        """Pairs that may be similar among the texts of a bucket that have different roots.
+
+        With ``nearest``, one pair for each text, with the text that it agrees with most.
+        """
         placed = members.join(roots, "node", "left") \
             .select("band", "key", "node", F.coalesce("root", "node").alias("root"))
         mixed = placed.groupBy("band", "key").agg(
@@ -239,9 +260,22 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id"
                       .select(F.xxhash64("band", "key", F.least("block", "other"), F.greatest("block", "other"))
                               .alias("place"), "block", "node", "root"), "tried_texts")
         tasks = tried.count() // _TASK_ROWS + 1
-        return saved(tried.join(sketches, "node").groupBy(F.pmod("place", F.lit(tasks))).applyInArrow(
-            lambda table: alike(table, least, first), "a long, b long, root_a long, root_b long").distinct(),
-            "candidates")
+        known, registers = sketches, BANDS * ROWS
+        if not nearest:
+            wanted = saved(tried.select("node").distinct().join(nodes, "node"), "fine_nodes")
+            texts_left = rows.join(wanted, ["id", "node"]).dropDuplicates(["node"]).select("node", "text")
+            known, registers = texts_left.mapInArrow(fine_sketches, "node long, sketch binary"), FINE
+        enough = least_agreement(threshold, registers)
+        found = tried.join(known, "node").groupBy(F.pmod("place", F.lit(tasks))).applyInArrow(
+            lambda table: alike(table, registers, enough, nearest), "a long, b long, root_a long, root_b long, agreed long")
+        if nearest:
+            found = found.groupBy("a").agg(F.max(F.struct("agreed", "b", "root_a", "root_b")).alias("best")) \
+                .select("a", "best.*")
+        ends = [F.struct(F.col(side).alias("node"), F.col(f"root_{side}").alias("root")) for side in "ab"]
+        pair = found.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+        return saved(pair.select(F.col("low.node").alias("a"), F.col("high.node").alias("b"),
+                                 F.col("low.root").alias("root_a"), F.col("high.root").alias("root_b"))
+                     .distinct(), "candidates")
 
     pairs = members.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     one = sketches.select(F.col("node").alias("a"), F.col("sketch").alias("one"))
@@ -249,8 +283,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id"
     links = linked(saved(pairs.join(two, "b").join(one, "a").where(agreement("one", "two") >= least)
                          .select("a", "b"), "candidates"))
     roots = saved(components(links), "group_roots")
-    for first in (True, False):  # large groups grow together before every pair that is left is tried
-        links = linked(left(roots, first))
+    for nearest in (True, True, False):  # large groups grow together before every pair that is left is tried
+        links = linked(left(roots, nearest))
         if not links.isEmpty():
             roots = regrouped(roots, links.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
     member = F.col("bands").isNotNull() & F.col("id").isNotNull()
