@@ -292,3 +292,27 @@ def ratio_distribution_fits(values: DataFrame, min_points: int = 50) -> list[tup
         rows.sort(key=lambda r: (r[5], r[1]))
         out += [tuple(r + [i + 1]) for i, r in enumerate(rows)]
     return out
+
+
+def best_fit_quantiles(values: DataFrame, min_points: int = 50) -> DataFrame:
+    """Quantiles of each group's positive values (``group_name``, ``x``) and of the law that fits them best.
+
+    Groups with at most ``min_points`` values, or with equal ones only, are left out.
+    """
+    spark = values.sparkSession
+    ensure_checkpoint_dir(spark)
+    positive = values.where(F.col("x") > 0).checkpoint(eager=True)
+    varied = positive.groupBy("group_name").agg(F.min("x").alias("low"), F.max("x").alias("high")).where("low < high")
+    chosen = positive.join(varied.select("group_name"), "group_name", "left_semi")
+    best = {r[0]: r for r in ratio_distribution_fits(chosen, min_points) if r[-1] == 1}
+    names = [f"q{i}" for i in range(len(QUANTILE_PROBS))]
+    rows = []
+    for r in S.linear_quantiles(chosen, ["group_name"], "x", QUANTILE_PROBS, names).collect():  # one row per group
+        if r.group_name in best:
+            _, law, count, params = best[r.group_name][:4]
+            for p, name in zip(QUANTILE_PROBS, names):
+                fitted = _ppf(law, p, params, r.q0 / 10, r[names[-1]] * 10)
+                rows.append((r.group_name, p, "burr_xii" if law == "burr12" else law, count, r[name], fitted,
+                             fitted / r[name]))
+    return spark.createDataFrame(rows, "group_name string, probability double, distribution string, positives bigint, "
+                                       "empirical double, fitted double, fitted_to_empirical double")

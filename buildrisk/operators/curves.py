@@ -29,10 +29,10 @@ def clip(c: Column | str, lo: float, hi: float) -> Column:
 
 
 def curve_xy(curve: DataFrame) -> DataFrame:
-    """Points with non-null y as (key, train_split, x, y, item_modeled_days); y is raw."""
+    """Points with non-null y as (key, train_split, x, y, item_modeled_days, cluster_count); y is raw."""
     return curve.where(F.col("cumulative_burn_pct").isNotNull()).select(
         *POINT_KEY, "train_split", F.col("elapsed_pct").alias("x"),
-        F.col("cumulative_burn_pct").alias("y"), "item_modeled_days")
+        F.col("cumulative_burn_pct").alias("y"), "item_modeled_days", "cluster_count")
 
 
 def elapsed_bin(x: Column | str, bins: int) -> Column:

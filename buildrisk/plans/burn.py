@@ -287,3 +287,10 @@ def burn_mixture_fit(spark: SparkSession, data_dir: str, min_points: int = 50) -
     return w.join(f, ["regime", "component"], "left").select(
         "regime", "component", "weight", "distribution", "points", "params", "log_likelihood",
         "aic", "aic_rank", "ks", "log_quantile_rmse")
+
+
+def mixture_quantile_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per gap regime, quantiles of the positive payment ratios beside those of the best-fitting law."""
+    exposure = B.interval_exposure(_baselines(spark, data_dir))
+    return BM.best_fit_quantiles(exposure.select(B.gap_regime(exposure).alias("group_name"), F.col("ratio").alias("x"))) \
+        .withColumnRenamed("group_name", "regime")

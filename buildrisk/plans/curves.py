@@ -11,9 +11,10 @@ from __future__ import annotations
 import re
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buildrisk.functions.columns import le_band
 from buildrisk.functions.special import beta_cdf
 from buildrisk.operators import curve_fits as CF
 from buildrisk.operators import curves as CV
@@ -64,11 +65,26 @@ def isotonic_curve(spark: SparkSession, data_dir: str) -> DataFrame:
         "knot int, x double, fitted_y double, weight bigint")
 
 
-def beta_curve_fit(spark: SparkSession, data_dir: str, min_points: int = 40) -> DataFrame:
+def count_band(clusters: str) -> Column:
+    """Band of an item by its number of payment clusters."""
+    return le_band(clusters, (3, 6, 12))
+
+
+def beta_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Beta CDF curves fitted globally and per item-duration band, small bands falling back."""
-    train = _train(points(spark, data_dir)).select(
-        CV.clip("x", 1e-9, 1 - 1e-9).alias("x"), CV.clip("y", 0.0, 1.0).alias("y"),
-        CV.duration_band("item_modeled_days").alias("band"))
+    return banded_beta_fits(points(spark, data_dir), CV.duration_band("item_modeled_days"))
+
+
+def cluster_band_beta_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Beta CDF curves fitted globally and per band of payment clusters, small bands falling back."""
+    return banded_beta_fits(points(spark, data_dir), count_band("cluster_count"))
+
+
+def banded_beta_fits(pts: DataFrame, band: Column, min_points: int = 40) -> DataFrame:
+    """A Beta CDF curve for all training points and one for each band with ``min_points`` of them."""
+    spark = pts.sparkSession
+    train = _train(pts).select(CV.clip("x", 1e-9, 1 - 1e-9).alias("x"), CV.clip("y", 0.0, 1.0).alias("y"),
+                               band.alias("band"))
     grouped = train.select(F.lit("global").alias("group_name"), "x", "y").unionByName(
         train.select(F.col("band").alias("group_name"), "x", "y"))
     stats = C.materialize(CF.collapse_points(grouped))
@@ -210,6 +226,59 @@ def proxy_signal_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.col("positives").cast("long"), "auc")
 
 
+SWEEP_THRESHOLDS = (0.05, 0.1, 0.15, 0.2, 0.25, 0.3, 0.4)
+
+
+def _beta_prediction(fits: DataFrame, band: Column | None = None) -> Column:
+    """The curve of each point's band, or the global one without a band or a fit for it."""
+    known = {r.group_name: (r.alpha, r.beta) for r in fits.collect()}  # a handful of bands
+    params = [F.lit(v) for v in known["global"]]
+    for name, values in known.items() if band is not None else ():
+        params = [F.when(band == name, F.lit(v)).otherwise(p) for v, p in zip(values, params)]
+    return beta_cdf(CV.clip("x", 1e-9, 1 - 1e-9), *params)
+
+
+def proxy_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each curve model's residual finds fast and slow points, at fixed thresholds."""
+    pts = points(spark, data_dir)
+    train, test = _train(pts), pts.where(F.col("train_split") == "test")
+    if train.isEmpty():
+        return threshold_counts(spark.createDataFrame([], "model string, residual double, label string"))
+    duration, clusters = CV.duration_band("item_modeled_days"), count_band("cluster_count")
+    by_duration = C.materialize(banded_beta_fits(pts, duration))
+    curves = {"linear": F.col("x"), "empirical": CV.piecewise_linear(_empirical(pts), "x"),
+              "beta_global": _beta_prediction(by_duration), "beta_duration": _beta_prediction(by_duration, duration),
+              "beta_clusters": _beta_prediction(banded_beta_fits(pts, clusters), clusters)}
+    y = CV.clip("y", 0.0, 1.0)
+    expected = CV.clip(CV.polynomial_expr(_chosen(_polynomial_fits(pts)), "x"), 0.0, 1.0)
+    scored = test.withColumn("polynomial", y - expected).select(
+        proxy_label("polynomial").alias("label"), *[(y - CV.clip(c, 0.0, 1.0)).alias(m) for m, c in curves.items()])
+    return threshold_counts(scored.select("label", F.inline(F.array(*[
+        F.struct(F.lit(m).alias("model"), F.col(m).alias("residual")) for m in curves]))))
+
+
+def threshold_counts(scored: DataFrame) -> DataFrame:
+    """Confusion counts and rates per model, signal and threshold, from (model, residual, label)."""
+    cells = [(signal, t, (F.col("residual") if signal == "fast" else -F.col("residual")) >= t)
+             for signal in ("fast", "slow") for t in SWEEP_THRESHOLDS]
+    sums = scored.groupBy("model").agg(
+        F.count(F.lit(1)).alias("n"), *[F.count_if(F.col("label") == s).alias(s) for s in ("fast", "slow")],
+        *[F.count_if(flag).alias(f"flagged{k}") for k, (_, _, flag) in enumerate(cells)],
+        *[F.count_if(flag & (F.col("label") == s)).alias(f"tp{k}") for k, (s, _, flag) in enumerate(cells)])
+    rows = sums.select("model", "n", F.inline(F.array(*[
+        F.struct(F.lit(s).alias("signal"), F.lit(t).alias("threshold"), F.col(f"flagged{k}").alias("flagged"),
+                 F.col(f"tp{k}").alias("tp"), F.col(s).alias("positives")) for k, (s, t, _) in enumerate(cells)])))
+    rows = rows.withColumn("fp", F.col("flagged") - F.col("tp")).withColumn("fn", F.col("positives") - F.col("tp")) \
+        .withColumn("tn", F.col("n") - F.col("positives") - F.col("fp"))
+
+    def rate(part: str, whole: Column) -> Column:
+        return F.when(whole > 0, F.col(part) / whole).otherwise(0.0)
+
+    return rows.select("model", "signal", "threshold", "flagged", "tp", "fp", "fn", "tn",
+                       rate("tp", F.col("flagged")).alias("precision"), rate("tp", F.col("positives")).alias("recall"),
+                       rate("fp", F.col("fp") + F.col("tn")).alias("fpr"))
+
+
 def per_series_curve_fit(spark: SparkSession, data_dir: str, min_points: int = 4,
                          max_points: int = 80) -> DataFrame:
     """Per item with 4 to 80 points: running-maximum curve, Beta CDF fit, MSE and MAE.

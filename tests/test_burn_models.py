@@ -65,3 +65,12 @@ def test_bucket_edges(spark):
     df = spark.createDataFrame([(0.05,), (0.051,), (0.95,), (1.0,)], "v double")
     got = [r.b for r in df.select(BM.bucket("v", BM.SEQ_CUTS).alias("b")).collect()]
     assert got == [0, 1, 10, 11]
+
+
+def test_quantiles_of_the_best_law(spark):
+    rng = np.random.default_rng(1)
+    rows = [("varied", float(v)) for v in rng.lognormal(0.5, 0.8, 4000)] + [("equal", 2.0)] * 60 + [("few", 1.0), ("few", 3.0)]
+    got = BM.best_fit_quantiles(spark.createDataFrame(rows, "group_name string, x double")).orderBy("probability").collect()
+    assert len(got) == 9 and {(r.group_name, r.positives) for r in got} == {("varied", 4000)}
+    assert got[4].empirical == pytest.approx(np.median([v for g, v in rows if g == "varied"]))
+    assert all(0.85 < r.fitted_to_empirical < 1.15 for r in got)

@@ -108,3 +108,32 @@ def test_tenant_export_rows_add_up(spark, sf001):
     assert sum(v for k, v in rows.items() if k != "all") == rows["all"]
     assert all(k == jobs.slug(k) for k in rows)
     assert jobs.slug("  Acme -- Öst Works_ ") == "acme_st_works"
+
+
+def test_threshold_counts_of_four_points(spark):
+    rows = [("m", 0.3, "fast"), ("m", 0.12, "normal"), ("m", 0.02, "fast"), ("m", -0.5, "slow")]
+    got = {(r.signal, r.threshold): r for r in
+           jobs.threshold_counts(spark.createDataFrame(rows, "model string, residual double, label string")).collect()}
+    assert len(got) == 14
+    assert got["fast", 0.1][3:] == (2, 1, 1, 1, 1, 0.5, 0.5, 0.5)
+    assert got["slow", 0.4][3:] == (1, 1, 0, 0, 3, 1.0, 1.0, 0.0)
+    assert got["fast", 0.4][3:] == (0, 0, 0, 2, 2, 0.0, 0.0, 0.0)
+
+
+def test_threshold_sweep_counts_the_same_points_for_every_model(spark, sf001, pts):
+    rows = jobs.proxy_threshold_sweep(spark, sf001).collect()
+    tested = pts.where("train_split = 'test'")
+    linear = tested.where(F.least(F.greatest("y", F.lit(0.0)), F.lit(1.0)) - F.col("x") >= 0.25).count()
+    assert len(rows) == 5 * 2 * 7 and {r.tp + r.fp + r.fn + r.tn for r in rows} == {tested.count()}
+    assert len({(r.signal, r.tp + r.fn) for r in rows}) == 2
+    assert [r.flagged for r in rows if (r.model, r.signal, r.threshold) == ("linear", "fast", 0.25)] == [linear]
+
+
+def test_bands_with_few_points_take_the_global_curve(spark):
+    x = np.linspace(0.01, 0.99, 60)
+    rows = [("train", float(v), float(v * v), 20) for v in x] + [("train", 0.5, 0.25, 2), ("test", 0.5, 0.9, 2)]
+    fits = {r.group_name: r for r in jobs.banded_beta_fits(
+        spark.createDataFrame(rows, "train_split string, x double, y double, n int"), jobs.count_band("n")).collect()}
+    assert {k: (r.points, r.fallback) for k, r in fits.items()} == {
+        "global": (61, False), "gt_12": (60, False), "le_3": (1, True)}
+    assert (fits["le_3"].alpha, fits["le_3"].beta) == pytest.approx((2, 1), rel=1e-3)
