@@ -94,3 +94,11 @@ def test_ntile_matches_spark(spark):
         b = [r.b for r in df.select(F.ntile(10).over(Window.orderBy("id")).alias("b"))
              .orderBy("id").collect()]
         assert a == b
+
+
+def test_calibration_slope_of_probabilities_that_are_too_extreme(spark):
+    # A class is right half as strongly as its log-odds say: slope 1/2, intercept 0.
+    rows = [(int(i < ones), 1 - p, p, 0.0) for p, ones in ((0.9, 150), (0.1, 50)) for i in range(200)]
+    got = {r["class"]: r for r in EV.calibration_slope(
+        spark.createDataFrame(rows, "actual int, p0 double, p1 double, p2 double")).collect()}
+    assert (got[1].slope, got[1].intercept, got[1].rows) == pytest.approx((0.5, 0.0, 400), abs=1e-6) and got[1].converged
