@@ -4,7 +4,8 @@ A burn series is one pay item (tenant, item_id).  Burn rows sum the payment
 facts of a series to one row per posting time, so even the hottest item is
 reduced by map-side partial aggregation to at most one row per posting time
 before any per-series window runs.  All later windows partition by series
-and order by time; the series-level aggregates reuse that partitioning.
+and order by time; the series-level aggregates reuse that partitioning.  A
+series of more than ``SERIES_ROWS`` rows is ordered in slices instead.
 
 Gaps and spans are fractional days unless said otherwise.  The modelled
 duration of a series adds 30 days once for its final pay period.
@@ -12,6 +13,7 @@ duration of a series adds 30 days once for its final pay period.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,6 +27,7 @@ from buildrisk.functions.stats import (global_linear_quantiles, linear_quantiles
 SERIES = ["tenant", "item_id"]
 PERIOD_DAYS = 30
 CLUSTER_GAP_DAYS = 3.0
+SERIES_ROWS = 1_000_000  # of a series that one task orders
 
 
 def _series_window(order: str = "posting_date") -> Window:
@@ -70,12 +73,11 @@ def burn_baselines(burn: DataFrame) -> DataFrame:
                     "delta_group_pct")
 
 
-def interval_exposure(baselines: DataFrame) -> DataFrame:
+def interval_exposure(baselines: DataFrame, most_rows: int = SERIES_ROWS) -> DataFrame:
     """Per burn row: position in the series, gap since the previous payment, and the
     burn the monthly rate predicts over that gap."""
-    e = series_positions(baselines.select(*SERIES, "posting_date").distinct()) \
-        .join(baselines, [*SERIES, "posting_date"]) \
-        .withColumn("_n", F.col("pay_groups"))
+    long = baselines.where(F.col("pay_groups") > most_rows).select(*SERIES).distinct()
+    e = by_length(baselines, long, ordered_positions, sliced_positions).withColumn("_n", F.col("pay_groups"))
     span = fractional_days("last_posting", "first_posting")
     e = (e.withColumn("seq_fraction", F.when(F.col("_n") > 1, (F.col("seq") - 1)
                                              / (F.col("_n") - 1)).otherwise(0.0))
@@ -126,35 +128,52 @@ def gap_regime_summary(exposure: DataFrame) -> DataFrame:
         safe_div("_b100", "_nn").alias("below_minus_100_share"))
 
 
-def series_positions(times: DataFrame) -> DataFrame:
-    """Per distinct (series, posting_date): 1-based ``seq`` and the previous posting
-    time ``_prev``, from sliced cumulative counts so a hot series is spread over tasks."""
-    t = times.withColumn("_one", F.lit(1)).withColumn("_t", epoch_micros("posting_date"))
+def by_length(rows: DataFrame, long: DataFrame, ordered: Callable[[DataFrame], DataFrame],
+              sliced: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``sliced`` for the ``long`` series, which one task cannot order, and ``ordered`` for the others."""
+    names = long.collect()  # at most one series for every SERIES_ROWS rows
+    if not names:
+        return ordered(rows)
+    names = F.broadcast(rows.sparkSession.createDataFrame(names, rows.select(*SERIES).schema))
+    return ordered(rows.join(names, SERIES, "left_anti")).unionByName(sliced(rows.join(names, SERIES, "left_semi")))
+
+
+def ordered_positions(rows: DataFrame) -> DataFrame:
+    """Add the 1-based ``seq`` of each row's posting time in its series and the previous posting time ``_prev``."""
+    w = Window.partitionBy(*SERIES).orderBy("_t")
+    return rows.withColumn("_t", epoch_micros("posting_date")).withColumn("seq", F.dense_rank().over(w)) \
+        .withColumn("_prev", F.max("posting_date").over(w.rangeBetween(Window.unboundedPreceding, -1))).drop("_t")
+
+
+def sliced_positions(rows: DataFrame) -> DataFrame:
+    """``ordered_positions`` from sliced cumulative counts, so a long series is spread over tasks."""
+    key = [*SERIES, "posting_date"]
+    t = rows.select(*key).distinct().withColumn("_one", F.lit(1)).withColumn("_t", epoch_micros("posting_date"))
     seq = ordered_cumulative(t, SERIES, "posting_date", "_one") \
-        .select(*SERIES, "posting_date", "_t", (F.col("cum_before") + 1).alias("seq"))
-    prev = ordered_cumulative(t, SERIES, "posting_date", "_t", how="max") \
-        .select(*SERIES, "posting_date", F.col("cum_before").alias("_prev_t"))
-    back = F.timestamp_add("MICROSECOND", F.col("_prev_t"),
-                           F.lit(datetime(1970, 1, 1)).cast("timestamp_ntz"))
-    return seq.join(prev, [*SERIES, "posting_date"]).select(
-        *SERIES, "posting_date", "seq", back.alias("_prev"))
+        .select(*key, (F.col("cum_before") + 1).cast("int").alias("seq"))
+    back = F.timestamp_add("MICROSECOND", F.col("cum_before"), F.lit(datetime(1970, 1, 1)).cast("timestamp_ntz"))
+    prev = ordered_cumulative(t, SERIES, "posting_date", "_t", how="max").select(*key, back.alias("_prev"))
+    return rows.join(seq, key).join(prev, key).select(*rows.columns, "seq", "_prev")
 
 
-def posting_clusters(burn: DataFrame, gap_days: float = CLUSTER_GAP_DAYS) -> DataFrame:
+def posting_clusters(burn: DataFrame, gap_days: float = CLUSTER_GAP_DAYS, most_rows: int = SERIES_ROWS) -> DataFrame:
     """Sessionise each series: a row more than ``gap_days`` after the previous one
-    starts a new cluster (a gap of exactly ``gap_days`` joins).  The previous time and
-    the running count of cluster starts come from sliced cumulative aggregates, so one
-    series holding a tenth of all rows never sits in a single task."""
-    pos = series_positions(burn.select(*SERIES, "posting_date"))
-    starts = burn.join(pos, [*SERIES, "posting_date"]).withColumn(
-        "_new", F.when(F.col("_prev").isNull()
-                       | (fractional_days("posting_date", "_prev") > gap_days), 1).otherwise(0))
-    run = ordered_cumulative(starts.select(*SERIES, "posting_date", "_new"), SERIES,
-                             "posting_date", "_new") \
-        .select(*SERIES, "posting_date", (F.col("cum_before") + F.col("_new"))
-                .cast("int").alias("cluster_seq"))
-    seq = starts.join(run, [*SERIES, "posting_date"])
-    return (seq.groupBy("tenant", "item_id", "cluster_seq")
+    starts a new cluster (a gap of exactly ``gap_days`` joins).  Series of more than
+    ``most_rows`` rows are cut into slices, so that none sits in a single task."""
+    new = F.when(F.col("_prev").isNull() | (fractional_days("posting_date", "_prev") > gap_days), 1).otherwise(0)
+
+    def ordered(burn: DataFrame) -> DataFrame:
+        w = Window.partitionBy(*SERIES).orderBy("seq").rangeBetween(Window.unboundedPreceding, 0)
+        return ordered_positions(burn).withColumn("cluster_seq", F.sum(new).over(w).cast("int"))
+
+    def sliced(burn: DataFrame) -> DataFrame:
+        starts = sliced_positions(burn).withColumn("_new", new)
+        run = ordered_cumulative(starts.select(*SERIES, "posting_date", "_new"), SERIES, "posting_date", "_new") \
+            .select(*SERIES, "posting_date", (F.col("cum_before") + F.col("_new")).cast("int").alias("cluster_seq"))
+        return starts.drop("_new").join(run, [*SERIES, "posting_date"]).select(*burn.columns, "seq", "_prev", "cluster_seq")
+
+    long = burn.groupBy(*SERIES).count().where(F.col("count") > most_rows).select(*SERIES)
+    return (by_length(burn, long, ordered, sliced).groupBy("tenant", "item_id", "cluster_seq")
             .agg(F.min("posting_date").alias("cluster_start"),
                  F.max("posting_date").alias("cluster_end"),
                  F.sum("this_burn").alias("cluster_burn"),

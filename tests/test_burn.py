@@ -47,6 +47,22 @@ def test_example_clusters_curve_trailing(example_burn):
     assert [r.trailing_30 for r in trail] == [60.0, 100.0]
 
 
+def test_long_series_are_cut_into_slices_with_the_same_result(spark):
+    burn = spark.range(3000).select(
+        F.lit("T").alias("tenant"), (F.col("id") % 11 % 3).alias("item_id"),
+        F.timestamp_add("HOUR", F.pmod(F.col("id") * 7919, F.lit(100_003)), F.lit("2021-03-01").cast("timestamp_ntz"))
+        .alias("posting_date"), F.lit(1.0).alias("this_burn"))
+    base = B.burn_baselines(burn)
+    for job, rows in ((B.posting_clusters, burn), (B.interval_exposure, base)):
+        whole, cut, some = (sorted(job(rows, most_rows=n).collect()) for n in (10_000, 100, 900))
+        assert whole == cut == some
+
+
+def test_one_exchange_orders_the_series(spark, example_burn):
+    plan = B.posting_clusters(example_burn)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "Join" not in plan
+
+
 def test_cluster_totals_are_conserved(spark, sf001):
     burn = jobs._burn(spark, sf001)
     a = burn.groupBy("tenant", "item_id").agg(F.sum("this_burn").alias("a"))
