@@ -2,10 +2,11 @@
 
 A fit minimises the mean squared error of a curve f(x; theta) against points
 (x, y).  Points are first collapsed per (group, x) into (count, sum y, sum y^2),
-which keeps the loss exact: sum(f^2 cnt - 2 f sy + syy).  Each round then
-evaluates a grid of candidate parameters on every partition with numpy
-(``mapInPandas``), Spark sums the per-candidate losses, and the driver only sees
-one loss per (group, candidate) to centre a narrower grid on the best one.
+which keeps the loss exact: sum(f^2 cnt - 2 f sy + syy).  A grid search over
+the points' sums in narrow cells of x, one task per group, comes close to the
+best parameters.  A few Newton steps then end at it: each evaluates the exact
+loss at a handful of parameters on every partition with numpy
+(``mapInPandas``), and the driver only sees one loss per (group, candidate).
 Parameters may live on a log scale and inside a box.
 """
 
@@ -89,34 +90,69 @@ def _grid(centre: np.ndarray, half: np.ndarray, lo: np.ndarray, hi: np.ndarray,
     return np.stack([m.ravel() for m in mesh], axis=1)
 
 
-def _losses_fn(fam: Family, cands: dict[str, np.ndarray], group: str, kind: str):
+def _loss(fam: Family, part: pd.DataFrame, u: np.ndarray, kind: str) -> np.ndarray:
+    """The loss of each candidate over rows (x, cnt) with, for 'sse', sy and syy."""
+    params, total = _to_params(fam, u), np.zeros(len(u))
+    columns = ("x", "cnt", "sy", "syy") if kind == "sse" else ("x", "cnt")
+    values = [part[c].to_numpy(float) for c in columns]
+    for lo in range(0, len(part), 2048):
+        x, cnt, *sums = (v[lo:lo + 2048] for v in values)
+        f = fam.model(x, params)
+        f = np.where(np.isfinite(f), f, np.nan)
+        if kind == "sse":
+            sy, syy = sums
+            total += (f * f * cnt[:, None] - 2 * f * sy[:, None] + syy[:, None]).sum(axis=0)
+        else:
+            total -= (f * cnt[:, None]).sum(axis=0)
+    return total
+
+
+def _losses_fn(fams: dict[str, Family], cands: dict[str, np.ndarray], group: str, kind: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc: dict[str, np.ndarray] = {}
         for b in batches:
             for g, part in b.groupby(group):
-                if g not in cands:
-                    continue
-                params = _to_params(fam, cands[g])
-                x = part["x"].to_numpy(float)
-                cnt = part["cnt"].to_numpy(float)
-                if kind == "sse":
-                    sy = part["sy"].to_numpy(float)
-                    syy = part["syy"].to_numpy(float)
-                for lo in range(0, len(x), 2048):
-                    sl = slice(lo, lo + 2048)
-                    f = fam.model(x[sl], params)
-                    f = np.where(np.isfinite(f), f, np.nan)
-                    if kind == "sse":
-                        loss = (f * f * cnt[sl, None] - 2 * f * sy[sl, None]
-                                + syy[sl, None]).sum(axis=0)
-                    else:
-                        loss = -(f * cnt[sl, None]).sum(axis=0)
-                    acc[g] = acc.get(g, 0.0) + loss
+                if g in cands:
+                    acc[g] = acc.get(g, 0.0) + _loss(fams[g], part, cands[g], kind)
         for g, loss in acc.items():
             yield pd.DataFrame({group: g, "cand": np.arange(len(loss)), "sse": loss})
     return run
 
 
+CELLS = {"sse": 1 / 1024, "nll": 1 / 64}  # widths: of x, and of log x
+
+
+def _cells(stats: DataFrame, group: str, kind: str) -> DataFrame:
+    """The statistics summed over narrow cells of x, each at the mean x of its points."""
+    at = F.col("x") if kind == "sse" else F.log("x")
+    mean = F.sum(at * F.col("cnt")) / F.sum("cnt")
+    sums = [F.sum(c).alias(c) for c in (("cnt", "sy", "syy") if kind == "sse" else ("cnt",))]
+    return stats.groupBy(group, F.floor(at / CELLS[kind]).alias("_cell")).agg(
+        (mean if kind == "sse" else F.exp(mean)).alias("x"), *sums).drop("_cell")
+
+
+def _stencil(u: np.ndarray, h: float) -> np.ndarray:
+    """``u``, a step of ``h`` up and down each axis, and one along each two axes."""
+    axes = np.eye(len(u)) * h
+    pairs = [axes[i] + axes[j] for i in range(len(u)) for j in range(i)]
+    return u + np.array([0 * u, *axes, *-axes, *pairs])
+
+
+def _newton(losses: np.ndarray, k: int, h: float) -> np.ndarray:
+    """The way from the centre of a stencil to the minimum of the parabola through its losses."""
+    if not np.isfinite(losses).all():
+        return np.zeros(k)
+    up, down, pairs = losses[1:k + 1], losses[k + 1:2 * k + 1], iter(losses[2 * k + 1:])
+    slope = (up - down) / (2 * h)
+    bend = np.diag(up + down - 2 * losses[0]) / h ** 2
+    for i in range(k):
+        for j in range(i):
+            bend[i, j] = bend[j, i] = (next(pairs) - up[i] - up[j] + losses[0]) / h ** 2
+    if np.linalg.eigvalsh(bend)[0] <= 0:
+        return np.zeros(k)
+    return np.clip(-np.linalg.solve(bend, slope), -10 * h, 10 * h)
+
+
 def fit_family(stats: DataFrame, fam: Family, group: str = "group_name",
                rounds: int = 9, steps: int = 13, groups: Sequence[str] | None = None,
                kind: str = "sse", families: dict[str, Family] | None = None
@@ -126,63 +162,71 @@ def fit_family(stats: DataFrame, fam: Family, group: str = "group_name",
     ``kind`` 'sse' minimises squared error over ``collapse_points`` statistics
     (x, cnt, sy, syy); 'nll' minimises the negative log-likelihood where the
     model returns log densities and ``stats`` holds (x, cnt).  ``families`` may
-    give a group its own box (data-dependent scales).  ``stats`` should be saved
-    by the caller because every round re-reads it.
+    give a group its own box (data-dependent scales).  ``rounds`` and ``steps``
+    are those of the grid search that comes before the exact steps.  ``stats``
+    should be saved by the caller because every step re-reads it.
     """
     counts = {r[0]: int(r[1]) for r in stats.groupBy(group).agg(F.sum("cnt")).collect()}
-    names = list(groups) if groups is not None else sorted(counts)
+    names = [g for g in (groups if groups is not None else sorted(counts)) if counts.get(g)]
+    if not names:
+        return {}
     fams = {g: (families or {}).get(g, fam) for g in names}
-    lo = {g: _to_internal(f, np.array(f.lower, float)) for g, f in fams.items()}
-    hi = {g: _to_internal(f, np.array(f.upper, float)) for g, f in fams.items()}
-    centre = {g: (lo[g] + hi[g]) / 2 for g in names if counts.get(g)}
-    half = {g: (hi[g] - lo[g]) / 2 for g in centre}
-    best: dict[str, tuple[np.ndarray, float]] = {}
-    schema = f"{group} string, cand long, sse double"
-    for _ in range(rounds):
-        cands = {g: _grid(centre[g], half[g], lo[g], hi[g], fams[g].bounded, steps)
-                 for g in centre}
-        res = (stats.mapInPandas(_losses_fn(fam, cands, group, kind), schema)
-               .groupBy(group, "cand").agg(F.sum("sse").alias("sse")))
-        # One row per (group, candidate): a parameter-sized result.
-        for r in res.collect():
-            g, sse = r[group], r.sse
-            if sse is None or not np.isfinite(sse):
-                continue
-            u = cands[g][int(r.cand)]
-            if g not in best or sse < best[g][1]:
-                best[g] = (u, sse)
-        for g in centre:
-            if g not in best:
-                continue
-            u = best[g][0]
-            at_edge = (np.abs(u - (centre[g] - half[g])) < 1e-12) | \
-                (np.abs(u - (centre[g] + half[g])) < 1e-12)
-            shrink = np.where(at_edge & (not fams[g].bounded), 1.0, 0.3)
-            centre[g] = u
-            half[g] = half[g] * shrink
-    out = {}
-    for g, (u, sse) in best.items():
-        out[g] = (_to_params(fams[g], u), sse / counts[g], counts[g])
-    return out
 
+    def near(cells: pd.DataFrame) -> pd.DataFrame:
+        g = cells[group].iloc[0]
+        u, loss = _search(lambda c: _loss(fams[g], cells, c, kind), fams[g], rounds, steps)
+        return pd.DataFrame({group: [g], "u": [u.tolist()], "loss": [loss]})
 
-def fit_local(x: np.ndarray, y: np.ndarray, fam: Family, rounds: int = 9,
-              steps: int = 13) -> tuple[np.ndarray, float]:
-    """The same grid refinement on in-memory points (for small, bounded groups)."""
+    # One row per group, as are all results that follow.
+    start = _cells(stats.where(F.col(group).isin(names)), group, kind).groupBy(group) \
+        .applyInPandas(near, f"{group} string, u array<double>, loss double").collect()
+    centre = {r[group]: np.array(r.u) for r in start if np.isfinite(r.loss)}
+    best: dict[str, tuple[np.ndarray, float]] = {}
+    for h in (0.02, 0.01, 0.005, 0.0):
+        cands = {g: _stencil(u, h) if h else u[None, :] for g, u in centre.items()}
+        for g, c in cands.items():
+            if fams[g].bounded:
+                lo, hi = (_to_internal(fams[g], np.array(v, float)) for v in (fams[g].lower, fams[g].upper))
+                cands[g] = np.clip(c, lo, hi)
+        losses = {g: np.full(len(c), np.nan) for g, c in cands.items()}
+        res = stats.mapInPandas(_losses_fn(fams, cands, group, kind), f"{group} string, cand long, sse double")
+        for r in res.groupBy(group, "cand").agg(F.sum("sse").alias("sse")).collect():
+            losses[r[group]][r.cand] = np.nan if r.sse is None else r.sse
+        for g, loss in losses.items():
+            if np.isfinite(loss).any() and (g not in best or np.nanmin(loss) < best[g][1]):
+                best[g] = cands[g][np.nanargmin(loss)], float(np.nanmin(loss))
+            if h and g in best:
+                inside = np.array_equal(cands[g], _stencil(centre[g], h))
+                step = _newton(loss, len(centre[g]), h) if inside else 0.0
+                centre[g] = centre[g] + step if np.any(step) else best[g][0]
+    return {g: (_to_params(fams[g], u), loss / counts[g], counts[g]) for g, (u, loss) in best.items()}
+
+
+def _search(loss: Callable[[np.ndarray], np.ndarray], fam: Family, rounds: int, steps: int) -> tuple[np.ndarray, float]:
+    """The best candidate of a grid that narrows around the best one so far, and its loss."""
     lo = _to_internal(fam, np.array(fam.lower, float))
     hi = _to_internal(fam, np.array(fam.upper, float))
     centre, half = (lo + hi) / 2, (hi - lo) / 2
     best_u, best = centre, np.inf
     for _ in range(rounds):
         cands = _grid(centre, half, lo, hi, fam.bounded, steps)
-        f = fam.model(x, _to_params(fam, cands))
-        sse = np.nansum((f - y[:, None]) ** 2, axis=0)
-        sse = np.where(np.isfinite(f).all(axis=0), sse, np.inf)
-        i = int(np.argmin(sse))
-        if sse[i] < best:
-            best_u, best = cands[i], float(sse[i])
+        losses = loss(cands)
+        losses = np.where(np.isfinite(losses), losses, np.inf)
+        i = int(np.argmin(losses))
+        if losses[i] < best:
+            best_u, best = cands[i], float(losses[i])
         at_edge = (np.abs(best_u - (centre - half)) < 1e-12) | \
             (np.abs(best_u - (centre + half)) < 1e-12)
         shrink = np.where(at_edge & (not fam.bounded), 1.0, 0.3)
         centre, half = best_u, half * shrink
-    return _to_params(fam, best_u), best / len(x)
+    return best_u, best
+
+
+def fit_local(x: np.ndarray, y: np.ndarray, fam: Family, rounds: int = 9,
+              steps: int = 13) -> tuple[np.ndarray, float]:
+    """The grid search alone, on in-memory points (for small, bounded groups)."""
+    def loss(cands: np.ndarray) -> np.ndarray:
+        return ((fam.model(x, _to_params(fam, cands)) - y[:, None]) ** 2).sum(axis=0)
+
+    u, best = _search(loss, fam, rounds, steps)
+    return _to_params(fam, u), best / len(x)

@@ -35,6 +35,18 @@ def test_beta_fit_recovers_square_curve(spark):
     assert fit[1] < 1e-9
 
 
+def test_fit_evaluates_few_candidates_on_all_points(spark, monkeypatch):
+    tried = []
+    losses = CF._losses_fn
+    monkeypatch.setattr(CF, "_losses_fn", lambda fams, cands, *rest: tried.append(len(cands["g"])) or losses(fams, cands, *rest))
+    x = np.random.default_rng(3).uniform(0.001, 0.999, 3000)
+    y = np.clip(x ** 0.7 + np.sin(40 * x) / 10, 0, 1)
+    df = spark.createDataFrame([("g", float(a), float(b)) for a, b in zip(x, y)], "group_name string, x double, y double")
+    _, mse, _ = CF.fit_family(CF.collapse_points(df), CF.BETA)["g"]
+    assert mse <= CF.fit_local(x, y, CF.BETA, rounds=14, steps=17)[1] + 1e-10
+    assert sum(tried) < 30
+
+
 def test_empirical_and_isotonic_knots_match_pandas(spark, sf001, train_pd):
     b = np.minimum(np.floor(train_pd.x * 20), 19).astype(int)
     med = train_pd.groupby(b).y.median()
