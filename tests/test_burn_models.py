@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from buildrisk.functions.special import digamma, lgamma
 from buildrisk.operators import burn_models as BM
+from buildrisk.operators import curve_fits as CF
 from buildrisk.plans import burn as jobs
 
 
@@ -67,6 +68,16 @@ def test_bucket_edges(spark):
     assert got == [0, 1, 10, 11]
 
 
+def test_laws_are_fitted_with_few_candidates_on_all_values(spark, monkeypatch):
+    tried, losses = [], CF._losses_fn
+    monkeypatch.setattr(CF, "_losses_fn", lambda fams, cands, *rest: tried.append(len(cands["g"])) or losses(fams, cands, *rest))
+    x = 2.0 * np.random.default_rng(5).weibull(1.5, 3000)
+    got = {r[1]: r for r in BM.ratio_distribution_fits(
+        spark.createDataFrame([("g", float(v)) for v in x], "group_name string, x double"))}
+    assert got["weibull"][4] >= BM.weibull_logpdf(x, np.array([[1.5, 2.0]])).sum()
+    assert got["weibull"][3] == pytest.approx([1.5, 2.0], rel=0.05) and sum(tried) < 100
+
+
 def test_quantiles_of_the_best_law(spark):
     rng = np.random.default_rng(1)
     rows = [("varied", float(v)) for v in rng.lognormal(0.5, 0.8, 4000)] + [("equal", 2.0)] * 60 + [("few", 1.0), ("few", 3.0)]
