@@ -1,6 +1,7 @@
 """Streaming jobs against batch results, and restarts that change nothing."""
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -23,6 +24,31 @@ def test_daily_burn_matches_sql(spark, sf001, duck_sf001):
     assert_same(jobs.streaming_daily_burn(spark, sf001), duck_sf001, jobs.DAILY_BURN_SQL)
 
 
+def test_daily_burn_takes_late_rows_of_a_posting_with_two_items(spark, tmp_path):
+    # Rows made up for this test: posting 1 is entered for items 10 and 20, after its first detail.
+    day = dt.datetime(2024, 1, 5, 12)
+    root = run_dir(spark, "late_rows_check")
+
+    def add(name, rows):
+        spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}")
+
+    def totals():
+        streams = [SJ.read_stream(spark, f"{tmp_path}/{n}", SCHEMAS[n]) for n in ("work_postings", "pay_details")]
+        return sorted(tuple(r) for r in SJ.stream_daily_burn(spark, *streams, root).collect())
+
+    def detail(item, amount):
+        return "t", 1, item, 7, Decimal(1), Decimal(1), amount
+
+    add("pay_details", [detail(10, Decimal(5))])
+    add("work_postings", [("t", 2, 10, 3, "ITMPOST", "A", day, day)])
+    assert totals() == []
+    add("work_postings", [("t", 1, 10, 3, "ITMPOST", "A", day, day), ("t", 1, 20, 3, "ITMPOST", "A", day, day)])
+    assert totals() == [("t", 10, day.date(), Decimal(5), 1)]
+    add("pay_details", [detail(10, Decimal(2)), detail(20, None)])
+    want = [("t", 10, day.date(), Decimal(7), 2), ("t", 20, day.date(), None, 1)]
+    assert totals() == want == totals()
+
+
 def test_score_requests_match_batch(spark, sf001):
     got = jobs.streaming_score_requests(spark, sf001)
     t = C.tables(spark, sf001)
