@@ -230,3 +230,65 @@ def fit_local(x: np.ndarray, y: np.ndarray, fam: Family, rounds: int = 9,
 
     u, best = _search(loss, fam, rounds, steps)
     return _to_params(fam, u), best / len(x)
+
+
+STEEPNESS = (1.0, 3.0)  # largest log parameter of flat and of bent curves
+STARTS = len(STEEPNESS) + 1
+
+
+def fit_beta_curves(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, steps: int = 25, rounds: int = 60
+                    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The Beta CDF of each of many small series: parameters, mean squared error, and its value at every point.
+
+    ``x`` and ``y`` hold the points of one series after the other, ``sizes`` their numbers.  Each
+    series starts at the best candidates of a common grid among flat, bent and steep curves, as each
+    of these may have its own minimum.  Damped Gauss-Newton steps then improve all starts at once.
+    """
+    fam, first = BETA, np.cumsum(sizes) - sizes
+    lo, hi = (_to_internal(fam, np.array(v, float)) for v in (fam.lower, fam.upper))
+    grid = _grid((lo + hi) / 2, (hi - lo) / 2, lo, hi, True, steps)
+    cells, cell = np.unique(np.round(x * 512), return_inverse=True)
+    table = fam.model(np.clip(cells / 512, 1e-6, 1 - 1e-6), _to_params(fam, grid))
+    u, best = np.zeros((STARTS, len(sizes), len(lo))), np.full((STARTS, len(sizes)), np.inf)
+    for g, values in zip(grid, table.T):
+        kind = int(np.searchsorted(STEEPNESS, g.max()))
+        loss = np.add.reduceat((values[cell] - y) ** 2, first)
+        better = loss < best[kind]
+        u[kind, better], best[kind, better] = g, loss[better]
+    series, u = len(sizes), u.reshape(-1, len(lo))
+    x, y, sizes = np.tile(x, STARTS), np.tile(y, STARTS), np.tile(sizes, STARTS)
+    first = np.cumsum(sizes) - sizes
+
+    def curve(u: np.ndarray, at: np.ndarray, points: np.ndarray) -> np.ndarray:
+        return betainc(*np.repeat(_to_params(fam, u), sizes[at], axis=0).T, x[points])
+
+    every, h = np.arange(len(sizes)), 1e-5
+    fitted = curve(u, every, np.arange(len(x)))
+    best = np.add.reduceat((fitted - y) ** 2, first)
+    damping, left = np.full(len(sizes), 1e-3), every
+    for _ in range(rounds):
+        points = np.flatnonzero(np.repeat(np.isin(every, left), sizes))
+        starts = np.cumsum(sizes[left]) - sizes[left]
+        off = fitted[points] - y[points]
+        slopes = np.stack([(curve(u[left] + h * e, left, points) - fitted[points]) / h for e in np.eye(len(lo))], axis=1)
+        bend = np.add.reduceat(slopes[:, :, None] * slopes[:, None, :], starts)
+        diagonal = np.einsum("nii->ni", bend)
+        diagonal += damping[left, None] * diagonal + 1e-12  # flat curves have no slope
+        step = -np.linalg.solve(bend, np.add.reduceat(slopes * off[:, None], starts)[:, :, None])[:, :, 0]
+        step = np.clip(step, -1.0, 1.0)
+        tried = curve(u[left] + step, left, points)
+        loss = np.add.reduceat((tried - y[points]) ** 2, starts)
+        better = loss < best[left]
+        gain = np.where(better, best[left] - loss, np.inf)
+        kept = np.repeat(better, sizes[left])
+        fitted[points[kept]] = tried[kept]
+        u[left[better]] += step[better]
+        best[left[better]] = loss[better]
+        damping[left] *= np.where(better, 0.2, 8.0)
+        left = left[(gain > 1e-12 + 1e-9 * best[left]) & (damping[left] < 1e8)]
+        if not len(left):
+            break
+    kind, own = np.argmin(best.reshape(STARTS, series), axis=0), np.arange(series)
+    chosen, sizes = kind * series + own, sizes[:series]
+    values = fitted.reshape(STARTS, -1)[np.repeat(kind, sizes), np.arange(sizes.sum())]
+    return _to_params(fam, u[chosen]), best[chosen] / sizes, values

@@ -283,29 +283,29 @@ def per_series_curve_fit(spark: SparkSession, data_dir: str, min_points: int = 4
                          max_points: int = 80) -> DataFrame:
     """Per item with 4 to 80 points: running-maximum curve, Beta CDF fit, MSE and MAE.
 
-    Each group holds at most ``max_points`` rows, so the fit runs per group in
-    ``applyInPandas`` with numpy.
+    A series has at most ``max_points`` points, so it is packed into one row, and each task fits
+    many series at once.
     """
     pts = points(spark, data_dir)
     sizes = pts.groupBy(*CV.SERIES).count().where(
         (F.col("count") >= min_points) & (F.col("count") <= max_points))
-    sel = pts.join(sizes.select(*CV.SERIES), CV.SERIES, "left_semi").select(
-        *CV.SERIES, "train_split", "cluster_seq", "x", "y")
-
-    def fit(pdf):
-        import pandas as pd
-        pdf = pdf.sort_values("cluster_seq")
-        x = np.clip(pdf["x"].to_numpy(float), 1e-9, 1 - 1e-9)
-        y = np.maximum.accumulate(np.clip(pdf["y"].to_numpy(float), 0.0, 1.0))
-        (a, b), mse = CF.fit_local(x, y, CF.BETA)
-        pred = CF.beta_cdf_model(x, np.array([[a, b]]))[:, 0]
-        return pd.DataFrame({
-            "tenant": [pdf["tenant"].iloc[0]], "item_id": [int(pdf["item_id"].iloc[0])],
-            "train_split": [pdf["train_split"].iloc[0]], "points": [len(pdf)],
-            "alpha": [float(a)], "beta": [float(b)], "mse": [float(mse)],
-            "mae": [float(np.mean(np.abs(pred - y)))]})
-
-    return sel.groupBy(*CV.SERIES).applyInPandas(
+    series = pts.join(sizes.select(*CV.SERIES), CV.SERIES, "left_semi").groupBy(*CV.SERIES).agg(
+        F.first("train_split").alias("train_split"),
+        F.sort_array(F.collect_list(F.struct("cluster_seq", "x", "y"))).alias("p"))
+
+    def fit(batches):
+        for b in batches:
+            if not len(b):
+                continue
+            counts = b["x"].map(len).to_numpy()
+            x = np.clip(np.concatenate(b["x"].to_list()), 1e-9, 1 - 1e-9)
+            y = np.concatenate([np.maximum.accumulate(np.clip(v, 0.0, 1.0)) for v in b["y"]])
+            params, mse, fitted = CF.fit_beta_curves(x, y, counts)
+            mae = np.add.reduceat(np.abs(fitted - y), np.cumsum(counts) - counts) / counts
+            yield b[[*CV.SERIES, "train_split"]].assign(
+                points=counts, alpha=params[:, 0], beta=params[:, 1], mse=mse, mae=mae)
+
+    return series.select(*CV.SERIES, "train_split", F.col("p.x").alias("x"), F.col("p.y").alias("y")).mapInPandas(
         fit, "tenant string, item_id bigint, train_split string, points bigint, "
              "alpha double, beta double, mse double, mae double")
 

@@ -149,3 +149,19 @@ def test_bands_with_few_points_take_the_global_curve(spark):
     assert {k: (r.points, r.fallback) for k, r in fits.items()} == {
         "global": (61, False), "gt_12": (60, False), "le_3": (1, True)}
     assert (fits["le_3"].alpha, fits["le_3"].beta) == pytest.approx((2, 1), rel=1e-3)
+
+
+def test_many_beta_curves_are_as_good_as_the_grid_search():
+    rng = np.random.RandomState(5)
+    series = []
+    for n in rng.randint(4, 30, 40):
+        x = np.clip(np.sort(rng.rand(n)), 1e-9, 1 - 1e-9)
+        y = np.cumsum(rng.exponential(size=n) ** 3)
+        series.append((x, y / y[-1]))
+    series.append((np.array([.2, .4, .6, .8]), np.array([0.0, 0.0, 1.0, 1.0])))  # a step, which has no best curve
+    series.append((np.array([.25, .5, .75, 1 - 1e-9]), np.array([.25, .5, .75, 1]) ** 2))
+    sizes = np.array([len(x) for x, _ in series])
+    params, mse, fitted = CF.fit_beta_curves(*(np.concatenate(v) for v in zip(*series)), sizes)
+    grid = np.array([CF.fit_local(x, y, CF.BETA)[1] for x, y in series])
+    assert (mse <= grid + 1e-9).all()
+    assert params[-1] == pytest.approx([2.0, 1.0], abs=1e-4) and fitted[-4:] == pytest.approx(series[-1][1], abs=1e-6)
