@@ -18,9 +18,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
 import pandas as pd
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -179,20 +181,20 @@ def _cdf(name: str, x: np.ndarray, p: Sequence[float]) -> np.ndarray:
     raise ValueError(name)
 
 
-def _ppf(name: str, q: float, p: Sequence[float], lo: float, hi: float) -> float:
-    """Quantile by bisection on the log scale (parameter-sized, on the driver)."""
-    a, b = math.log(lo), math.log(hi)
-    while _cdf(name, np.array([math.exp(a)]), p)[0] > q and a > -700:
-        a -= 10
-    while _cdf(name, np.array([math.exp(b)]), p)[0] < q and b < 700:
-        b += 10
-    for _ in range(200):
+def _ppf(name: str, q: Sequence[float], p: Sequence[float], lo: float, hi: float) -> np.ndarray:
+    """Quantiles by bisection on the log scale, all at once (parameter-sized, on the driver)."""
+    q = np.asarray(q, float)
+    a, b = np.full(len(q), math.log(lo)), np.full(len(q), math.log(hi))
+    while (far := (_cdf(name, np.exp(a), p) > q) & (a > -700)).any():
+        a[far] -= 10
+    while (far := (_cdf(name, np.exp(b), p) < q) & (b < 700)).any():
+        b[far] += 10
+    while True:
         m = (a + b) / 2
-        if _cdf(name, np.array([math.exp(m)]), p)[0] < q:
-            a = m
-        else:
-            b = m
-    return math.exp((a + b) / 2)
+        if ((m == a) | (m == b)).all():  # no number lies between them
+            return np.exp(m)
+        low = _cdf(name, np.exp(m), p) < q
+        a, b = np.where(low, m, a), np.where(low, b, m)
 
 
 PARAMS = {"burr12": 3, "fisk": 2, "lognormal": 2, "weibull": 2, "gamma": 2}
@@ -263,11 +265,17 @@ def ratio_distribution_fits(values: DataFrame, min_points: int = 50) -> list[tup
         fits[(g, "lognormal")] = [sig, math.exp(r.ml)]
         # Lognormal log-likelihood from the sufficient statistics.
         ll[(g, "lognormal")] = -r.n * (r.ml + math.log(sig) + 0.5 * math.log(2 * math.pi) + 0.5)
-    for dist in ("burr12", "fisk", "weibull", "gamma"):
+
+    def fit(dist: str) -> dict[str, tuple[np.ndarray, float, int]]:
         fams = {g: _family(dist, info[g].ml) for g in groups}
-        res = CF.fit_family(stats, fams[groups[0]], groups=groups, kind="nll", families=fams,
-                            steps=9 if PARAMS[dist] == 3 else 13,
-                            rounds=12 if PARAMS[dist] == 3 else 10)
+        return CF.fit_family(stats, fams[groups[0]], groups=groups, kind="nll", families=fams,
+                             steps=9 if PARAMS[dist] == 3 else 13,
+                             rounds=12 if PARAMS[dist] == 3 else 10)
+
+    # The search has one task per group, so the laws are fitted side by side.
+    with ThreadPool(len(LOGPDF)) as pool:
+        results = pool.map(inheritable_thread_target(values.sparkSession)(fit), LOGPDF)
+    for dist, res in zip(LOGPDF, results):
         for g, (p, mean_nll, n) in res.items():
             fits[(g, dist)] = [float(v) for v in p]
             ll[(g, dist)] = -mean_nll * n
@@ -286,7 +294,7 @@ def ratio_distribution_fits(values: DataFrame, min_points: int = 50) -> list[tup
             aic = 2 * k - 2 * ll[(g, dist)]
             e = emp[g]
             lo, hi = max(min(e) / 10, 1e-300), max(e) * 10
-            fq = [_ppf(dist, q, p, lo, hi) for q in QUANTILE_PROBS]
+            fq = _ppf(dist, QUANTILE_PROBS, p, lo, hi)
             lq = math.sqrt(np.mean([(math.log(a) - math.log(b)) ** 2 for a, b in zip(fq, e)]))
             rows.append([g, dist, int(info[g].n), p, ll[(g, dist)], aic, ks.get((g, dist)), lq])
         rows.sort(key=lambda r: (r[5], r[1]))
@@ -310,8 +318,8 @@ def best_fit_quantiles(values: DataFrame, min_points: int = 50) -> DataFrame:
     for r in S.linear_quantiles(chosen, ["group_name"], "x", QUANTILE_PROBS, names).collect():  # one row per group
         if r.group_name in best:
             _, law, count, params = best[r.group_name][:4]
-            for p, name in zip(QUANTILE_PROBS, names):
-                fitted = _ppf(law, p, params, r.q0 / 10, r[names[-1]] * 10)
+            quantiles = _ppf(law, QUANTILE_PROBS, params, r.q0 / 10, r[names[-1]] * 10).tolist()
+            for p, name, fitted in zip(QUANTILE_PROBS, names, quantiles):
                 rows.append((r.group_name, p, "burr_xii" if law == "burr12" else law, count, r[name], fitted,
                              fitted / r[name]))
     return spark.createDataFrame(rows, "group_name string, probability double, distribution string, positives bigint, "

@@ -85,3 +85,10 @@ def test_quantiles_of_the_best_law(spark):
     assert len(got) == 9 and {(r.group_name, r.positives) for r in got} == {("varied", 4000)}
     assert got[4].empirical == pytest.approx(np.median([v for g, v in rows if g == "varied"]))
     assert all(0.85 < r.fitted_to_empirical < 1.15 for r in got)
+
+
+def test_quantiles_of_each_law_are_found_together():
+    for law, params in {"burr12": [1.5, 2.0, 3.0], "fisk": [2.0, .5], "lognormal": [.8, 2.0], "weibull": [.7, 4.0],
+                        "gamma": [.6, 2.0]}.items():
+        found = BM._ppf(law, BM.QUANTILE_PROBS, params, .1, 1.0)
+        assert BM._cdf(law, found, params) == pytest.approx(BM.QUANTILE_PROBS, abs=1e-12)
