@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buildrisk.functions.columns import (calendar_days, clip, fractional_days, le_band,
-                                         md5_prefix_number, safe_div)
-from buildrisk.functions.stats import (global_linear_quantiles, linear_quantiles,
-                                       lower_quantiles, ordered_cumulative)
+                                         safe_div)
+from buildrisk.functions.stats import (global_linear_quantiles, group_quantiles, linear_quantiles,
+                                       ordered_cumulative)
+from buildrisk.sources.workspace import saved
 
 SERIES = ["tenant", "item_id"]
 PERIOD_DAYS = 30
@@ -92,7 +93,7 @@ def interval_exposure(baselines: DataFrame, most_rows: int = SERIES_ROWS) -> Dat
          .withColumn("ratio", safe_div("this_burn", "baseline")))
     return e.select("tenant", "item_id", "posting_date", F.col("seq").cast("int"),
                     "seq_fraction", "time_fraction", "gap_days", "baseline", "delta",
-                    "delta_pct", "ratio", "this_burn")
+                    "delta_pct", "ratio", "this_burn", "monthly_rate", "pay_groups")
 
 
 GAP_BOUNDS = (0.5, 3, 14, 20, 45, 59)
@@ -114,8 +115,8 @@ def gap_regime_summary(exposure: DataFrame) -> DataFrame:
         F.count_if((d >= -25) & (d <= 25)).alias("_w25"),
         F.count_if(d > 100).alias("_a100"),
         F.count_if(d < -100).alias("_b100"))
-    g = linear_quantiles(e, ["regime"], "gap_days", [0.5, 0.95], ["median_gap", "p95_gap"])
-    m = linear_quantiles(e, ["regime"], "delta_pct", [0.5], ["median_delta_pct"])
+    g = group_quantiles(e, ["regime"], "gap_days", [0.5, 0.95], ["median_gap", "p95_gap"])
+    m = group_quantiles(e, ["regime"], "delta_pct", [0.5], ["median_delta_pct"])
     agg = agg.join(g.drop("n"), "regime", "left").join(m.drop("n"), "regime", "left")
     # One row per regime: a result-sized window.
     total = Window.partitionBy()
@@ -183,7 +184,7 @@ def posting_clusters(burn: DataFrame, gap_days: float = CLUSTER_GAP_DAYS, most_r
 def train_split_of(item_id: str | Column) -> Column:
     """'test' when the first 8 hex digits of MD5(item_id text) mod 5 = 0, else 'train'."""
     c = F.col(item_id) if isinstance(item_id, str) else item_id
-    n = md5_prefix_number(c.cast("string"), 8)
+    n = F.conv(F.substring(F.md5(c.cast("string")), 1, 8), 16, 10).cast("long")
     return F.when(n % 5 == 0, F.lit("test")).otherwise(F.lit("train"))
 
 
@@ -222,12 +223,12 @@ def curve_quality_profile(curve: DataFrame) -> DataFrame:
     w = Window.partitionBy(*SERIES).orderBy("cluster_seq")
     y = F.col("cumulative_burn_pct")
     drops = curve.withColumn("_drop", (F.lag(y).over(w) - y) > 1e-9)
-    per_series = drops.groupBy("tenant", "item_id", "train_split").agg(
+    per_series = saved(drops.groupBy("tenant", "item_id", "train_split").agg(
         F.count(F.lit(1)).alias("_rows"), F.min("elapsed_pct").alias("_min_x"),
         F.max("elapsed_pct").alias("_max_x"), F.min(y).alias("_min_y"),
         F.max(y).alias("_max_y"), F.count_if(F.col("cluster_burn") < 0).alias("_neg"),
         F.max(F.coalesce(F.col("_drop"), F.lit(False))).alias("_falls"),
-        F.first("cluster_count").alias("_clusters"))
+        F.first("cluster_count").alias("_clusters")))
     out = per_series.rollup("train_split", "tenant").agg(
         F.grouping("train_split").alias("_g"),
         F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("series"),
@@ -235,10 +236,10 @@ def curve_quality_profile(curve: DataFrame) -> DataFrame:
         F.min("_min_y").alias("min_y"), F.max("_max_y").alias("max_y"),
         F.sum("_neg").alias("negative_clusters"),
         F.count_if("_falls").alias("falling_series"))
-    per = linear_quantiles(per_series, ["train_split", "tenant"], "_clusters", [0.5],
-                           ["median_clusters"]).drop("n")
-    pooled = linear_quantiles(per_series, ["train_split"], "_clusters", [0.5],
-                              ["median_clusters"]).drop("n") \
+    per = group_quantiles(per_series, ["train_split", "tenant"], "_clusters", [0.5],
+                          ["median_clusters"]).drop("n")
+    pooled = group_quantiles(per_series, ["train_split"], "_clusters", [0.5],
+                             ["median_clusters"]).drop("n") \
         .withColumn("tenant", F.lit(None).cast("string"))
     med = per.unionByName(pooled)
     out = out.where(F.col("_g") == 0)
@@ -354,7 +355,7 @@ def burn_shape_summary(exposure: DataFrame) -> DataFrame:
     """Lower quantiles of payment-to-baseline ratio by position band of the payment."""
     e = (exposure.where(F.col("ratio").isNotNull())
          .withColumn("band", le_band("seq_fraction", SEQ_BOUNDS)))
-    q = lower_quantiles(e, ["band"], "ratio", SHAPE_QUANTILES, ["q10", "q25", "q50", "q75", "q90"])
+    q = group_quantiles(e, ["band"], "ratio", SHAPE_QUANTILES, ["q10", "q25", "q50", "q75", "q90"], how="lower")
     totals = e.groupBy("band").agg(F.count(F.lit(1)).alias("rows"),
                                    F.sum("this_burn").alias("total_burn"),
                                    F.avg((F.col("this_burn") < 0).cast("double"))

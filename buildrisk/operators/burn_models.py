@@ -30,7 +30,7 @@ from buildrisk.functions import stats as S
 from buildrisk.functions.special import lgamma, gammainc, normal_cdf
 from buildrisk.operators import curve_fits as CF
 from buildrisk.operators.burn import train_split_of
-from buildrisk.sources.workspace import ensure_checkpoint_dir
+from buildrisk.sources.workspace import saved
 
 SEQ_CUTS = (0.05, 0.10, 0.20, 0.30, 0.40, 0.50, 0.60, 0.70, 0.80, 0.90, 0.95)
 SIZE_CUTS = (8, 12, 20, 40, 80)
@@ -46,12 +46,10 @@ def bucket(c: Column | str, cuts: Sequence[float]) -> Column:
     return out
 
 
-def ratio_rows(exposure: DataFrame, baselines: DataFrame) -> DataFrame:
+def ratio_rows(exposure: DataFrame) -> DataFrame:
     """Burn rows with monthly rate, pay groups, bands, split and both ratios."""
-    b = baselines.select("tenant", "item_id", "posting_date", "monthly_rate", "pay_groups")
-    e = exposure.join(b, ["tenant", "item_id", "posting_date"])
     rate = F.col("monthly_rate")
-    return e.select(
+    return exposure.select(
         "tenant", "item_id", "this_burn", "monthly_rate", "baseline",
         train_split_of("item_id").alias("split"),
         bucket("seq_fraction", SEQ_CUTS).alias("seq_band"),
@@ -63,7 +61,7 @@ def ratio_rows(exposure: DataFrame, baselines: DataFrame) -> DataFrame:
 
 
 def _medians(df: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
-    return S.linear_quantiles(df.where(F.col(value).isNotNull()), keys, value, [0.5],
+    return S.group_quantiles(df.where(F.col(value).isNotNull()), keys, value, [0.5],
                               [name])
 
 
@@ -81,7 +79,7 @@ def burn_ratio_models(rows: DataFrame) -> DataFrame:
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     g = train.where(F.col("ratio").isNotNull()).withColumn("_g", F.lit(0))
-    glob = S.linear_quantiles(g, ["_g"], "ratio", [0.5], ["med"]).first()
+    glob = S.group_quantiles(g, ["_g"], "ratio", [0.5], ["med"]).first()
     med = glob.med if glob is not None else None
     mean = train.agg(F.avg("ratio").alias("m")).first().m
     # Factor tables: at most 12 sequence or time bands x 6 size bands.
@@ -120,8 +118,8 @@ def burn_ratio_models(rows: DataFrame) -> DataFrame:
         F.avg("ae_rate").alias("mean_ae_over_rate"),
         F.avg(F.when(F.abs("this_burn") > 1e-9, F.col("ae") / F.abs("this_burn")))
         .alias("mape_nonzero"))
-    q = S.linear_quantiles(e, ["model"], "ae", [0.5], ["median_ae"]).drop("n") \
-        .join(S.linear_quantiles(e.where(F.col("ae_rate").isNotNull()), ["model"], "ae_rate",
+    q = S.group_quantiles(e, ["model"], "ae", [0.5], ["median_ae"]).drop("n") \
+        .join(S.group_quantiles(e.where(F.col("ae_rate").isNotNull()), ["model"], "ae_rate",
                                  [0.5], ["median_ae_over_rate"]).drop("n"), "model", "left")
     return agg.join(q, "model", "left").select(
         "model", F.col("rows").cast("long"), "bias", "mae", "rmse", "median_ae",
@@ -247,8 +245,7 @@ def ratio_distribution_fits(values: DataFrame, min_points: int = 50) -> list[tup
     """
     stats = values.where(F.col("x") > 0).groupBy("group_name", "x").agg(
         F.count(F.lit(1)).alias("cnt"))
-    ensure_checkpoint_dir(values.sparkSession)
-    stats = stats.checkpoint(eager=True)
+    stats = saved(stats)
     logs = stats.groupBy("group_name").agg(
         F.sum("cnt").alias("n"), (F.sum(F.col("cnt") * F.log("x")) / F.sum("cnt")).alias("ml"),
         (F.sum(F.col("cnt") * F.log("x") * F.log("x")) / F.sum("cnt")).alias("mll"))
@@ -266,9 +263,11 @@ def ratio_distribution_fits(values: DataFrame, min_points: int = 50) -> list[tup
         # Lognormal log-likelihood from the sufficient statistics.
         ll[(g, "lognormal")] = -r.n * (r.ml + math.log(sig) + 0.5 * math.log(2 * math.pi) + 0.5)
 
+    cells = saved(CF.cell_sums(stats, kind="nll"))
+
     def fit(dist: str) -> dict[str, tuple[np.ndarray, float, int]]:
         fams = {g: _family(dist, info[g].ml) for g in groups}
-        return CF.fit_family(stats, fams[groups[0]], groups=groups, kind="nll", families=fams,
+        return CF.fit_family(stats, fams[groups[0]], groups=groups, kind="nll", families=fams, cells=cells,
                              steps=9 if PARAMS[dist] == 3 else 13,
                              rounds=12 if PARAMS[dist] == 3 else 10)
 
@@ -308,14 +307,13 @@ def best_fit_quantiles(values: DataFrame, min_points: int = 50) -> DataFrame:
     Groups with at most ``min_points`` values, or with equal ones only, are left out.
     """
     spark = values.sparkSession
-    ensure_checkpoint_dir(spark)
-    positive = values.where(F.col("x") > 0).checkpoint(eager=True)
+    positive = saved(values.where(F.col("x") > 0))
     varied = positive.groupBy("group_name").agg(F.min("x").alias("low"), F.max("x").alias("high")).where("low < high")
     chosen = positive.join(varied.select("group_name"), "group_name", "left_semi")
     best = {r[0]: r for r in ratio_distribution_fits(chosen, min_points) if r[-1] == 1}
     names = [f"q{i}" for i in range(len(QUANTILE_PROBS))]
     rows = []
-    for r in S.linear_quantiles(chosen, ["group_name"], "x", QUANTILE_PROBS, names).collect():  # one row per group
+    for r in S.group_quantiles(chosen, ["group_name"], "x", QUANTILE_PROBS, names).collect():  # one row per group
         if r.group_name in best:
             _, law, count, params = best[r.group_name][:4]
             quantiles = _ppf(law, QUANTILE_PROBS, params, r.q0 / 10, r[names[-1]] * 10).tolist()

@@ -1,26 +1,29 @@
 """Least-squares fits of spend-curve families, with the data-sized work on executors.
 
 A fit minimises the mean squared error of a curve f(x; theta) against points
-(x, y).  Points are first collapsed per (group, x) into (count, sum y, sum y^2),
-which keeps the loss exact: sum(f^2 cnt - 2 f sy + syy).  A grid search over
-the points' sums in narrow cells of x, one task per group, comes close to the
-best parameters.  A few Newton steps then end at it: each evaluates the exact
-loss at a handful of parameters on every partition with numpy
-(``mapInPandas``), and the driver only sees one loss per (group, candidate).
-Parameters may live on a log scale and inside a box.
+(x, y), which enter as (x, count, sum y, sum y^2) with loss sum(f^2 cnt - 2 f sy + syy).
+One pass sums all points in narrow cells of x.  Inside a cell a curve is as good as
+the cubic through four of its values, so the cells' sums give the loss of any parameters
+to about nine digits, whatever the number of points.  A grid search and a few Newton steps
+on these sums, one task per group, find the best parameters.  Their exact loss is then
+evaluated on every partition with numpy (``mapInPandas``).  Parameters may live on a log
+scale and inside a box.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import mul
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buildrisk.functions.special import betainc
+from buildrisk.sources.workspace import saved
 
 Model = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -62,6 +65,12 @@ GOMPERTZ = Family("gompertz", gompertz_model, (0.01, 0.01), (100.0, 100.0), (Tru
 POWER = Family("power", power_model, (0.05,), (8.0,), (True,))
 
 
+def point_statistics(points: DataFrame, group: str = "group_name") -> DataFrame:
+    """(group, x, cnt, sy, syy) of single points: as ``collapse_points``, but without an exchange."""
+    y = F.col("y")
+    return points.select(group, "x", F.lit(1).alias("cnt"), y.alias("sy"), (y * y).alias("syy"))
+
+
 def collapse_points(points: DataFrame, group: str = "group_name") -> DataFrame:
     """(group, x, cnt, sy, syy): exact sufficient statistics of squared loss per x."""
     return points.groupBy(group, "x").agg(
@@ -119,16 +128,48 @@ def _losses_fn(fams: dict[str, Family], cands: dict[str, np.ndarray], group: str
     return run
 
 
-CELLS = {"sse": 1 / 1024, "nll": 1 / 64}  # widths: of x, and of log x
+CELL = 1 / 64  # width
+KNOTS = np.arange(4) / 3  # places in a cell whose values fix the cubic
+
+
+def _place(kind: str) -> Column:
+    """Where x lies on the scale of the cells: its logit for curves from 0 to 1, else its logarithm."""
+    if kind == "nll":
+        return F.log("x")
+    x = F.least(F.greatest("x", F.lit(1e-9)), F.lit(1 - 1e-9))
+    return F.log(x) - F.log1p(-x)
+
+
+def _at_place(u: np.ndarray, kind: str) -> np.ndarray:
+    return np.exp(u) if kind == "nll" else 1 / (1 + np.exp(-u))
 
 
-def _cells(stats: DataFrame, group: str, kind: str) -> DataFrame:
-    """The statistics summed over narrow cells of x, each at the mean x of its points."""
-    at = F.col("x") if kind == "sse" else F.log("x")
-    mean = F.sum(at * F.col("cnt")) / F.sum("cnt")
-    sums = [F.sum(c).alias(c) for c in (("cnt", "sy", "syy") if kind == "sse" else ("cnt",))]
-    return stats.groupBy(group, F.floor(at / CELLS[kind]).alias("_cell")).agg(
-        (mean if kind == "sse" else F.exp(mean)).alias("x"), *sums).drop("_cell")
+def cell_sums(stats: DataFrame, group: str = "group_name", kind: str = "sse") -> DataFrame:
+    """The statistics of all points per narrow cell, weighted by each point's share in the cell's cubic."""
+    at = _place(kind) / CELL
+    s = at - F.floor(at)
+    shares = []
+    for k in KNOTS:
+        others = [o for o in KNOTS if o != k]
+        shares.append(reduce(mul, [s - float(o) for o in others]) / float(np.prod(k - np.array(others))))
+    columns = ("cnt", "sy", "syy") if kind == "sse" else ("cnt",)
+    rows = stats.select(group, F.floor(at).alias("cell"), s.alias("s"), *columns, *[w.alias(f"w{i}") for i, w in enumerate(shares)])
+    sums = [F.sum(c).alias(c) for c in columns] + [(F.sum(F.col("s") * F.col("cnt")) / F.sum("cnt")).alias("mean")]
+    sums += [F.sum(F.col(f"w{i}") * F.col("sy" if kind == "sse" else "cnt")).alias(f"b{i}") for i in range(4)]
+    if kind == "sse":
+        sums += [F.sum(F.col(f"w{i}") * F.col(f"w{j}") * F.col("cnt")).alias(f"a{i}{j}") for i in range(4) for j in range(i + 1)]
+    return rows.groupBy(group, "cell").agg(*sums)
+
+
+def _cell_loss(fam: Family, cells: pd.DataFrame, u: np.ndarray, kind: str) -> np.ndarray:
+    """The loss of each candidate over all points behind ``cells``."""
+    cell, params = cells["cell"].to_numpy(float), _to_params(fam, u)
+    f = [fam.model(_at_place((cell + k) * CELL, kind), params) for k in KNOTS]
+    linear = sum(cells[f"b{i}"].to_numpy() @ f[i] for i in range(4))
+    if kind == "nll":
+        return -linear
+    square = sum((1 if i == j else 2) * (cells[f"a{i}{j}"].to_numpy() @ (f[i] * f[j])) for i in range(4) for j in range(i + 1))
+    return square - 2 * linear + cells["syy"].sum()
 
 
 def _stencil(u: np.ndarray, h: float) -> np.ndarray:
@@ -155,18 +196,19 @@ def _newton(losses: np.ndarray, k: int, h: float) -> np.ndarray:
 
 def fit_family(stats: DataFrame, fam: Family, group: str = "group_name",
                rounds: int = 9, steps: int = 13, groups: Sequence[str] | None = None,
-               kind: str = "sse", families: dict[str, Family] | None = None
-               ) -> dict[str, tuple[np.ndarray, float, int]]:
+               kind: str = "sse", families: dict[str, Family] | None = None,
+               cells: DataFrame | None = None) -> dict[str, tuple[np.ndarray, float, int]]:
     """Per group: (parameters, mean loss, points) minimising the loss of ``fam``.
 
-    ``kind`` 'sse' minimises squared error over ``collapse_points`` statistics
+    ``kind`` 'sse' minimises squared error over statistics of points
     (x, cnt, sy, syy); 'nll' minimises the negative log-likelihood where the
     model returns log densities and ``stats`` holds (x, cnt).  ``families`` may
     give a group its own box (data-dependent scales).  ``rounds`` and ``steps``
-    are those of the grid search that comes before the exact steps.  ``stats``
-    should be saved by the caller because every step re-reads it.
+    are those of the grid search.  ``cells`` are the saved ``cell_sums`` of
+    ``stats``, for callers that fit several families.
     """
-    counts = {r[0]: int(r[1]) for r in stats.groupBy(group).agg(F.sum("cnt")).collect()}
+    cells = saved(cell_sums(stats, group, kind)) if cells is None else cells
+    counts = {r[0]: int(r[1]) for r in cells.groupBy(group).agg(F.sum("cnt")).collect()}
     names = [g for g in (groups if groups is not None else sorted(counts)) if counts.get(g)]
     if not names:
         return {}
@@ -174,32 +216,35 @@ def fit_family(stats: DataFrame, fam: Family, group: str = "group_name",
 
     def near(cells: pd.DataFrame) -> pd.DataFrame:
         g = cells[group].iloc[0]
-        u, loss = _search(lambda c: _loss(fams[g], cells, c, kind), fams[g], rounds, steps)
-        return pd.DataFrame({group: [g], "u": [u.tolist()], "loss": [loss]})
+        means = cells.assign(x=_at_place((cells["cell"] + cells["mean"]) * CELL, kind))
+        u, _ = _search(lambda c: _loss(fams[g], means, c, kind), fams[g], rounds, steps)
+        return pd.DataFrame({group: [g], "u": [_polish(lambda c: _cell_loss(fams[g], cells, c, kind), fams[g], u).tolist()]})
 
     # One row per group, as are all results that follow.
-    start = _cells(stats.where(F.col(group).isin(names)), group, kind).groupBy(group) \
-        .applyInPandas(near, f"{group} string, u array<double>, loss double").collect()
-    centre = {r[group]: np.array(r.u) for r in start if np.isfinite(r.loss)}
-    best: dict[str, tuple[np.ndarray, float]] = {}
-    for h in (0.02, 0.01, 0.005, 0.0):
-        cands = {g: _stencil(u, h) if h else u[None, :] for g, u in centre.items()}
-        for g, c in cands.items():
-            if fams[g].bounded:
-                lo, hi = (_to_internal(fams[g], np.array(v, float)) for v in (fams[g].lower, fams[g].upper))
-                cands[g] = np.clip(c, lo, hi)
-        losses = {g: np.full(len(c), np.nan) for g, c in cands.items()}
-        res = stats.mapInPandas(_losses_fn(fams, cands, group, kind), f"{group} string, cand long, sse double")
-        for r in res.groupBy(group, "cand").agg(F.sum("sse").alias("sse")).collect():
-            losses[r[group]][r.cand] = np.nan if r.sse is None else r.sse
-        for g, loss in losses.items():
-            if np.isfinite(loss).any() and (g not in best or np.nanmin(loss) < best[g][1]):
-                best[g] = cands[g][np.nanargmin(loss)], float(np.nanmin(loss))
-            if h and g in best:
-                inside = np.array_equal(cands[g], _stencil(centre[g], h))
-                step = _newton(loss, len(centre[g]), h) if inside else 0.0
-                centre[g] = centre[g] + step if np.any(step) else best[g][0]
-    return {g: (_to_params(fams[g], u), loss / counts[g], counts[g]) for g, (u, loss) in best.items()}
+    found = cells.where(F.col(group).isin(names)).groupBy(group).applyInPandas(near, f"{group} string, u array<double>")
+    best = {r[group]: np.array([r.u]) for r in found.collect()}
+    exact = stats.mapInPandas(_losses_fn(fams, best, group, kind), f"{group} string, cand long, sse double")
+    losses = {r[group]: r.sse for r in exact.groupBy(group).agg(F.sum("sse").alias("sse")).collect()}
+    return {g: (_to_params(fams[g], u[0]), losses[g] / counts[g], counts[g]) for g, u in best.items()
+            if losses.get(g) is not None and np.isfinite(losses[g])}
+
+
+def _polish(loss: Callable[[np.ndarray], np.ndarray], fam: Family, u: np.ndarray) -> np.ndarray:
+    """The best parameters that a few Newton steps from ``u`` find."""
+    lo, hi = (_to_internal(fam, np.array(v, float)) for v in (fam.lower, fam.upper))
+    best_u, best = u, np.inf
+    for h in (0.02, 0.01, 0.005, 0.005, 0.005):
+        cands = _stencil(u, h)
+        if fam.bounded:
+            cands = np.clip(cands, lo, hi)
+        losses = loss(cands)
+        if np.isfinite(losses).any() and np.nanmin(losses) < best:
+            best_u, best = cands[np.nanargmin(losses)], np.nanmin(losses)
+        step = _newton(losses, len(u), h) if np.array_equal(cands, _stencil(u, h)) else np.zeros(len(u))
+        u = u + step if np.any(step) else best_u
+    if fam.bounded:
+        u = np.clip(u, lo, hi)
+    return u if loss(u[None, :])[0] < best else best_u
 
 
 def _search(loss: Callable[[np.ndarray], np.ndarray], fam: Family, rounds: int, steps: int) -> tuple[np.ndarray, float]:

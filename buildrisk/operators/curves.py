@@ -62,7 +62,7 @@ def elapsed_percentile_bands(pts: DataFrame, bins: int = 10) -> DataFrame:
     n = F.col("points")
     skew = F.when((n >= 3) & (F.col("std_y") > 0),
                   F.col("_skew") * F.sqrt(n * (n - 1)) / (n - 2))
-    q = S.linear_quantiles(b, ["bin"], "y", BAND_PROBS, BAND_NAMES).drop("n")
+    q = S.group_quantiles(b, ["bin"], "y", BAND_PROBS, BAND_NAMES).drop("n")
     return mom.join(q, "bin").select(
         "bin", F.col("points").cast("long"), "mean_y", *BAND_NAMES,
         (F.col("q75") - F.col("q25")).alias("iqr"), "mean_x", "std_y", skew.alias("skew_y"))
@@ -74,7 +74,7 @@ def stratified_median_curves(pts: DataFrame, min_points: int = 20) -> DataFrame:
                    elapsed_bin("x", 10).alias("decile"), "y")
     big = s.groupBy("stratum").count().where(F.col("count") >= min_points).select("stratum")
     s = s.join(big, "stratum", "left_semi")
-    q = S.linear_quantiles(s, ["stratum", "decile"], "y", [0.5], ["median_y"])
+    q = S.group_quantiles(s, ["stratum", "decile"], "y", [0.5], ["median_y"])
     return q.select("stratum", "decile", F.col("n").cast("long").alias("points"), "median_y")
 
 
@@ -91,7 +91,7 @@ def approximate_elapsed_bands(pts: DataFrame, bins: int = 10,
 def bin_medians(train: DataFrame, bins: int = 20) -> DataFrame:
     """(bin, x = bin centre, median raw y, points) of the training points."""
     b = train.withColumn("bin", elapsed_bin("x", bins))
-    q = S.linear_quantiles(b, ["bin"], "y", [0.5], ["y"])
+    q = S.group_quantiles(b, ["bin"], "y", [0.5], ["y"])
     return q.select("bin", ((F.col("bin") + 0.5) / bins).alias("x"), "y",
                     F.col("n").cast("long").alias("weight"))
 
@@ -212,7 +212,7 @@ def error_summary(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     agg = e.groupBy(*by).agg(F.count(F.lit(1)).alias("points"), F.avg("_ae").alias("mae"),
                              F.sqrt(F.avg(F.col("_err") * F.col("_err"))).alias("rmse"),
                              F.avg("_err").alias("bias"))
-    q = S.linear_quantiles(e, by, "_ae", [0.5, 0.9], ["median_ae", "p90_ae"]).drop("n")
+    q = S.group_quantiles(e, by, "_ae", [0.5, 0.9], ["median_ae", "p90_ae"]).drop("n")
     return agg.join(q, by, "left")
 
 

@@ -175,6 +175,11 @@ def _baselines(spark, data_dir) -> DataFrame:
     return B.burn_baselines(_burn(spark, data_dir))
 
 
+def _exposure(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The given columns of the interval exposure, saved because summaries read them several times."""
+    return C.materialize(B.interval_exposure(_baselines(spark, data_dir)).select(*columns))
+
+
 def _clusters(spark, data_dir) -> DataFrame:
     return B.posting_clusters(_burn(spark, data_dir))
 
@@ -196,7 +201,7 @@ def interval_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gap_regime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.gap_regime_summary(B.interval_exposure(_baselines(spark, data_dir)))
+    return B.gap_regime_summary(_exposure(spark, data_dir, *B.SERIES, "seq", "gap_days", "delta_pct"))
 
 
 def posting_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,7 +239,7 @@ def burn_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def burn_shape_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.burn_shape_summary(B.interval_exposure(_baselines(spark, data_dir)))
+    return B.burn_shape_summary(_exposure(spark, data_dir, "seq_fraction", "ratio", "this_burn"))
 
 
 def eligible_burn_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,8 +247,7 @@ def eligible_burn_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ratio_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = _baselines(spark, data_dir)
-    return C.materialize(BM.ratio_rows(B.interval_exposure(base), base))
+    return C.materialize(BM.ratio_rows(B.interval_exposure(_baselines(spark, data_dir))))
 
 
 def burn_ratio_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,12 +259,9 @@ def burn_mixture_fit(spark: SparkSession, data_dir: str, min_points: int = 50) -
     """Mixture weights of negative, zero and positive payment ratios, and five zero-location
     laws fitted to positive ratios and to negative magnitudes, overall and per gap regime,
     ranked by AIC within each (regime, component)."""
-    base = _baselines(spark, data_dir)
-    exp = B.interval_exposure(base)
-    rows = exp.join(base.select("tenant", "item_id", "posting_date", "monthly_rate"),
-                    ["tenant", "item_id", "posting_date"]).where(F.col("monthly_rate") != 0)
+    rows = B.interval_exposure(_baselines(spark, data_dir)).where(F.col("monthly_rate") != 0)
     r = C.materialize(rows.select(
-        B.gap_regime(exp).alias("regime"),
+        B.gap_regime(rows).alias("regime"),
         F.try_divide(F.col("this_burn"), F.col("monthly_rate")).alias("ratio")))
     both = r.unionByName(r.withColumn("regime", F.lit("all")))
     weights = both.groupBy("regime").agg(

@@ -87,11 +87,12 @@ def banded_beta_fits(pts: DataFrame, band: Column, min_points: int = 40) -> Data
                                band.alias("band"))
     grouped = train.select(F.lit("global").alias("group_name"), "x", "y").unionByName(
         train.select(F.col("band").alias("group_name"), "x", "y"))
-    stats = C.materialize(CF.collapse_points(grouped))
+    stats = CF.point_statistics(grouped)
+    cells = C.materialize(CF.cell_sums(stats))
     counts = {r.group_name: int(r.n) for r in
-              stats.groupBy("group_name").agg(F.sum("cnt").alias("n")).collect()}
+              cells.groupBy("group_name").agg(F.sum("cnt").alias("n")).collect()}
     big = [g for g, n in counts.items() if g == "global" or n >= min_points]
-    fits = CF.fit_family(stats, CF.BETA, groups=big)
+    fits = CF.fit_family(stats, CF.BETA, groups=big, cells=cells)
     rows = []
     glob = fits.get("global")
     for g in sorted(counts):
@@ -124,10 +125,11 @@ def growth_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bounded least-squares logistic, Gompertz and power curves on training points."""
     train = _train(points(spark, data_dir)).select(
         F.lit("all").alias("group_name"), "x", CV.clip("y", 0.0, 1.0).alias("y"))
-    stats = C.materialize(CF.collapse_points(train))
+    stats = CF.point_statistics(train)
+    cells = C.materialize(CF.cell_sums(stats))
     rows = []
     for fam in (CF.LOGISTIC, CF.GOMPERTZ, CF.POWER):
-        fit = CF.fit_family(stats, fam).get("all")
+        fit = CF.fit_family(stats, fam, cells=cells).get("all")
         if fit is not None:
             rows.append((fam.name, [float(v) for v in fit[0]], float(fit[1])))
     return spark.createDataFrame(rows, "family string, params array<double>, mse double")

@@ -47,6 +47,15 @@ def test_fit_evaluates_few_candidates_on_all_points(spark, monkeypatch):
     assert sum(tried) < 30
 
 
+def test_points_are_read_once_for_the_sums_and_once_for_the_loss(spark, monkeypatch):
+    tried, losses = [], CF._losses_fn
+    monkeypatch.setattr(CF, "_losses_fn", lambda fams, cands, *rest: tried.append(len(cands["g"])) or losses(fams, cands, *rest))
+    x = np.random.default_rng(4).beta(0.8, 1.2, 2000)
+    df = spark.createDataFrame([("g", float(a), float(a ** 0.6)) for a in x], "group_name string, x double, y double")
+    fit = CF.fit_family(CF.point_statistics(df), CF.POWER)["g"]
+    assert fit[0] == pytest.approx([0.6], rel=1e-6) and fit[1] < 1e-12 and tried == [1]
+
+
 def test_empirical_and_isotonic_knots_match_pandas(spark, sf001, train_pd):
     b = np.minimum(np.floor(train_pd.x * 20), 19).astype(int)
     med = train_pd.groupby(b).y.median()

@@ -93,6 +93,18 @@ def test_linear_quantiles_match_numpy(spark):
             assert abs(got[g][name] - np.quantile(arr, p)) < 1e-12
 
 
+def test_group_quantiles_of_odd_values_match_sorted_ones(spark):
+    values = {"wide": [-1e300, -3.0, -0.0, 0.0, 1e-320, 2.0, 2.0001, 30.0, 30.0, float("inf")], "one": [5.0],
+              "many": list(np.random.default_rng(2).normal(size=3000))}
+    df = spark.createDataFrame([(g, float(v)) for g, vs in values.items() for v in vs] + [("one", None)], "g string, v double")
+    probs, names = [0.1, 0.5, 0.8], ["a", "b", "c"]
+    for how, place in {"lower": lambda n, p: int((n - 1) * p), "next": lambda n, p: int(n * p)}.items():
+        for r in S.group_quantiles(df, ["g"], "v", probs, names, how=how).collect():
+            assert list(r)[1:] == [len(values[r.g]), *(sorted(values[r.g])[place(r.n, p)] for p in probs)]
+    many = S.group_quantiles(df, ["g"], "v", probs, names).where("g = 'many'").first()
+    assert list(many)[2:] == pytest.approx(list(np.quantile(values["many"], probs)))
+
+
 def test_complement_median_matches_brute_force(spark):
     rng = np.random.default_rng(11)
     n = 50
