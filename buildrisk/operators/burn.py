@@ -25,7 +25,7 @@ from buildrisk.functions.stats import (global_linear_quantiles, group_quantiles,
                                        ordered_cumulative)
 from buildrisk.sources.workspace import saved
 
-SERIES = ["tenant", "item_id"]
+SERIES = ["item_id", "tenant"]  # in this order, as windows sort by the first key first and tenants are few
 PERIOD_DAYS = 30
 CLUSTER_GAP_DAYS = 3.0
 SERIES_ROWS = 1_000_000  # of a series that one task orders
@@ -58,7 +58,7 @@ def series_totals(burn: DataFrame) -> DataFrame:
 
 def burn_baselines(burn: DataFrame) -> DataFrame:
     """Each burn row against the series' monthly and per-pay-group rates."""
-    b = burn.join(series_totals(burn), SERIES)
+    b = burn.join(series_totals(burn).hint("shuffle_hash"), SERIES)  # the burn rows are sorted later, by time
     span = calendar_days("last_posting", "first_posting").cast("int")
     b = (b.withColumn("span_days", span)
          .withColumn("modeled_days", (F.col("span_days") + PERIOD_DAYS).cast("int")))
@@ -140,10 +140,9 @@ def by_length(rows: DataFrame, long: DataFrame, ordered: Callable[[DataFrame], D
 
 
 def ordered_positions(rows: DataFrame) -> DataFrame:
-    """Add the 1-based ``seq`` of each row's posting time in its series and the previous posting time ``_prev``."""
-    w = Window.partitionBy(*SERIES).orderBy("_t")
-    return rows.withColumn("_t", epoch_micros("posting_date")).withColumn("seq", F.dense_rank().over(w)) \
-        .withColumn("_prev", F.max("posting_date").over(w.rangeBetween(Window.unboundedPreceding, -1))).drop("_t")
+    """Add each row's 1-based ``seq`` in its series and the previous posting time ``_prev``; posting times are distinct."""
+    w = _series_window()
+    return rows.withColumn("seq", F.row_number().over(w)).withColumn("_prev", F.lag("posting_date").over(w))
 
 
 def sliced_positions(rows: DataFrame) -> DataFrame:
@@ -164,7 +163,7 @@ def posting_clusters(burn: DataFrame, gap_days: float = CLUSTER_GAP_DAYS, most_r
     new = F.when(F.col("_prev").isNull() | (fractional_days("posting_date", "_prev") > gap_days), 1).otherwise(0)
 
     def ordered(burn: DataFrame) -> DataFrame:
-        w = Window.partitionBy(*SERIES).orderBy("seq").rangeBetween(Window.unboundedPreceding, 0)
+        w = _series_window().rowsBetween(Window.unboundedPreceding, 0)
         return ordered_positions(burn).withColumn("cluster_seq", F.sum(new).over(w).cast("int"))
 
     def sliced(burn: DataFrame) -> DataFrame:
@@ -192,12 +191,13 @@ def cumulative_spend_curve(clusters: DataFrame) -> DataFrame:
     """Cumulative share of spend against elapsed share of modelled duration per cluster."""
     w = Window.partitionBy(*SERIES).orderBy("cluster_seq")
     whole = Window.partitionBy(*SERIES)
-    c = (clusters.withColumn("_first_end", F.min("cluster_end").over(whole))
+    # The running total comes first, as the other windows then need no sort of their own.
+    c = (clusters.withColumn("_running", F.sum("cluster_burn").over(
+             w.rowsBetween(Window.unboundedPreceding, 0)))
+         .withColumn("_first_end", F.min("cluster_end").over(whole))
          .withColumn("_last_end", F.max("cluster_end").over(whole))
          .withColumn("item_total_burn", F.sum("cluster_burn").over(whole))
-         .withColumn("cluster_count", F.count(F.lit(1)).over(whole).cast("int"))
-         .withColumn("_running", F.sum("cluster_burn").over(
-             w.rowsBetween(Window.unboundedPreceding, 0))))
+         .withColumn("cluster_count", F.count(F.lit(1)).over(whole).cast("int")))
     c = c.withColumn("item_modeled_days",
                      fractional_days("_last_end", "_first_end") + PERIOD_DAYS)
     x = (fractional_days("cluster_end", "_first_end") + PERIOD_DAYS) / F.col("item_modeled_days")
@@ -371,4 +371,5 @@ def eligible_burn_series(baselines: DataFrame, min_total: float = 500_000.0,
         F.sum("this_burn").alias("total"), F.first("pay_groups").alias("pay_groups"),
         F.first("modeled_days").alias("modeled_days"),
         F.first("monthly_rate").alias("monthly_rate"))
-    return s.where((F.col("total") > min_total) & (F.col("pay_groups") > min_groups))
+    return s.where((F.col("total") > min_total) & (F.col("pay_groups") > min_groups)) \
+        .select("tenant", "item_id", "total", "pay_groups", "modeled_days", "monthly_rate")

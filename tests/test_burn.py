@@ -63,6 +63,11 @@ def test_one_exchange_orders_the_series(spark, example_burn):
     assert plan.count("Exchange ") == 1 and "Join" not in plan
 
 
+def test_series_are_sorted_once_and_by_item_first(spark, example_burn):
+    plan = B.posting_clusters(example_burn)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == plan.count("Sort [item_id") == 1
+
+
 def test_cluster_totals_are_conserved(spark, sf001):
     burn = jobs._burn(spark, sf001)
     a = burn.groupBy("tenant", "item_id").agg(F.sum("this_burn").alias("a"))

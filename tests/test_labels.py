@@ -12,6 +12,17 @@ def test_payment_facts_match_sql(spark, sf001, duck_sf001):
     assert_same(facts, duck_sf001, jobs.PAYMENT_FACTS_SQL)
 
 
+def test_payments_are_sorted_once_and_by_posting_first(spark, sf001):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if no table was small
+    try:
+        plan = C.facts(C.tables(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("ShuffledHashJoin") == 2 and plan.count("Sort [w_posting_id") == 2
+    assert "Sort [tenant" not in plan
+
+
 def test_delay_labels_match_sql(spark, sf001, duck_sf001):
     labels = jobs.schedule_delay_labels(spark, sf001)
     assert dict(labels.dtypes)["posted_amount"] == "decimal(38,8)"
