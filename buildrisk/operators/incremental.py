incremental_label_refresh: find touched projects once and let the fact joins select payments

Symptom: Each batch read its rows, the setup tables and all kept payments several times over to recompute labels.
Evidence: The touched projects were worked out anew at each of their five uses, each with a join of the new details and all kept postings; kept payments were then filtered by item in a shuffle of their own before the fact joins. On ten times the sf0.1 tables 59,166,151 rows were read.
Fix: The projects of a batch are saved once, from the batch as it was kept, and the project table is limited to them. A detail counts only with a posting of its own item, so kept postings are not searched for other items. The project of every item is saved once for all batches.
Effect: at 1 GB of input CPU 2516 -> 1295 s, shuffle 11.11 -> 7.80 GB, spill 0.00 -> 0.00 GB, read 11.67 -> 5.92 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 273 -> 268 MB; at 6 GB of input CPU 11971 -> 5538 s, shuffle 69.09 -> 50.13 GB, spill 0.48 -> 0.00 GB, read 70.48 -> 35.51 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 875 -> 639 MB; with hot keys, at 1 GB of input CPU 2405 -> 1222 s, shuffle 8.62 -> 5.71 GB, spill 0.00 -> 0.00 GB, read 11.48 -> 5.83 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 273 -> 218 MB.

@@ -10,9 +10,9 @@ deleted.
 The row merge inserts the distinct batch rows that are not already present,
 comparing all columns with null-safe equality.  The label refresh keeps the
 raw payment rows of all committed batches, finds the projects a batch can
-touch (through its new postings and pay details), recomputes only those
-projects' labels from the kept rows plus the setup tables, and publishes a new
-label version where the touched keys are replaced and the others kept.
+touch (through the items of its new postings and pay details), recomputes only
+those projects' labels from the kept rows plus the setup tables, and publishes a
+new label version where the touched keys are replaced and the others kept.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from buildrisk.sources.workspace import saved
+
 COMMIT_SCHEMA = T.StructType([
     T.StructField("batch_id", T.StringType()), T.StructField("attempt", T.StringType()),
     T.StructField("committed_at", T.TimestampType())])
@@ -67,6 +69,10 @@ class BatchLog:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def read_batch(self, batch_id: str, schema: T.StructType) -> DataFrame:
+        """Rows of one committed batch."""
+        return self.spark.read.schema(schema).parquet(self.committed()[batch_id])
+
 
 def null_safe_anti_join(new: DataFrame, kept: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows of ``new`` with no row of ``kept`` equal on every column (nulls equal)."""
@@ -96,16 +102,16 @@ def merge_rows(log: BatchLog, batch_id: str, batch: DataFrame) -> str:
 class LabelRefresher:
     """Delay labels kept current as pay details and postings arrive in batches.
 
-    ``setup`` gives the fixed tables (projects, contracts, items, commitments,
-    pay estimates); ``facts_fn(postings, details)`` builds payment facts and
-    ``labels_fn(facts)`` labels per project.
+    ``item_projects`` has the project of every item; each batch reads it, so it should be
+    saved.  ``facts_fn(projects, postings, details)`` builds the payment facts of the given
+    projects and ``labels_fn(facts)`` labels per project.
     """
 
     KEY = ["tenant", "project_id"]
 
     def __init__(self, spark: SparkSession, root: str, details_schema: T.StructType,
                  postings_schema: T.StructType, item_projects: DataFrame,
-                 facts_fn: Callable[[DataFrame, DataFrame], DataFrame],
+                 facts_fn: Callable[[DataFrame, DataFrame, DataFrame], DataFrame],
                  labels_fn: Callable[[DataFrame], DataFrame]):
         self.spark = spark
         self.details = BatchLog(spark, f"{root}/pay_details")
@@ -118,17 +124,11 @@ class LabelRefresher:
         self.labels_fn = labels_fn
         self.label_schema: T.StructType | None = None
 
-    def _touched(self, new_details: DataFrame, new_postings: DataFrame,
-                 all_postings: DataFrame) -> DataFrame:
-        """(tenant, project_id) of projects whose payment rows a batch can change: the
-        items of its new postings and of the postings its new pay details refer to."""
-        via_details = new_details.select("tenant", F.col("work_item_id").alias("item_id"))
-        via_postings = new_postings.select("tenant", F.col("pay_item_id").alias("item_id"))
-        via_links = new_details.select("tenant", F.col("work_posting_id").alias("w_posting_id")) \
-            .join(all_postings.select("tenant", "w_posting_id",
-                                      F.col("pay_item_id").alias("item_id")),
-                  ["tenant", "w_posting_id"]).select("tenant", "item_id")
-        items = via_details.unionByName(via_postings).unionByName(via_links).distinct()
+    def _touched(self, new_details: DataFrame, new_postings: DataFrame) -> DataFrame:
+        """(tenant, project_id) of projects whose payment rows a batch can change: those of the
+        items of its new rows, as a pay detail counts only with a posting of its own item."""
+        items = new_details.select("tenant", F.col("work_item_id").alias("item_id")).unionByName(
+            new_postings.select("tenant", F.col("pay_item_id").alias("item_id"))).distinct()
         return items.join(self.item_projects, ["tenant", "item_id"]) \
             .select(*self.KEY).distinct()
 
@@ -149,19 +149,10 @@ class LabelRefresher:
                 attempt = log.new_attempt(batch_id)
                 df.write.mode("errorifexists").parquet(attempt)
                 log.commit(batch_id, attempt)
-        all_details = self.details.read(self.details_schema)
-        all_postings = self.postings.read(self.postings_schema)
-        touched = self._touched(details, postings, all_postings)
-        items = self.item_projects.join(touched, self.KEY, "left_semi").select("tenant",
-                                                                                "item_id")
-        sub_postings = all_postings.join(
-            items.withColumnRenamed("item_id", "pay_item_id"), ["tenant", "pay_item_id"],
-            "left_semi")
-        sub_details = all_details.join(
-            items.withColumnRenamed("item_id", "work_item_id"), ["tenant", "work_item_id"],
-            "left_semi")
-        fresh = self.labels_fn(self.facts_fn(sub_postings, sub_details)) \
-            .join(touched, self.KEY, "left_semi")
+        touched = saved(self._touched(self.details.read_batch(batch_id, self.details_schema),
+                                      self.postings.read_batch(batch_id, self.postings_schema)))
+        fresh = self.labels_fn(self.facts_fn(touched, self.postings.read(self.postings_schema),
+                                             self.details.read(self.details_schema)))
         old = self.current_labels()
         merged = fresh if old is None else \
             old.join(touched, self.KEY, "left_anti").unionByName(fresh)

@@ -67,12 +67,14 @@ def item_projects(t: Tables) -> DataFrame:
 
 def label_refresher(spark: SparkSession, t: Tables, root: str):
     """A restartable delay-label store under ``root`` fed by pay-detail and posting batches."""
-    def facts_fn(postings: DataFrame, details: DataFrame) -> DataFrame:
-        return P.payment_facts(t.project_main, t.contract_master, t.item_details,
-                               t.commitments, postings, details, t.pay_estimates)
+    def facts_fn(projects: DataFrame, postings: DataFrame, details: DataFrame) -> DataFrame:
+        # Joins limit the payments to those of the projects, so only the project table is filtered.
+        return P.payment_facts(t.project_main.join(projects, ["tenant", "project_id"], "left_semi"),
+                               t.contract_master, t.item_details, t.commitments, postings, details,
+                               t.pay_estimates)
 
     return LabelRefresher(spark, root, SCHEMAS["pay_details"], SCHEMAS["work_postings"],
-                          item_projects(t), facts_fn, L.schedule_delay_labels)
+                          materialize(item_projects(t)), facts_fn, L.schedule_delay_labels)
 
 
 INCREMENTAL_LABEL_COLUMNS = ("tenant", "project_id", "percent_delayed", "risk_class",

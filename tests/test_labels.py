@@ -1,8 +1,13 @@
+import datetime as dt
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
 from buildrisk.operators import labels as L
 from buildrisk.plans import common as C
 from buildrisk.plans import labels as jobs
+from buildrisk.sources.tables import SCHEMAS, table_path
+from buildrisk.sources.workspace import run_dir
 from tests.compare import assert_same
 
 
@@ -82,3 +87,48 @@ def test_label_profile_counts(spark, sf001):
     n_labelled = labels.where("risk_class is not null").count()
     assert sum(r["count"] for k, r in prof.items() if k[0] == "class") == n_labelled
     assert prof[("stat", "min")].stat <= prof[("stat", "q50")].stat <= prof[("stat", "max")].stat
+
+
+def test_label_refresh_reads_a_batch_once_and_changes_its_projects_only(spark, tmp_path):
+    # Tables made up for this test: item 10 belongs to project 1 and item 20 to project 2; both have repeated and empty rows.
+    day = dt.datetime(2024, 1, 1)
+
+    def write(name, *rows):
+        spark.createDataFrame(rows, SCHEMAS[name]).write.mode("append").parquet(table_path(str(tmp_path), name))
+
+    for i in (1, 2):
+        write("project_main", *[("t", i, "p", None, None, None)] * i, ("t", i + 5, None, None, None, None))
+        write("contract_master", ("t", i, i, None, None, day, day + dt.timedelta(days=50 * i)))
+        write("commitments", ("t", i, "CONTMGT", i))
+        write("item_details", ("t", 10 * i, i, "CONTMGT", "a", None, Decimal(3), Decimal(1), None, None))
+    write("pay_estimates", ("t", 7, 1, "A", None, None))
+
+    def posting(key, item, days):
+        return "t", key, item, item and item // 10, "ITMPOST", "A", day + dt.timedelta(days=days), day
+
+    def detail(key, item):
+        return "t", key, item, 7, Decimal(2), Decimal(1), None
+
+    batches = [([detail(1, 10), detail(2, 20), detail(2, 20), detail(None, None)], [posting(1, 10, 5), posting(2, 20, 5)]),
+               ([detail(3, 10), detail(2, 10)], [posting(3, 10, 40), posting(None, None, 90)]), ([], [])]
+    t, read = C.tables(spark, str(tmp_path)), spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            read.add(len(frame))
+            yield frame
+
+    store = C.label_refresher(spark, t, run_dir(spark, "label_refresh_check"))
+    for i, (details, postings) in enumerate(batches):
+        new = spark.createDataFrame(details, SCHEMAS["pay_details"]), spark.createDataFrame(postings, SCHEMAS["work_postings"])
+        assert store.apply(str(i), new[0].mapInPandas(counted, new[0].schema), new[1]) == "committed"
+        assert store.apply(str(i), *new) == "skipped"
+        write("pay_details", *details)
+        write("work_postings", *postings)
+        want = jobs.schedule_delay_labels(spark, str(tmp_path))
+        assert sorted(store.current_labels().collect()) == sorted(want.collect()) != []
+    assert read.value == sum(len(details) for details, _ in batches)
+    # The second batch has a detail of project 1 that names a posting of project 2, which stays as it was.
+    touched = store._touched(*(log.read_batch("1", SCHEMAS[name]) for log, name in (
+        (store.details, "pay_details"), (store.postings, "work_postings"))))
+    assert touched.collect() == [("t", 1)]
